@@ -1,0 +1,181 @@
+"""Immutable Parquet versions with an atomic commit marker.
+
+Plain Parquet has no transactions: overwriting a folder in place is not
+atomic and a failed write leaves a mix. Each write therefore goes to a new
+version folder, and only a small marker file, created under a temporary
+name and renamed into place, makes it visible. Readers take the highest
+committed marker, so they see either the old version or the new one,
+never a partial one. One writer per table is assumed, as for a daily job.
+Old versions are kept; nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+
+
+class HadoopFiles:
+    """The few file-system calls the version log needs, on any Hadoop path."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path(root).getFileSystem(self._conf)
+
+    def _path(self, p: str):
+        return self._jvm.org.apache.hadoop.fs.Path(p)
+
+    def exists(self, p: str) -> bool:
+        return bool(self._fs.exists(self._path(p)))
+
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self._path(p))
+        try:
+            reader = self._jvm.java.io.BufferedReader(
+                self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def publish_text(self, p: str, text: str) -> bool:
+        """Create ``p`` with ``text`` atomically; False if it already exists."""
+        target = self._path(p)
+        parent = target.getParent()
+        self._fs.mkdirs(parent)
+        tmp = self._path(f"{parent.toString()}/.tmp-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if self._fs.exists(target):
+            return False
+        return bool(self._fs.rename(tmp, target))
+
+
+class VersionedTable:
+    """A table stored as numbered Parquet versions under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.files = HadoopFiles(spark, self.path)
+
+    def data_path(self, version: int) -> str:
+        return f"{self.path}/v{version:06d}"
+
+    def versions(self) -> list[int]:
+        """Committed versions, ascending."""
+        out = []
+        for name in self.files.list_names(f"{self.path}/{_COMMITS}"):
+            stem = name.removesuffix(".json")
+            if stem.isdigit() and name.endswith(".json"):
+                out.append(int(stem))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        vs = self.versions()
+        return vs[-1] if vs else None
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    def meta(self, version: int | None = None) -> dict:
+        v = self.latest() if version is None else version
+        if v is None:
+            return {}
+        return json.loads(self.files.read_text(f"{self.path}/{_COMMITS}/{v:06d}.json"))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(self.data_path(v))
+
+    def write(self, df: DataFrame, meta: dict | None = None,
+              sort_within: Iterable[str] | None = None) -> int:
+        """Write ``df`` as the next version and commit it; returns the version."""
+        latest = self.latest()
+        version = 0 if latest is None else latest + 1
+        self.write_data(df, version, sort_within)
+        self.commit(version, meta or {})
+        return version
+
+    def write_data(self, df: DataFrame, version: int,
+                   sort_within: Iterable[str] | None = None) -> None:
+        """Write a version's files without committing it (a retry overwrites)."""
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
+        df.write.mode("overwrite").parquet(self.data_path(version))
+
+    def commit(self, version: int, meta: dict) -> None:
+        marker = f"{self.path}/{_COMMITS}/{version:06d}.json"
+        body = json.dumps({"version": version, **meta}, sort_keys=True)
+        if not self.files.publish_text(marker, body):
+            raise RuntimeError(f"version {version} of {self.path} was committed concurrently")
+
+
+class LivePointer:
+    """Which version of a table readers should see, switched atomically.
+
+    Each switch adds a numbered pointer file naming a version; the highest
+    pointer wins. Switching to the version that is already live adds
+    nothing, so a repeated publish is harmless.
+    """
+
+    def __init__(self, table: VersionedTable):
+        self.table = table
+        self.dir = f"{table.path}/_live"
+
+    def _pointers(self) -> list[int]:
+        out = []
+        for name in self.table.files.list_names(self.dir):
+            stem = name.removesuffix(".json")
+            if stem.isdigit() and name.endswith(".json"):
+                out.append(int(stem))
+        return sorted(out)
+
+    def current(self) -> int | None:
+        ps = self._pointers()
+        if not ps:
+            return None
+        body = json.loads(self.table.files.read_text(f"{self.dir}/{ps[-1]:06d}.json"))
+        return int(body["version"])
+
+    def history(self) -> list[int]:
+        return [json.loads(self.table.files.read_text(f"{self.dir}/{p:06d}.json"))["version"]
+                for p in self._pointers()]
+
+    def switch(self, version: int) -> bool:
+        """Make ``version`` live; False when it already was."""
+        if version not in self.table.versions():
+            raise ValueError(f"version {version} of {self.table.path} is not committed")
+        if self.current() == version:
+            return False
+        ps = self._pointers()
+        nxt = ps[-1] + 1 if ps else 0
+        body = json.dumps({"version": version})
+        if not self.table.files.publish_text(f"{self.dir}/{nxt:06d}.json", body):
+            raise RuntimeError(f"live pointer of {self.table.path} moved concurrently")
+        return True
