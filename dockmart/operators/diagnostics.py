@@ -132,8 +132,16 @@ def parse_loss_rows(networks: DataFrame, stations: DataFrame,
 
 
 def canonical_json(text: Column) -> Column:
-    """JSON text in a canonical form (sorted keys, one number style) for equality."""
-    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    """JSON text in a canonical form for equality as parsed JSON.
+
+    The document is first written back by Spark's JSON reader, which gives
+    every fractional number one double form (``0.00099`` and ``9.9e-4``
+    both become ``9.9E-4``), then parsed into a variant, whose text has
+    sorted keys. A JSON string or text that does not parse is compared as
+    it is.
+    """
+    rewritten = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v string>").getField("v")
+    return F.coalesce(F.to_json(F.try_parse_json(rewritten)), text)
 
 
 def _identical(text: Column) -> Column:
