@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 NULL_PART = "None"
 KEY_SEPARATOR = "|"
 
-_JAVA_SCI = r"^-?([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
 
 def shortest_float_text(x: Column) -> Column:
     """Double as its shortest round-trip decimal text, with a fractional part.
 
     Spark's double-to-text gives the same digits but switches to the
-    ``d.dddE±n`` form below 1e-3 and from 1e7; this rewrites that form to
-    positional text for exponents -4..15 and to ``de±nn`` otherwise.
+    ``d.dddE±n`` form below 1e-3 and from 1e7; only those values are
+    rewritten, to positional text for exponents -4..15 and to ``de±nn``
+    otherwise. Every other value costs one cast.
     """
     s = x.cast("string")
-    lead = F.regexp_extract(s, _JAVA_SCI, 1)
-    tail = F.regexp_extract(s, _JAVA_SCI, 2)
-    exp = F.regexp_extract(s, _JAVA_SCI, 3).try_cast("int")
+    e_at = F.instr(s, "E")
+    mantissa = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).cast("int")
+    unsigned = F.regexp_replace(mantissa, "^-", "")
     # Significant digits without trailing zeros; at least the lead digit.
-    digits = F.concat(lead, F.regexp_replace(tail, "0+$", ""))
+    digits = F.regexp_replace(F.regexp_replace(unsigned, r"\.", ""), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     n = F.length(digits)
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
 
@@ -40,9 +41,9 @@ def shortest_float_text(x: Column) -> Column:
     split = F.concat(sign, digits.substr(F.lit(1), exp + 1), F.lit("."),
                      digits.substr(exp + 2, F.lit(1000)))
     large = F.when(n <= exp + 1, whole).otherwise(split)
-    mantissa = F.when(n == 1, digits).otherwise(
+    mantissa_py = F.when(n == 1, digits).otherwise(
         F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."), digits.substr(F.lit(2), F.lit(1000))))
-    sci = F.concat(sign, mantissa, F.lit("e"),
+    sci = F.concat(sign, mantissa_py, F.lit("e"),
                    F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
                    F.lpad(F.abs(exp).cast("string"), 2, "0"))
     rewritten = (
@@ -51,12 +52,11 @@ def shortest_float_text(x: Column) -> Column:
         .otherwise(sci)
     )
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
+        F.when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(exp.isNotNull(), rewritten)
-        .otherwise(s)
+        .when(e_at == 0, s)
+        .otherwise(rewritten)
     )
 
 

@@ -52,12 +52,14 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart_frame(networks, stations)
 
 
-def _seeded(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, KeyedTables]:
+def _seeded(spark: SparkSession, tables_dir: str, purpose: str,
+            tables: tuple[str, ...] = ("networks", "stations")) -> tuple[str, KeyedTables]:
     """A new location whose keyed tables start as the stored ones."""
     location = fresh_dir(spark, purpose)
     keyed = KeyedTables(spark, f"{location}/keyed")
     networks, stations = _stored(spark, tables_dir)
-    keyed.seed(networks, stations)
+    keyed.seed(networks if "networks" in tables else None,
+               stations if "stations" in tables else None)
     return location, keyed
 
 
@@ -328,7 +330,7 @@ def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed directory into the stored networks; returns the new version."""
-    _, keyed = _seeded(spark, tables_dir, "ingest-networks")
+    _, keyed = _seeded(spark, tables_dir, "ingest-networks", ("networks",))
     refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"),
                       _dumps(spark, tables_dir, "station_dumps"), tables=["networks"])
     return keyed.read_networks()
@@ -336,7 +338,7 @@ def ingest_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed station file into the stored stations; returns the new version."""
-    _, keyed = _seeded(spark, tables_dir, "ingest-stations")
+    _, keyed = _seeded(spark, tables_dir, "ingest-stations", ("stations",))
     refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"),
                       _dumps(spark, tables_dir, "station_dumps"), tables=["stations"])
     return keyed.read_stations()

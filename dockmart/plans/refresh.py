@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ from dockmart.sources.landed import (
     null_id_counts,
     parse_station_records,
     scan_network_directory,
-    station_file_report,
+    report_from_records,
     station_raw_records,
+    station_records_with_status,
 )
 from dockmart.sources.stores import (
     KeyedTables,
@@ -116,15 +118,20 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
     if todo_s:
         dumps = station_dumps.filter(F.col("run_id").isin(todo_s))
         before = keyed.read_stations(provenance=True)
-        records = keyed_station_records(dumps)
+        # The bodies are parsed once; report, counts and merge reuse the rows.
+        rows = with_station_keys(parse_station_records(
+            station_records_with_status(dumps), strict_coordinates=True))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        records = rows.filter(F.col("status") == "ok")
         if report:
-            for row in (station_file_report(dumps).filter(F.col("status") != "ok")
+            for row in (report_from_records(rows).filter(F.col("status") != "ok")
                         .groupBy("run_id", "status").count().orderBy("run_id", "status").collect()):
                 log.warning("run %s: %d station files %s", row.run_id, row["count"], row.status)
             for row in station_merge_counts(before, records, dumps).orderBy("run_id").collect():
                 log.info("stations run %s: %s", row.run_id, row.asDict())
         sv = keyed.commit_merge(keyed.stations, merge_stations(before, records), todo_s,
                                 STATION_KEY)
+        rows.unpersist()
     return LoadResult(todo_n, todo_s, nv, sv)
 
 

@@ -160,6 +160,25 @@ def station_raw_records(station_dumps: DataFrame) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
+def station_records_with_status(station_dumps: DataFrame) -> DataFrame:
+    """Every station file's records, plus one record-less row per empty or corrupt file.
+
+    One parse of the bodies then serves both the records and the file
+    report (``report_from_records``).
+    """
+    env = _station_envelopes(station_dumps)
+    return env.select(
+        "run_id", "file_name", "network_id", "status",
+        F.posexplode_outer("stations").alias("position", "record"),
+    ).withColumn("position", F.col("position").cast("int"))
+
+
+def report_from_records(rows: DataFrame) -> DataFrame:
+    """The file report of ``station_records_with_status`` rows."""
+    return rows.groupBy("run_id", "file_name", "network_id", "status").agg(
+        F.count("record").alias("records"))
+
+
 def parse_station_records(raw: DataFrame, strict_coordinates: bool = False) -> DataFrame:
     """Typed fields of raw station records, counter aliases resolved.
 

@@ -72,11 +72,11 @@ class KeyedTables:
             out.append((name, created, table.read().count()))
         return self.spark.createDataFrame(out, CREATE_RESULT_SCHEMA)
 
-    def seed(self, networks: DataFrame, stations: DataFrame) -> None:
+    def seed(self, networks: DataFrame | None, stations: DataFrame | None) -> None:
         """Store existing tables as the first versions, when none exist yet."""
-        if not self.networks.exists():
+        if networks is not None and not self.networks.exists():
             self.networks.write(with_network_provenance(networks), {"applied_runs": []})
-        if not self.stations.exists():
+        if stations is not None and not self.stations.exists():
             self.stations.write(with_station_provenance(stations), {"applied_runs": []})
 
     def read_networks(self, version: int | None = None, provenance: bool = False) -> DataFrame:
