@@ -126,6 +126,10 @@ def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.country_coverage(_mart(spark, tables_dir))
 
 
+def capacity_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.capacity_by_city(_mart(spark, tables_dir))
+
+
 def approx_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.approx_country_counts(_mart(spark, tables_dir))
 
@@ -319,6 +323,13 @@ def late_station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    _dumps(spark, tables_dir, "network_dumps"))
 
 
+def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    network_dumps = _dumps(spark, tables_dir, "network_dumps")
+    station_dumps = _dumps(spark, tables_dir, "station_dumps")
+    return diag.run_coverage(landed.scan_network_directory(network_dumps),
+                             landed.station_file_report(station_dumps))
+
+
 def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     dumps = _dumps(spark, tables_dir, "station_dumps")
     keyed = refresh.keyed_station_records(dumps, strict_coordinates=False)

@@ -276,3 +276,24 @@ def dashboard(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFr
 __all__ = [*CARDS, "approx_country_counts", "country_coverage", "dashboard",
            "for_countries", "mappable", "plausible_bikes", "round_half_even",
            "top_networks_in_country"]
+
+
+def capacity_by_city(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+    """Per country and city: stations, places and the share of places holding a bike.
+
+    Places are free bikes plus free docks of stations reporting both
+    counters with a plausible bike count; the share is rounded to one
+    decimal. No limit: one row per city with at least one station.
+    """
+    m = for_countries(mart, countries).filter(F.col("station_id").isNotNull())
+    counted = (F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull()
+               & (F.col("free_bikes") < OUTLIER_BIKES))
+    places = F.when(counted, F.col("free_bikes").cast("bigint") + F.col("empty_slots"))
+    bikes = F.when(counted, F.col("free_bikes").cast("bigint"))
+    g = m.groupBy("country", "city").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum(places).alias("places"),
+        F.sum(bikes).alias("bikes"),
+    )
+    return g.select("country", "city", "stations", "places",
+                    percent(F.col("bikes"), F.col("places"), 1).alias("bike_pct"))

@@ -237,3 +237,35 @@ def network_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     changed = F.filter(names, lambda n: n.isNotNull())
     return (both.select(F.col("b_id").alias("id"), changed.alias("changed"))
             .filter(F.size("changed") > 0))
+
+
+# Status ranks when a network has several files in one run: the best one counts.
+_STATUS_RANK = {"ok": 3, "empty": 2, "corrupt": 1}
+
+
+def run_coverage(directory_records: DataFrame, file_report: DataFrame) -> DataFrame:
+    """Per run: networks the directory lists and what their station files gave.
+
+    ``listed`` counts distinct ids in the run's directory; ``ok``, ``empty``
+    and ``corrupt`` count listed networks by their best station file;
+    ``missing`` those with no file; ``unlisted`` networks that got a file
+    without being listed (future orphans). One row per (run, network) is
+    built on each side before the join, so a network's many records never
+    meet its file row more than once.
+    """
+    listed = (directory_records.filter(F.col("id").isNotNull())
+              .select("run_id", F.col("id").alias("network_id")).distinct()
+              .withColumn("_listed", F.lit(True)))
+    rank = F.create_map(*[x for k, v in _STATUS_RANK.items() for x in (F.lit(k), F.lit(v))])
+    files = file_report.groupBy("run_id", "network_id").agg(
+        F.max(rank[F.col("status")]).alias("_rank"))
+    both = listed.join(files, ["run_id", "network_id"], "full")
+    is_listed = F.col("_listed").isNotNull()
+    return both.groupBy("run_id").agg(
+        F.count_if(is_listed).alias("listed"),
+        F.count_if(is_listed & (F.col("_rank") == _STATUS_RANK["ok"])).alias("ok"),
+        F.count_if(is_listed & (F.col("_rank") == _STATUS_RANK["empty"])).alias("empty"),
+        F.count_if(is_listed & (F.col("_rank") == _STATUS_RANK["corrupt"])).alias("corrupt"),
+        F.count_if(is_listed & F.col("_rank").isNull()).alias("missing"),
+        F.count_if(~is_listed).alias("unlisted"),
+    )

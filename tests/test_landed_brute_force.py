@@ -255,3 +255,31 @@ def test_field_profile_networks(spark, request, tables):
 
 def test_counts_are_multisets():
     assert Counter([1, 1]) != Counter([1])
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_run_coverage(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    rank = {"ok": 3, "empty": 2, "corrupt": 1}
+    listed: dict = {}
+    for r in brute.network_records(d):
+        if r["id"] is not None:
+            listed.setdefault(r["run_id"], set()).add(r["id"])
+    best: dict = {}
+    for f in brute.station_files(d):
+        k = (f["run_id"], f["network_id"])
+        best[k] = max(best.get(k, 0), rank[f["status"]])
+    runs = set(listed) | {k[0] for k in best}
+    want = []
+    for run in runs:
+        ids = listed.get(run, set())
+        got_rank = {n: best.get((run, n)) for n in ids}
+        want.append((run, len(ids),
+                     sum(1 for v in got_rank.values() if v == 3),
+                     sum(1 for v in got_rank.values() if v == 2),
+                     sum(1 for v in got_rank.values() if v == 1),
+                     sum(1 for v in got_rank.values() if v is None),
+                     sum(1 for (r, n) in best if r == run and n not in ids)))
+    want = rows_of(want)
+    got = rows_of(jobs.run_coverage(spark, d).collect())
+    assert got == want, diff(got, want)
