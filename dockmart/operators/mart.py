@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dockmart.functions.cleaning import clean_string_array, station_label, trim_spaces
 from dockmart.functions.parsing import parse_flag, parse_timestamp
 from dockmart.schemas import EXTRA_SCHEMA, LOCATION_SCHEMA, MART_COLUMNS
+from dockmart.session import spread
 
 # Network tables up to this many rows are broadcast to the station scan.
 MAX_BROADCAST_NETWORKS = 1_000_000
@@ -103,7 +104,7 @@ def build_mart(networks: DataFrame, stations: DataFrame,
                broadcast_networks: bool | None = None) -> DataFrame:
     """Join stored networks and stations into the cleaned 27-column mart."""
     n = network_side(networks, broadcast_networks).alias("n")
-    s = parse_stations(stations).alias("s")
+    s = parse_stations(spread(stations, "network_id", "station_id")).alias("s")
     station_rows = s.join(n, F.col("s.network_id") == F.col("n.id"), "inner").select(
         F.col("n.id").alias("network_id"),
         F.col("n.name").alias("network_name"),

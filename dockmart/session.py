@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -39,3 +39,18 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one job's outputs."""
     return f"{shared_root(spark)}/dockmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core work when a scan yields fewer tasks than there are cores.
+
+    Tables that hold whole files per row (or few, large row groups) can
+    leave most cores idle while one parses everything. A hash repartition
+    on the given keys spreads the rows; being deterministic, a retried task
+    gets the same rows back. A scan that already has enough tasks, as on a
+    large cluster, is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockmart.session import spread
 from dockmart.schemas import (
     NETWORK_ENVELOPE_SCHEMA,
     NETWORK_RECORD_SCHEMA,
@@ -125,7 +126,7 @@ def null_id_counts(records: DataFrame, network_dumps: DataFrame) -> DataFrame:
 
 def _station_envelopes(station_dumps: DataFrame, *extra_cols: str) -> DataFrame:
     """Station files with their parse status and record array."""
-    files = station_dumps.filter(is_station_file(F.col("file_name")))
+    files = spread(station_dumps.filter(is_station_file(F.col("file_name"))), "run_id", "file_name")
     env = F.from_json("body", STATION_ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS)
     parsed = files.select("run_id", "file_name", *extra_cols, env.alias("env"))
     corrupt = F.col("env").isNull() | F.col("env._corrupt").isNotNull()

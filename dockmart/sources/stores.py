@@ -108,16 +108,20 @@ class MartStore:
         self.versions = VersionedTable(spark, f"{self.location}/versions", MART_SCHEMA)
         self.pointer = LivePointer(self.versions)
 
-    def stage(self, mart: DataFrame, partitions: int | None = None) -> int:
+    def stage(self, mart: DataFrame) -> int:
         """Write all mart rows as a new candidate version, ordered by network_id.
 
         Range partitioning plus a sort inside each partition gives files
         whose ``network_id`` ranges do not overlap, so a reader filtering on
-        a network skips almost everything. The live version is not touched.
+        a network skips almost everything. The range key continues with
+        ``station_id``, so a network holding a large share of the rows is
+        split over several tasks instead of one; the partition count is the
+        session's shuffle setting, which adaptive execution coalesces to
+        sensible file sizes. The live version is not touched.
         """
-        n = partitions or self.spark.sparkContext.defaultParallelism
-        ordered = mart.select(*MART_COLUMNS).repartitionByRange(n, "network_id")
-        return self.versions.write(ordered, {"kind": "candidate"}, sort_within=["network_id"])
+        ordered = mart.select(*MART_COLUMNS).repartitionByRange("network_id", "station_id")
+        return self.versions.write(ordered, {"kind": "candidate"},
+                                   sort_within=["network_id", "station_id"])
 
     def read_version(self, version: int) -> DataFrame:
         return self.versions.read(version)
@@ -185,9 +189,8 @@ def write_mart_by_country(mart: DataFrame, path: str) -> None:
     holding a large share of the rows is split over several balanced tasks
     instead of landing in one.
     """
-    n = mart.sparkSession.sparkContext.defaultParallelism
     (mart.select(*MART_COLUMNS, country_dir(F.col("country")).alias(COUNTRY_DIR))
-     .repartitionByRange(n, COUNTRY_DIR, "network_id", "station_id")
+     .repartitionByRange(COUNTRY_DIR, "network_id", "station_id")
      .write.mode("overwrite").partitionBy(COUNTRY_DIR).parquet(path))
 
 
