@@ -256,10 +256,12 @@ CARDS = {
 def dashboard(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """All thirteen cards in one job, one row per card row as JSON.
 
-    The filtered mart is read once and cached for the thirteen small
-    aggregations; the union runs as a single action.
+    The union of the thirteen aggregations runs as a single action. Each
+    card reads only its own few columns of the mart, with the country
+    filter pushed into the scan, so nothing as large as the mart is held
+    in memory.
     """
-    m = for_countries(mart, countries).cache()
+    m = for_countries(mart, countries)
     parts = []
     for name, card in CARDS.items():
         rows = card(m)

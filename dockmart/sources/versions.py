@@ -40,6 +40,15 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
 
+    def list_files(self, p: str) -> list[tuple[str, str, int, int]]:
+        """Files directly in folder ``p``: (path, name, length, modified ms)."""
+        out = []
+        for st in self._fs.listStatus(self._path(p)):
+            if st.isFile():
+                out.append((st.getPath().toString(), st.getPath().getName(),
+                            int(st.getLen()), int(st.getModificationTime())))
+        return out
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
         try:

@@ -403,3 +403,38 @@ def test_mart_schema_is_declared(spark):
     assert [(f.name, f.dataType) for f in mart.schema.fields] == \
         [(f.name, f.dataType) for f in MART_SCHEMA.fields]
     assert isinstance(mart.schema["timestamp"].dataType, T.TimestampType)
+
+
+# ---------------------------------------------------------------- snapshot folders
+
+
+def _write(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+
+
+def test_snapshot_folder_reads_like_landed_tables(spark, tmp_path):
+    from dockmart.sources.files import read_snapshot
+
+    snap = tmp_path / "snapshot"
+    _write(snap / "networks.json", json.dumps({"networks": [{"id": "x"}]}))
+    out = snap / "stations_output"
+    _write(out / "stations_a b+c.json", stations_body({"name": "A", "bikes": 1}))
+    _write(out / "stations_zero.json", "")
+    _write(out / "_manifest.json", json.dumps({"files": 2}))
+    _write(out / "README.txt", "collector output")
+    _write(out / "nested" / "stations_deep.json", stations_body({"name": "D"}))
+    networks, stations = read_snapshot(spark, str(snap), 20261201000)
+    assert [r.id for r in landed.scan_network_directory(networks).collect()] == ["x"]
+    report = {r.file_name: (r.network_id, r.status) for r in landed.station_file_report(stations).collect()}
+    assert report == {"stations_a b+c.json": ("a b+c", "ok"), "stations_zero.json": ("zero", "corrupt")}
+
+
+def test_missing_or_empty_station_folder_is_an_error(spark, tmp_path):
+    from dockmart.sources.files import read_station_folder
+
+    with pytest.raises(FileNotFoundError):
+        read_station_folder(spark, str(tmp_path / "absent"), 1)
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_station_folder(spark, str(tmp_path / "empty"), 1)
