@@ -48,8 +48,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     leave most cores idle while one parses everything. A hash repartition
     on the given keys spreads the rows; being deterministic, a retried task
     gets the same rows back. A scan that already has enough tasks, as on a
-    large cluster, is left alone and costs no shuffle.
+    large cluster, is left alone and costs no shuffle, and so is a stream,
+    whose micro-batches are sized by the stream's own settings.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -5,7 +5,7 @@ of ``stations_<network>.json`` files. These readers turn it into the same
 rows as the ``network_dumps`` and ``station_dumps`` tables (one row per
 file with its whole body), so every job runs on files as it does on
 tables. File contents are read by the executors; only the folder listing
-(names and sizes) passes through the driver.
+(names and sizes) passes through Spark's driver.
 
 Spark's file scans leave out zero-byte files; listing the folder first
 keeps them, so an empty file is reported as corrupt rather than silently
