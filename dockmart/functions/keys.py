@@ -45,7 +45,8 @@ def shortest_float_text(x: Column) -> Column:
         F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."), digits.substr(F.lit(2), F.lit(1000))))
     sci = F.concat(sign, mantissa_py, F.lit("e"),
                    F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                   F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+                   F.abs(exp).cast("string"))
     rewritten = (
         F.when((exp >= -4) & (exp < 0), small)
         .when((exp >= 0) & (exp < 16), large)
