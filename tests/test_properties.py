@@ -39,11 +39,12 @@ def render(t: dt.datetime, form: int, offset_min: int) -> tuple[str, dt.datetime
         return t.strftime("%d/%m/%Y %H:%M:%S"), t.replace(microsecond=0)
     if form == 5:
         return str(int(t.timestamp())), t.replace(microsecond=0)
-    millis = int(t.timestamp() * 1000) // 1 if t.timestamp() * 1000 >= 1e11 else None
-    if millis is None:
+    whole_ms = t.replace(microsecond=(t.microsecond // 1000) * 1000)
+    millis = round(whole_ms.timestamp() * 1000)
+    if millis < 100_000_000_000:
+        # Too small to read as milliseconds: such digits are epoch seconds.
         return str(int(t.timestamp())), t.replace(microsecond=0)
-    whole = t.replace(microsecond=(t.microsecond // 1000) * 1000)
-    return str(int(whole.timestamp() * 1000)), whole
+    return str(millis), whole_ms
 
 
 @SETTINGS
