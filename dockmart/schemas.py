@@ -115,17 +115,18 @@ NETWORK_ENVELOPE_SCHEMA = T.StructType([
 ])
 
 # One landed station record. Text fields take any JSON scalar as its text;
-# counters accept JSON integers only; ``extra`` stays JSON text.
+# counters stay variants, so a present value of the wrong type can be told
+# from an absent one; ``extra`` stays JSON text.
 STATION_RECORD_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("latitude", T.StringType()),
     T.StructField("longitude", T.StringType()),
     T.StructField("timestamp", T.StringType()),
-    T.StructField("bikes", T.IntegerType()),
-    T.StructField("free_bikes", T.IntegerType()),
-    T.StructField("free", T.IntegerType()),
-    T.StructField("empty_slots", T.IntegerType()),
+    T.StructField("bikes", T.VariantType()),
+    T.StructField("free_bikes", T.VariantType()),
+    T.StructField("free", T.VariantType()),
+    T.StructField("empty_slots", T.VariantType()),
     T.StructField("extra", T.StringType()),
 ])
 

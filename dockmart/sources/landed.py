@@ -180,6 +180,24 @@ def report_from_records(rows: DataFrame) -> DataFrame:
         F.count("record").alias("records"))
 
 
+def _reported(v: Column) -> Column:
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def _json_int(v: Column) -> Column:
+    """A JSON integer within int range; NULL for any other value."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
+
+
+def counter(first: Column, second: Column) -> Column:
+    """The first name's value when reported (a 0 included), else the second's.
+
+    Only JSON integers count; a reported value of another type gives NULL
+    rather than falling back to the other name.
+    """
+    return F.when(_reported(first), _json_int(first)).otherwise(_json_int(second))
+
+
 def parse_station_records(raw: DataFrame, strict_coordinates: bool = False) -> DataFrame:
     """Typed fields of raw station records, counter aliases resolved.
 
@@ -208,8 +226,8 @@ def parse_station_records(raw: DataFrame, strict_coordinates: bool = False) -> D
         lat.alias("latitude"),
         lon.alias("longitude"),
         F.col("r.timestamp").alias("timestamp"),
-        F.coalesce("r.bikes", "r.free_bikes").alias("bikes"),
-        F.coalesce("r.free", "r.empty_slots").alias("free"),
+        counter(F.col("r.bikes"), F.col("r.free_bikes")).alias("bikes"),
+        counter(F.col("r.free"), F.col("r.empty_slots")).alias("free"),
         F.col("r.extra").alias("extra"),
         "record",
     )

@@ -181,9 +181,10 @@ def test_counter_aliases_keep_zero(spark):
         {"name": "A", "free_bikes": 7, "empty_slots": 4},
         {"name": "B", "bikes": 0, "free": 2, "free_bikes": 9, "empty_slots": 9},
         {"name": "C", "bikes": None, "free_bikes": 3},
-        {"name": "D", "bikes": 1.5}))]
+        {"name": "D", "bikes": 1.5, "free_bikes": 4, "free": "5", "empty_slots": 6},
+        {"name": "E", "bikes": 3000000000, "free": -2}))]
     rows = landed.scan_station_files(station_dumps(spark, files)).orderBy("position").collect()
-    assert [(r.bikes, r.free) for r in rows] == [(7, 4), (0, 2), (3, None), (None, None)]
+    assert [(r.bikes, r.free) for r in rows] == [(7, 4), (0, 2), (3, None), (None, None), (None, -2)]
 
 
 def test_non_numeric_coordinate_fails_the_load(spark):
