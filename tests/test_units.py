@@ -439,3 +439,23 @@ def test_missing_or_empty_station_folder_is_an_error(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         read_station_folder(spark, str(tmp_path / "empty"), 1)
+
+
+def test_each_check_fails_alone_when_provoked(spark):
+    networks, stations = small_tables(spark)
+    mart = build_mart(networks, stations).cache()
+    source = source_counts(networks, stations)
+    one = (F.col("network_id") == "n1") & (F.col("station_id") == "s1")
+    provoked = {
+        "networks": (mart.withColumn("network_id", F.when(F.col("network_id") == "n3", F.lit("n2"))
+                                     .otherwise(F.col("network_id"))), mart),
+        "free_bikes": (mart.withColumn("free_bikes", F.when(one, None).otherwise(F.col("free_bikes"))), mart),
+        "stations": (mart.withColumn("station_id", F.when(one, None).otherwise(F.col("station_id"))), mart),
+        "rows": (mart, mart.unionByName(mart.limit(1))),
+        "renting": (mart.withColumn("renting", F.when(one, None).otherwise(F.col("renting"))), mart),
+        "timestamp": (mart.withColumn("timestamp", F.when(one, None).otherwise(F.col("timestamp"))), mart),
+    }
+    for check, (candidate, written) in provoked.items():
+        failed = [c.check for c in reconcile(source, mart_counts(candidate, written)) if not c.passed]
+        assert failed == [check]
+    assert all(c.passed for c in reconcile(source, mart_counts(mart, mart)))
