@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dockmart.functions.keys import station_key
 from dockmart.schemas import NETWORK_COLUMNS, NETWORK_KEY, STATION_COLUMNS, STATION_KEY
+from dockmart.sources.versions import BUCKET_COL
 
 # Provenance kept beside each stored row: the run, file and array position
 # of the record that set it (NULL for rows stored before any run).
@@ -25,12 +26,19 @@ STATION_PROVENANCE = [RUN, FILE, POS]
 NETWORK_PROVENANCE = [RUN, POS]
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column],
+                  cluster: str | None = None) -> DataFrame:
     """The first row of each key under ``order``.
 
     ``row_number() == 1`` lets Spark cut each key to one row per task
     before the shuffle, so a key repeated many times moves once per task.
+    With ``cluster`` (a column that is a function of the key, such as a
+    storage bucket) the one shuffle is a range partitioning on it and the
+    key, so each task ends up with a narrow range of buckets to write.
     """
+    if cluster is not None:
+        keys = [cluster, *keys]
+        df = df.repartitionByRange(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
@@ -69,26 +77,32 @@ def with_station_provenance(stored: DataFrame) -> DataFrame:
     return stored.select(*STATION_COLUMNS, *cols)
 
 
-def merge_stations(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+def merge_stations(stored: DataFrame, keyed: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Upsert keyed records of any number of runs into the stored stations.
 
     A matching key has every other column replaced, even by NULL; new keys
     are inserted; keys absent from the runs are kept. Returns the stored
-    columns plus provenance.
+    columns plus provenance, and the storage bucket when ``bucket`` (an
+    expression of ``network_id``) is given.
     """
     both = with_station_provenance(stored).unionByName(station_incoming(keyed))
-    return first_per_key(both, STATION_KEY, _precedence(RUN, FILE, POS))
+    if bucket is None:
+        return first_per_key(both, STATION_KEY, _precedence(RUN, FILE, POS))
+    both = both.withColumn(BUCKET_COL, bucket)
+    return first_per_key(both, STATION_KEY, _precedence(RUN, FILE, POS), cluster=BUCKET_COL)
 
 
 def merge_counts(stored_keys: DataFrame, run_keys: DataFrame, run_records: DataFrame,
-                 runs: DataFrame, keys: list[str]) -> DataFrame:
+                 runs: DataFrame, keys: list[str], stored_rows: int | None = None) -> DataFrame:
     """Per run: incoming keys, inserted, updated, kept, computed without replay.
 
     ``run_keys`` holds one row per (run_id, key) after first-wins;
     ``run_records`` one row per (run_id, records) before it. A key is
     inserted by the first run that reports it unless it was stored before;
     every other incoming key is an update. The table size before a run is
-    the stored size plus all earlier inserts.
+    the stored size plus all earlier inserts. ``stored_keys`` may be just
+    the part of the table the runs can touch, with ``stored_rows`` giving
+    the size of the whole table.
     """
     first_run = run_keys.groupBy(*keys).agg(F.min("run_id").alias("first_run"))
     stored_flag = stored_keys.select(*keys).distinct().withColumn("_stored", F.lit(True))
@@ -96,7 +110,8 @@ def merge_counts(stored_keys: DataFrame, run_keys: DataFrame, run_records: DataF
     inserted = new_keys.groupBy(F.col("first_run").alias("run_id")).agg(
         F.count(F.lit(1)).alias("inserted"))
     incoming = run_keys.groupBy("run_id").agg(F.count(F.lit(1)).alias("incoming"))
-    stored_rows = stored_flag.count()
+    if stored_rows is None:
+        stored_rows = stored_flag.count()
     per_run = (runs.select("run_id").distinct()
                .join(incoming, "run_id", "left")
                .join(inserted, "run_id", "left")
@@ -116,11 +131,12 @@ def merge_counts(stored_keys: DataFrame, run_keys: DataFrame, run_records: DataF
     )
 
 
-def station_merge_counts(stored: DataFrame, keyed: DataFrame, station_dumps: DataFrame) -> DataFrame:
+def station_merge_counts(stored: DataFrame, keyed: DataFrame, station_dumps: DataFrame,
+                         stored_rows: int | None = None) -> DataFrame:
     """Per run: incoming, inserted, updated, kept and dropped duplicate records."""
     run_keys = keyed.select("run_id", *STATION_KEY).distinct()
     run_records = keyed.groupBy("run_id").agg(F.count(F.lit(1)).alias("records"))
-    counts = merge_counts(stored, run_keys, run_records, station_dumps, STATION_KEY)
+    counts = merge_counts(stored, run_keys, run_records, station_dumps, STATION_KEY, stored_rows)
     return counts.select("run_id", "incoming", "inserted", "updated", "kept",
                          (F.col("records") - F.col("incoming")).alias("duplicates"))
 
@@ -139,18 +155,22 @@ def with_network_provenance(stored: DataFrame) -> DataFrame:
     return stored.select(*NETWORK_COLUMNS, *cols)
 
 
-def merge_networks(stored: DataFrame, conformed: DataFrame) -> DataFrame:
+def merge_networks(stored: DataFrame, conformed: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Upsert conformed directory records of any number of runs into the stored networks."""
     incoming = conformed.select(*NETWORK_COLUMNS, F.col("run_id").alias(RUN),
                                 F.col("position").alias(POS))
     both = with_network_provenance(stored).unionByName(incoming)
-    return first_per_key(both, NETWORK_KEY, _precedence(RUN, POS))
+    if bucket is None:
+        return first_per_key(both, NETWORK_KEY, _precedence(RUN, POS))
+    both = both.withColumn(BUCKET_COL, bucket)
+    return first_per_key(both, NETWORK_KEY, _precedence(RUN, POS), cluster=BUCKET_COL)
 
 
-def network_merge_counts(stored: DataFrame, conformed: DataFrame, id_counts: DataFrame) -> DataFrame:
+def network_merge_counts(stored: DataFrame, conformed: DataFrame, id_counts: DataFrame,
+                         stored_rows: int | None = None) -> DataFrame:
     """Per run: incoming ids, inserted, updated, kept and records rejected for no id."""
     run_keys = conformed.select("run_id", "id").distinct()
     run_records = id_counts.select("run_id", F.col("rejected").alias("records"))
-    counts = merge_counts(stored, run_keys, run_records, id_counts, NETWORK_KEY)
+    counts = merge_counts(stored, run_keys, run_records, id_counts, NETWORK_KEY, stored_rows)
     return counts.select("run_id", "incoming", "inserted", "updated", "kept",
                          F.col("records").alias("rejected"))

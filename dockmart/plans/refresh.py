@@ -108,29 +108,36 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
     nv = sv = None
     if todo_n:
         dumps = network_dumps.filter(F.col("run_id").isin(todo_n))
-        before = keyed.read_networks(provenance=True)
-        conformed = conformed_networks(dumps)
+        conformed = conformed_networks(dumps).persist(StorageLevel.MEMORY_AND_DISK)
+        # Only the buckets holding incoming ids are read and rewritten.
+        touched = keyed.touched_buckets(keyed.networks, conformed, "id")
+        before = keyed.read_networks(provenance=True, buckets=touched)
         if report:
             ids = null_id_counts(scan_network_directory(dumps), dumps)
-            for row in network_merge_counts(before, conformed, ids).orderBy("run_id").collect():
+            total = keyed.read_networks().count()
+            for row in network_merge_counts(before, conformed, ids, total).orderBy("run_id").collect():
                 log.info("networks run %s: %s", row.run_id, row.asDict())
-        nv = keyed.commit_merge(keyed.networks, merge_networks(before, conformed), todo_n, ["id"])
+        merged = merge_networks(before, conformed, keyed.networks.bucket_of(F.col("id")))
+        nv = keyed.commit_merge(keyed.networks, merged, todo_n, ["id"], replaces=touched)
+        conformed.unpersist()
     if todo_s:
         dumps = station_dumps.filter(F.col("run_id").isin(todo_s))
-        before = keyed.read_stations(provenance=True)
         # The bodies are parsed once; report, counts and merge reuse the rows.
         rows = with_station_keys(parse_station_records(
             station_records_with_status(dumps), strict_coordinates=True))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         records = rows.filter(F.col("status") == "ok")
+        touched = keyed.touched_buckets(keyed.stations, records, "network_id")
+        before = keyed.read_stations(provenance=True, buckets=touched)
         if report:
             for row in (report_from_records(rows).filter(F.col("status") != "ok")
                         .groupBy("run_id", "status").count().orderBy("run_id", "status").collect()):
                 log.warning("run %s: %d station files %s", row.run_id, row["count"], row.status)
-            for row in station_merge_counts(before, records, dumps).orderBy("run_id").collect():
+            total = keyed.read_stations().count()
+            for row in station_merge_counts(before, records, dumps, total).orderBy("run_id").collect():
                 log.info("stations run %s: %s", row.run_id, row.asDict())
-        sv = keyed.commit_merge(keyed.stations, merge_stations(before, records), todo_s,
-                                STATION_KEY)
+        merged = merge_stations(before, records, keyed.stations.bucket_of(F.col("network_id")))
+        sv = keyed.commit_merge(keyed.stations, merged, todo_s, STATION_KEY, replaces=touched)
         rows.unpersist()
     return LoadResult(todo_n, todo_s, nv, sv)
 

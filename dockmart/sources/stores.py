@@ -12,7 +12,7 @@ and becomes live only when a pointer to it is published.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from dockmart.schemas import (
     STATION_COLUMNS,
     STATIONS_SCHEMA,
 )
-from dockmart.sources.versions import LivePointer, VersionedTable
+from dockmart.sources.versions import BucketedTable, LivePointer, VersionedTable
 
 # Stored tables carry the provenance of each row after their declared columns.
 NETWORKS_STORED = T.StructType(NETWORKS_SCHEMA.fields + [
@@ -49,14 +49,27 @@ CREATE_RESULT_SCHEMA = T.StructType([
 ])
 
 
+# Hash buckets of the network id in the keyed tables. A merge rewrites only
+# the buckets its records touch; more buckets mean smaller rewrites for
+# small loads and more, smaller files.
+DEFAULT_BUCKETS = 64
+
+
 class KeyedTables:
-    """Versioned ``networks`` and ``stations`` tables under one location."""
+    """Versioned ``networks`` and ``stations`` tables under one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Both tables are stored in hash buckets of the network id, so a load or
+    a streaming micro-batch that touches a few networks rewrites only their
+    buckets; a daily run touching every network rewrites them all.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.networks = VersionedTable(spark, f"{self.location}/networks", NETWORKS_STORED)
-        self.stations = VersionedTable(spark, f"{self.location}/stations", STATIONS_STORED)
+        self.networks = BucketedTable(spark, f"{self.location}/networks", NETWORKS_STORED,
+                                      "id", buckets)
+        self.stations = BucketedTable(spark, f"{self.location}/stations", STATIONS_STORED,
+                                      "network_id", buckets)
 
     def create_if_absent(self) -> DataFrame:
         """Create missing tables empty with their declared columns; keep existing ones.
@@ -79,24 +92,37 @@ class KeyedTables:
         if stations is not None and not self.stations.exists():
             self.stations.write(with_station_provenance(stations), {"applied_runs": []})
 
-    def read_networks(self, version: int | None = None, provenance: bool = False) -> DataFrame:
-        df = self.networks.read(version)
+    def read_networks(self, version: int | None = None, provenance: bool = False,
+                      buckets: Iterable[int] | None = None) -> DataFrame:
+        df = self.networks.read(version, buckets)
         return df if provenance else df.select(*NETWORK_COLUMNS)
 
-    def read_stations(self, version: int | None = None, provenance: bool = False) -> DataFrame:
-        df = self.stations.read(version)
+    def read_stations(self, version: int | None = None, provenance: bool = False,
+                      buckets: Iterable[int] | None = None) -> DataFrame:
+        df = self.stations.read(version, buckets)
         return df if provenance else df.select(*STATION_COLUMNS)
 
+    @staticmethod
+    def touched_buckets(table: BucketedTable, incoming: DataFrame, key: str) -> list[int]:
+        """Buckets holding the incoming keys (at most the bucket count of small ints)."""
+        rows = incoming.select(table.bucket_of(F.col(key)).alias("b")).distinct().collect()
+        return sorted(r.b for r in rows)
+
     @staticmethod
     def applied_runs(table: VersionedTable) -> set[int]:
         return set(table.meta().get("applied_runs", []))
 
     @staticmethod
-    def commit_merge(table: VersionedTable, merged: DataFrame, runs: Sequence[int],
-                     sort_within: Sequence[str]) -> int:
-        """Write a merged table version recording ``runs`` as applied with it."""
+    def commit_merge(table: BucketedTable, merged: DataFrame, runs: Sequence[int],
+                     sort_within: Sequence[str], replaces: Iterable[int] | None = None) -> int:
+        """Write a merged table version recording ``runs`` as applied with it.
+
+        ``merged`` holds every row of the ``replaces`` buckets (all buckets
+        when None); the other buckets carry over from the previous version.
+        """
         applied = sorted(KeyedTables.applied_runs(table) | set(runs))
-        return table.write(merged, {"applied_runs": applied}, sort_within=sort_within)
+        return table.write(merged, {"applied_runs": applied}, sort_within=sort_within,
+                           replaces=replaces)
 
 
 class MartStore:

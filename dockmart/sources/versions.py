@@ -15,7 +15,8 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -188,3 +189,70 @@ class LivePointer:
         if not self.table.files.publish_text(f"{self.dir}/{nxt:06d}.json", body):
             raise RuntimeError(f"live pointer of {self.table.path} moved concurrently")
         return True
+
+
+BUCKET_COL = "key_bucket"
+
+
+class BucketedTable(VersionedTable):
+    """Versions written in hash buckets of one key column.
+
+    Each version's commit marker maps every non-empty bucket to the
+    version folder holding it. A write may replace only some buckets and
+    inherit the others, so merging a few networks' records rewrites only
+    their buckets instead of the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 key: str, buckets: int):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, key_col: Column) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        if BUCKET_COL in df.columns:
+            return df
+        return df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
+
+    def bucket_map(self, version: int | None = None) -> dict[int, int]:
+        return {int(b): int(v) for b, v in self.meta(version).get("buckets", {}).items()}
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        held = self.bucket_map(v)
+        chosen = held if buckets is None else {b: held[b] for b in set(buckets) if b in held}
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.data_path(owner)}/{BUCKET_COL}={b}" for b, owner in sorted(chosen.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, meta: dict | None = None,
+              sort_within: Iterable[str] | None = None,
+              replaces: Iterable[int] | None = None) -> int:
+        """Write ``df`` by bucket as the next version.
+
+        ``replaces`` names the buckets whose rows ``df`` holds in full
+        (default: all); every other bucket is inherited from the latest
+        version. A replaced bucket that ends up empty is dropped.
+        """
+        latest = self.latest()
+        version = 0 if latest is None else latest + 1
+        data = self.with_bucket(df)
+        data = data.sortWithinPartitions(BUCKET_COL, *(sort_within or []))
+        data.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(self.data_path(version))
+        prefix = f"{BUCKET_COL}="
+        written = {int(n[len(prefix):]) for n in self.files.list_names(self.data_path(version))
+                   if n.startswith(prefix)}
+        if replaces is None or latest is None:
+            held = {}
+        else:
+            gone = set(replaces)
+            held = {b: v for b, v in self.bucket_map(latest).items() if b not in gone}
+        held.update({b: version for b in written})
+        self.commit(version, {**(meta or {}), "buckets": {str(b): v for b, v in sorted(held.items())}})
+        return version

@@ -459,3 +459,21 @@ def test_each_check_fails_alone_when_provoked(spark):
         failed = [c.check for c in reconcile(source, mart_counts(candidate, written)) if not c.passed]
         assert failed == [check]
     assert all(c.passed for c in reconcile(source, mart_counts(mart, mart)))
+
+
+def test_a_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    stored = sta(spark, [(f"net{i}", "s", "A", 1.0, 1.0, None, 1, 1, None) for i in range(40)])
+    keyed = KeyedTables(spark, str(tmp_path / "k"), buckets=8)
+    keyed.seed(spark.createDataFrame([], NETWORKS_SCHEMA), stored)
+    before = keyed.stations.bucket_map()
+    dumps = station_dumps(spark, [("stations_net7.json", stations_body({"id": "s", "name": "B"}))])
+    refresh.load_runs(keyed, spark.createDataFrame([], NET_DUMPS), dumps, report=False)
+    after = keyed.stations.bucket_map()
+    touched = keyed.touched_buckets(keyed.stations, dumps.select(F.lit("net7").alias("network_id")),
+                                    "network_id")
+    assert len(touched) == 1 and len(before) > 1
+    assert {b: v for b, v in after.items() if b not in touched} == \
+        {b: v for b, v in before.items() if b not in touched}
+    assert after[touched[0]] == keyed.stations.latest()
+    names = {r.network_id: r.name for r in keyed.read_stations().collect()}
+    assert len(names) == 40 and names["net7"] == "B" and names["net3"] == "A"
