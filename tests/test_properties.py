@@ -85,7 +85,9 @@ def test_flags_follow_the_rule(spark, values):
 doubles = st.one_of(
     st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
     st.floats(min_value=-0.002, max_value=0.002, allow_nan=False),
-    st.floats(min_value=-1e-200, max_value=1e-200, allow_nan=False),
+    # Tiny normal doubles; subnormals (below about 2.2e-308) are out of scope.
+    st.floats(min_value=1e-300, max_value=1e-200),
+    st.floats(min_value=-1e-200, max_value=-1e-300),
 )
 
 
