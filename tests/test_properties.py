@@ -82,10 +82,10 @@ def test_flags_follow_the_rule(spark, values):
     assert got == [flag_rule(v) for v in values]
 
 
+# Normal doubles only: subnormals (below about 2.2e-308) are out of scope.
 doubles = st.one_of(
-    st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
-    st.floats(min_value=-0.002, max_value=0.002, allow_nan=False),
-    # Tiny normal doubles; subnormals (below about 2.2e-308) are out of scope.
+    st.floats(min_value=-1e15, max_value=1e15, allow_nan=False, allow_subnormal=False),
+    st.floats(min_value=-0.002, max_value=0.002, allow_nan=False, allow_subnormal=False),
     st.floats(min_value=1e-300, max_value=1e-200),
     st.floats(min_value=-1e-200, max_value=-1e-300),
 )
