@@ -22,7 +22,7 @@ from dockmart.operators.mart import build_mart as build_mart_frame
 from dockmart.operators.mart import join_with_markers as join_with_markers_frame
 from dockmart.operators.mart import parse_extra, parse_networks
 from dockmart.plans import refresh
-from dockmart.schemas import MART_COLUMNS, NETWORK_COLUMNS, STATION_COLUMNS
+from dockmart.schemas import NETWORK_COLUMNS, STATION_COLUMNS
 from dockmart.session import ensure_utc, fresh_dir
 from dockmart.sources import landed
 from dockmart.sources import stores
@@ -507,6 +507,3 @@ def mart_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_mart_by_country(_mart(spark, tables_dir), path)
     return read_mart_by_country(spark, path)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "T", "MART_COLUMNS"}]

@@ -1 +1 @@
-"""placeholder"""
+"""DataFrame-to-DataFrame operators: keyed merges, the mart, cards, diagnostics, quality."""

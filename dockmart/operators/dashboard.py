@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.functions.cleaning import city_label, grid_cell, percent, round_half_even
+from dockmart.functions.cleaning import city_label, grid_cell, percent
 
 TOP_K = 10
 # Bike counts at or above this are implausible; totals and the map skip them.
@@ -275,9 +275,8 @@ def dashboard(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFr
     return out
 
 
-__all__ = [*CARDS, "approx_country_counts", "country_coverage", "dashboard",
-           "for_countries", "mappable", "plausible_bikes", "round_half_even",
-           "top_networks_in_country"]
+__all__ = [*CARDS, "approx_country_counts", "capacity_by_city", "country_coverage", "dashboard",
+           "for_countries", "mappable", "plausible_bikes", "top_networks_in_country"]
 
 
 def capacity_by_city(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:

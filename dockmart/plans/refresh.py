@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockmart.operators.keyed import (
-    FILE,
-    POS,
-    RUN,
     merge_networks,
     merge_stations,
     network_merge_counts,
@@ -206,7 +203,3 @@ def refresh_each_run(spark: SparkSession, location: str, network_dumps: DataFram
         out = rows if out is None else out.unionByName(rows)
     return out
 
-
-__all__ = ["FILE", "POS", "RUN", "LoadResult", "audit_and_publish", "conformed_networks",
-           "full_refresh", "ingest_networks", "ingest_stations", "keyed_station_records",
-           "load_runs", "refresh_each_run", "run_ids"]

@@ -1 +1 @@
-"""placeholder"""
+"""Structured Streaming loaders for landed files."""
