@@ -30,7 +30,7 @@ from dockmart.operators.quality import (
     reconcile,
     source_counts,
 )
-from dockmart.schemas import STATION_KEY
+from dockmart.schemas import STATION_COLUMNS, STATION_KEY
 from dockmart.sources.landed import (
     conform_network_records,
     null_id_counts,
@@ -50,6 +50,10 @@ from dockmart.sources.stores import (
 log = logging.getLogger(__name__)
 
 
+# Columns of parsed station rows kept during a load.
+LOAD_COLUMNS = ["run_id", "file_name", "network_id", "status", "position", *STATION_COLUMNS[1:]]
+
+
 def conformed_networks(network_dumps: DataFrame) -> DataFrame:
     """Directory records with an id, shaped as stored rows, with run and position."""
     return conform_network_records(scan_network_directory(network_dumps))
@@ -122,7 +126,8 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
         # The bodies are parsed once; report, counts and merge reuse the rows.
         rows = with_station_keys(parse_station_records(
             station_records_with_status(dumps), strict_coordinates=True))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # Keep what the report, counts and merge need; the raw record text is not.
+        rows = rows.select(*LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         records = rows.filter(F.col("status") == "ok")
         touched = keyed.touched_buckets(keyed.stations, records, "network_id")
         before = keyed.read_stations(provenance=True, buckets=touched)

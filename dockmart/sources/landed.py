@@ -177,7 +177,7 @@ def station_records_with_status(station_dumps: DataFrame) -> DataFrame:
 def report_from_records(rows: DataFrame) -> DataFrame:
     """The file report of ``station_records_with_status`` rows."""
     return rows.groupBy("run_id", "file_name", "network_id", "status").agg(
-        F.count("record").alias("records"))
+        F.count("position").alias("records"))
 
 
 def _reported(v: Column) -> Column:

@@ -51,8 +51,16 @@ CREATE_RESULT_SCHEMA = T.StructType([
 
 # Hash buckets of the network id in the keyed tables. A merge rewrites only
 # the buckets its records touch; more buckets mean smaller rewrites for
-# small loads and more, smaller files.
+# small loads and more, smaller files. A table stored from existing rows
+# gets about ROWS_PER_BUCKET rows per bucket; an empty new table gets
+# DEFAULT_BUCKETS. The count is fixed for the table's lifetime.
 DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1024
+
+
+def buckets_for(rows: int) -> int:
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 class KeyedTables:
@@ -63,13 +71,16 @@ class KeyedTables:
     buckets; a daily run touching every network rewrites them all.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        # None: size new tables from the rows they are stored with.
+        self.sized_by_rows = buckets is None
+        count = DEFAULT_BUCKETS if buckets is None else buckets
         self.networks = BucketedTable(spark, f"{self.location}/networks", NETWORKS_STORED,
-                                      "id", buckets)
+                                      "id", count)
         self.stations = BucketedTable(spark, f"{self.location}/stations", STATIONS_STORED,
-                                      "network_id", buckets)
+                                      "network_id", count)
 
     def create_if_absent(self) -> DataFrame:
         """Create missing tables empty with their declared columns; keep existing ones.
@@ -86,10 +97,17 @@ class KeyedTables:
         return self.spark.createDataFrame(out, CREATE_RESULT_SCHEMA)
 
     def seed(self, networks: DataFrame | None, stations: DataFrame | None) -> None:
-        """Store existing tables as the first versions, when none exist yet."""
+        """Store existing tables as the first versions, when none exist yet.
+
+        Unless a bucket count was given, it follows the size of the stored rows.
+        """
         if networks is not None and not self.networks.exists():
+            if self.sized_by_rows:
+                self.networks.request_buckets(buckets_for(networks.count()))
             self.networks.write(with_network_provenance(networks), {"applied_runs": []})
         if stations is not None and not self.stations.exists():
+            if self.sized_by_rows:
+                self.stations.request_buckets(buckets_for(stations.count()))
             self.stations.write(with_station_provenance(stations), {"applied_runs": []})
 
     def read_networks(self, version: int | None = None, provenance: bool = False,

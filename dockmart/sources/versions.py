@@ -207,7 +207,20 @@ class BucketedTable(VersionedTable):
                  key: str, buckets: int):
         super().__init__(spark, path, schema)
         self.key = key
-        self.buckets = buckets
+        self._requested = buckets
+        self._fixed: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        """The table's bucket count: fixed by its first version, else the requested one."""
+        if self._fixed is None and self.exists():
+            self._fixed = int(self.meta().get("bucket_count", self._requested))
+        return self._fixed if self._fixed is not None else self._requested
+
+    def request_buckets(self, buckets: int) -> None:
+        """Choose the bucket count of a table that has no version yet."""
+        if not self.exists():
+            self._requested = buckets
 
     def bucket_of(self, key_col: Column) -> Column:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
@@ -254,5 +267,6 @@ class BucketedTable(VersionedTable):
             gone = set(replaces)
             held = {b: v for b, v in self.bucket_map(latest).items() if b not in gone}
         held.update({b: version for b in written})
-        self.commit(version, {**(meta or {}), "buckets": {str(b): v for b, v in sorted(held.items())}})
+        self.commit(version, {**(meta or {}), "bucket_count": self.buckets,
+                              "buckets": {str(b): v for b, v in sorted(held.items())}})
         return version
