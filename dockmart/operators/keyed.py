@@ -104,14 +104,19 @@ def merge_counts(stored_keys: DataFrame, run_keys: DataFrame, run_records: DataF
     the part of the table the runs can touch, with ``stored_rows`` giving
     the size of the whole table.
     """
-    first_run = run_keys.groupBy(*keys).agg(F.min("run_id").alias("first_run"))
-    stored_flag = stored_keys.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    new_keys = first_run.join(stored_flag, keys, "left_anti")
-    inserted = new_keys.groupBy(F.col("first_run").alias("run_id")).agg(
-        F.count(F.lit(1)).alias("inserted"))
+    # One grouping by key tells, for every key, the first run reporting it
+    # and whether it was stored before; a key is new if it was not stored.
+    tagged = (run_keys.select(*keys, "run_id", F.lit(False).alias("_stored"))
+              .unionByName(stored_keys.select(*keys, F.lit(None).cast("bigint").alias("run_id"),
+                                              F.lit(True).alias("_stored"))))
+    per_key = tagged.groupBy(*keys).agg(F.min("run_id").alias("first_run"),
+                                        F.max("_stored").alias("_stored"))
+    inserted = (per_key.filter(~F.col("_stored"))
+                .groupBy(F.col("first_run").alias("run_id"))
+                .agg(F.count(F.lit(1)).alias("inserted")))
     incoming = run_keys.groupBy("run_id").agg(F.count(F.lit(1)).alias("incoming"))
     if stored_rows is None:
-        stored_rows = stored_flag.count()
+        stored_rows = stored_keys.select(*keys).distinct().count()
     per_run = (runs.select("run_id").distinct()
                .join(incoming, "run_id", "left")
                .join(inserted, "run_id", "left")
