@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,30 @@ MIN_WORDS = 5
 #: Lines with fewer words are only compared exactly: one word is too large a part of them.
 MIN_NEAR_WORDS = 10
 #: Words hashed together when the starts of a line are hashed one after another.
-RUN = 32
+RUN = 16
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each line long enough to be compared: its document, number and lower-case words."""
-    split = docs.select(_row_key().alias("row_key"), "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.split(F.trim(F.regexp_replace(F.lower("content"), r"\s+", " ")), " ")
-    return (split.select("row_key", "doc_id", "line", words.alias("words")).where(F.size("words") >= min_words)
-            .withColumn("hash", F.xxhash64("words")))
+def _words(line: Column) -> Column:
+    """What is compared: the lower-case text between single spaces, white space at the ends aside."""
+    return F.split(F.trim(F.lower(line), F.lit(" \t\r")), " ")
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _starts(words: Column) -> Column:
     """Hashes of the first 0, 1, 2, ... words, built from those of whole runs."""
     runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / RUN).cast("int")),
                        lambda k: F.xxhash64(F.slice(words, F.lit(1), k * RUN)))
-    return F.transform(F.sequence(F.lit(0), F.size(words)), lambda n: F.xxhash64(
-        F.get(runs, F.floor(n / RUN).cast("int")),
-        F.slice(words, F.floor(n / RUN).cast("int") * RUN + 1, F.pmod(n, F.lit(RUN)))))
+    return _once(runs, lambda known: F.transform(F.sequence(F.lit(0), F.size(words)), lambda n: F.xxhash64(
+        F.get(known, F.floor(n / RUN).cast("int")),
+        F.slice(words, F.floor(n / RUN).cast("int") * RUN + 1, F.pmod(n, F.lit(RUN))))))
 
 
 def _deletions(words: Column) -> Column:
@@ -43,12 +47,15 @@ def _deletions(words: Column) -> Column:
     without the word there. Two lines share a key exactly if they differ in one word, replaced,
     inserted or deleted, at that place.
     """
-    ends = F.col("ends")
-    kept = F.transform(F.sequence(F.lit(0), F.size(words)),
-                       lambda n: F.xxhash64(F.get(F.col("starts"), n), F.get(ends, F.size(words) - n)))
-    less = F.transform(F.sequence(F.lit(1), F.size(words)),
-                       lambda n: F.xxhash64(F.get(F.col("starts"), n - 1), F.get(ends, F.size(words) - n)))
-    return F.concat(kept, less)
+    def keys(hashes: Column) -> Column:
+        def key(before: Column, after: Column) -> Column:
+            return F.xxhash64(F.get(hashes["starts"], before), F.get(hashes["ends"], after))
+
+        size = F.size(words)
+        return F.concat(F.transform(F.sequence(F.lit(0), size), lambda n: key(n, size - n)),
+                        F.transform(F.sequence(F.lit(1), size), lambda n: key(n - 1, size - n)))
+
+    return _once(F.struct(_starts(words).alias("starts"), _starts(F.reverse(words)).alias("ends")), keys)
 
 
 def _halves(words: Column) -> Column:
@@ -88,22 +95,24 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
     with another one emit their deletion variants; the earliest line of a variant is what the others
     repeat, so a variant that very many lines share costs one aggregated row a task, not its pairs.
     """
-    lines = _lines(docs, min_words)
     place = F.struct("doc_id", "row_key", "line")
+    texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
+    split = texts.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = split.select(place.alias("place"), _words(F.col("content")).alias("words")).where(F.size("words") >= min_words)
     halves = F.when(F.size("words") >= min_near_words, _halves(F.col("words")))
-    distinct = durable(lines.select("hash", place.alias("place"), halves.alias("halves"))
-                       .groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times"),
-                                            F.min("halves").alias("halves")))
-    by_half = distinct.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
+    lines = durable(words.select("place", F.xxhash64("words").alias("hash"), halves.alias("halves")))
+
+    distinct = durable(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.min("halves").alias("halves")))
+    by_half = distinct.select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    hopeful = by_half.join(common, "half").select("hash").distinct()
-    texts = durable(_lines(docs, min_near_words).select("hash", place.alias("first"), "words")
-                    .join(distinct.select("hash", "first").join(hopeful, "hash"), ["hash", "first"])
-                    .dropDuplicates(["hash"]))
-
-    variants = (texts.withColumn("starts", _starts(F.col("words")))
-                .withColumn("ends", _starts(F.reverse("words")))
-                .select("hash", "first", F.explode(_deletions(F.col("words"))).alias("variant")))
+    hopeful = by_half.join(common, "half").select("hash", "first").distinct()
+    wanted = hopeful.groupBy("first.row_key").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
+    found = (texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
+             .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
+    texts = durable(found.select("own.hash", "own.first", F.get("all", F.col("own.first.line")).alias("content"))
+                    .select("hash", "first", _words(F.col("content")).alias("words")))
+
+    variants = texts.select("hash", "first", F.explode(_deletions(F.col("words"))).alias("variant"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.struct("first", "hash")).alias("kept"), F.count("*").alias("lines")).where("lines > 1")
     found = (variants.join(earliest, "variant").where("kept.first < first")
@@ -114,7 +123,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
 
     repeated = (distinct.join(near, "hash", "left").where("near or times > 1")
                 .select("hash", F.col("first").alias("kept"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (lines.select("hash", place.alias("place")).join(repeated, "hash").where("near or place <> kept")
+    return (lines.select("hash", "place").join(repeated, "hash").where("near or place <> kept")
             .select("place.row_key", "place.line"))
 
 
@@ -123,7 +132,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_wo
 
     All columns and rows are kept; a document whose every line is repeated has an empty text. Lines
     of fewer than ``min_words`` words always stay, those of fewer than ``min_near_words`` go only if
-    they are equal to an earlier one, letter case and white space aside. Null texts stay null. Equal
+    they are equal to an earlier one, letter case and white space at the ends aside. Null texts stay null. Equal
     rows, doc_id included, are one document. No text reaches Python or Spark's driver.
     """
     gone = repeated_lines(docs, min_words, min_near_words).groupBy("row_key").agg(F.collect_set("line").alias("gone"))

@@ -30,8 +30,9 @@ SECOND_PERSON = frozenset(word.encode() for word in (
 #: Words from a lexicon word within which a second person counts as near it; words of a passage.
 NEAR, PASSAGE = 6, 50
 #: Characters that stand for letters in disguised words.
-DISGUISE = str.maketrans("0134578@$!|", "oleastbasil")
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!|*]+[^\W\d_]+")
+DISGUISE = str.maketrans("0134578@$!|", "oieastbasil")
+DISGUISED = re.compile(rb"(?<![A-Za-z\x80-\xFF])[A-Za-z\x80-\xFF]++[0-9@$!|*]++[A-Za-z\x80-\xFF]++")
+CAPITALS, LETTERS = (bytes(range(first, last + 1)) for first, last in ((65, 90), (97, 122)))
 FEATURES = ("hits", "distinct", "density", "passage", "near_you", "you", "capitals", "shouted", "exclamations",
             "punctuation", "disguised", "disguised_hits", "words")
 
@@ -87,12 +88,11 @@ def _densities(text: str, codes: WordCodes) -> list[float]:
     count, length = max(1, len(words)), max(1, len(text))
     passage = int((np.searchsorted(hits, hits + PASSAGE) - np.arange(len(hits))).max(initial=0))
     near = int((np.searchsorted(you, hits + NEAR, "right") > np.searchsorted(you, hits - NEAR)).sum())
-    capitals = sum(map(str.isupper, text)) if not text.islower() else 0
     raw = text.encode("utf-8", "replace")
-    letters = len(raw.translate(None, bytes(range(65))))
+    capitals, letters = (len(raw) - len(raw.translate(None, those)) for those in (CAPITALS, CAPITALS + LETTERS))
     marks = sum(raw.count(mark) for mark in b"!?.,;:*#%&$@")
-    disguised = DISGUISED.findall(text)
-    undone = sum(codes[word] & 1 for each in disguised for word in words_of(each.translate(DISGUISE)))
+    disguised = DISGUISED.findall(raw)
+    undone = sum(codes[word] & 1 for each in disguised for word in words_of(each.decode("utf-8", "replace").translate(DISGUISE)))
     return [len(hits), len({words[k] for k in hits.tolist()}), len(hits) / count, passage, near, len(you) / count, capitals / length,
             float(capitals > 0.5 * letters), raw.count(b"!") / length, marks / length, len(disguised) / count, undone, np.log1p(len(words))]
 
