@@ -2,8 +2,9 @@
 
 A record is: length (8 bytes), masked CRC-32C of these 8 bytes, data, masked CRC-32C of the data;
 all numbers are little-endian. This is the framing of TFRecord files. The data are the doc_id as
-a signed 64-bit integer and the ids as unsigned 32-bit integers. Beside each file, an index file
-holds the byte offset of every record as an unsigned 64-bit integer.
+a signed 64-bit integer, the number of ids in 31 bits with a bit that says how wide they are, and
+the ids: 16 bits each, or 32 if one of them needs more, filled up to 32 bits with a zero. Beside each
+file, an index file holds the byte offset of every record as an unsigned 64-bit integer.
 """
 
 from __future__ import annotations
@@ -82,6 +83,21 @@ def storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("/") else uri.replace("file:", "file://", 1))
 
 
+def payload(doc_id: int | None, ids: np.ndarray) -> np.ndarray:
+    """The data of a record as 32-bit words."""
+    wide = len(ids) > 0 and int(ids.max()) >= 1 << 16
+    body = ids.astype("<u4") if wide else np.pad(ids.astype("<u2"), (0, len(ids) % 2)).view("<u4")
+    key = np.array([NO_ID if doc_id is None else doc_id], dtype="<i8").view("<u4")
+    return np.concatenate([key, np.array([len(ids) | wide << 31], dtype="<u4"), body])
+
+
+def content(words: np.ndarray) -> tuple[int | None, np.ndarray]:
+    """The doc_id and 32-bit ids in the data of a record."""
+    doc_id, head = int(words[:2].view("<i8")[0]), int(words[2])
+    ids = words[3:] if head >> 31 else words[3:].view("<u2")[:head].astype("<u4")
+    return None if doc_id == NO_ID else doc_id, ids
+
+
 def _frames(payloads: list[np.ndarray]) -> Iterator[bytes]:
     lengths = [np.array([4 * len(words), 0], dtype="<u4") for words in payloads]
     heads, bodies = masked(crc32c(lengths)), masked(crc32c(payloads))
@@ -99,8 +115,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, model: bytes) -> Iter
         for batch in slices(batches):
             payloads = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(model).encode(batch.column("text")), strict=True):
-                key = np.array([NO_ID if doc_id is None else doc_id], dtype="<i8").view("<u4")
-                payloads.append(np.concatenate([key, ids]))
+                payloads.append(payload(doc_id, ids))
                 tokens += len(ids)
             for frame in _frames(payloads):
                 offsets.append(place)
@@ -136,8 +151,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[int | None, np.ndarray, int]
     found = masked(crc32c([np.frombuffer(data, dtype="<u4", count=2, offset=at), words])).tolist()
     if found != [head, body]:
         raise ValueError(f"damaged record at byte {at}")
-    doc_id = int(words[:2].view("<i8")[0])
-    return None if doc_id == NO_ID else doc_id, words[2:], at + 16 + size
+    return *content(words), at + 16 + size
 
 
 def read_one(path: str, number: int) -> tuple[int | None, np.ndarray]:
@@ -152,7 +166,7 @@ def read_one(path: str, number: int) -> tuple[int | None, np.ndarray]:
         return parse_record(head + file.read(struct.unpack_from("<Q", head)[0] + 4))[:2]
 
 
-def _checked(file: pa.NativeFile) -> Iterator[tuple[int, np.ndarray]]:
+def _checked(file: pa.NativeFile) -> Iterator[tuple[int | None, np.ndarray]]:
     """All records of a file in order, checked in groups of about 4 MB."""
     more = True
     while more:
@@ -165,8 +179,7 @@ def _checked(file: pa.NativeFile) -> Iterator[tuple[int, np.ndarray]]:
             held += size
         if words and masked(crc32c(words)).astype("<u4").tobytes() != b"".join(sums):
             raise ValueError("a record is damaged")
-        for payload in words[1::2]:
-            yield int(payload[:2].view("<i8")[0]), payload[2:]
+        yield from map(content, words[1::2])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +190,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             with store.open_input_stream(f"{root}.tfrecord") as file:
                 for doc_id, ids in _checked(file):
-                    rows.append((None if doc_id == NO_ID else doc_id, start, len(ids), crc32(ids)))
+                    rows.append((doc_id, start, len(ids), crc32(ids)))
                     start += len(ids)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names)

@@ -81,8 +81,10 @@ def test_checksums_follow_the_standard():
     # The check values of CRC-32C for 32 zero bytes and for 32 bytes of 0xFF.
     words = [np.zeros(8, dtype="<u4"), np.full(8, 0xFFFFFFFF, dtype="<u4")]
     assert records.crc32c(words).tolist() == [0x8A9136AA, 0x62A8AB43]
-    frame = bytearray(b"".join(records._frames([np.arange(9, dtype="<u4")])))
-    assert records.parse_record(bytes(frame))[1].tolist() == list(range(2, 9))
+    for ids in ([], [5], [1, 2], [65_535, 65_536, 7]):
+        frame = bytearray(b"".join(records._frames([records.payload(-3, np.array(ids, dtype="<u4"))])))
+        doc_id, found, end = records.parse_record(bytes(frame))
+        assert (doc_id, found.tolist(), end) == (-3, ids, len(frame))
     frame[20] ^= 1
     with pytest.raises(ValueError, match="damaged"):
         records.parse_record(bytes(frame))
