@@ -15,9 +15,9 @@ FALSE_TEXTS = ["0", "false"]
 
 # ISO 8601 with a date: yyyy-MM-dd, 'T' or space, HH:mm:ss, up to six
 # fraction digits, optional 'Z' or +-HH:mm.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 # Day-first form with two-digit day and month.
-_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
+_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})\z"
 # Epoch values at or above this are milliseconds, below it seconds.
 EPOCH_MILLIS_FROM = 100_000_000_000
 # Last instant of year 9999, in seconds and in milliseconds.
@@ -46,9 +46,10 @@ def parse_timestamp(value: Column) -> Column:
     Every branch is rewritten to ISO text with an explicit offset, so the
     result does not depend on the session time zone.
     """
-    s = F.regexp_replace(F.trim(value), r"\+00:00Z$", "+00:00")
-    digits = F.regexp_like(s, F.lit(r"^[0-9]+$"))
-    epoch = F.when(digits & (F.length(s) <= 18), s.try_cast("bigint"))
+    s = F.regexp_replace(F.trim(value), r"\+00:00Z\z", "+00:00")
+    digits = F.regexp_like(s, F.lit(r"^[0-9]+\z"))
+    number = F.regexp_replace(s, r"^0+(?=[0-9])", "")
+    epoch = F.when(digits & (F.length(number) <= 18), number.try_cast("bigint"))
     from_epoch = (
         F.when(epoch >= EPOCH_MILLIS_FROM,
                F.when(epoch <= _MAX_EPOCH_MILLIS, F.timestamp_millis(epoch)))
@@ -57,7 +58,7 @@ def parse_timestamp(value: Column) -> Column:
     day_first = F.regexp_replace(s, _DAY_FIRST, "$3-$2-$1T$4")
     iso = F.when(F.regexp_like(s, F.lit(_ISO)), s).when(
         F.regexp_like(s, F.lit(_DAY_FIRST)), day_first)
-    iso_utc = F.when(F.regexp_like(iso, F.lit(r"(Z|[+-]\d{2}:\d{2})$")), iso).otherwise(
+    iso_utc = F.when(F.regexp_like(iso, F.lit(r"(Z|[+-]\d{2}:\d{2})\z")), iso).otherwise(
         F.concat(iso, F.lit("Z")))
     year_ok = F.substring(iso, 1, 4) != F.lit("0000")
     from_iso = F.when(year_ok, iso_utc.try_cast("timestamp"))

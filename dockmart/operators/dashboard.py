@@ -218,21 +218,20 @@ def country_coverage(mart: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the approximate distinct counts. HyperLogLog++
-# at this setting keeps errors well inside 5%, and it counts small sets exactly.
-APPROX_RSD = 0.01
+# Binary logarithm of a sketch's registers: errors stay near 1%, and small sets are counted exactly.
+SKETCH_BITS = 14
 
 
-def approx_country_counts(mart: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct networks and stations per country, for live dashboards.
+def approx_country_counts(mart: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Approximate distinct networks and exact stations per country, for live dashboards.
 
-    Fixed-size sketches per country replace the exact distinct sets, so the
-    aggregation needs no shuffle of keys and little memory at any scale.
+    A fixed-size sketch per country replaces the set of its networks, so no
+    keys are shuffled. The mart holds every station once, so a count suffices.
     """
-    station_key = F.when(_is_station(), F.concat_ws("\u0000", "network_id", "station_id"))
+    networks = F.hll_sketch_estimate(F.hll_sketch_agg("network_id", F.lit(sketch_bits)))
     return mart.groupBy("country").agg(
-        F.approx_count_distinct("network_id", rsd).cast("bigint").alias("networks"),
-        F.approx_count_distinct(station_key, rsd).cast("bigint").alias("stations"),
+        networks.cast("bigint").alias("networks"),
+        F.count_if(_is_station()).cast("bigint").alias("stations"),
     )
 
 

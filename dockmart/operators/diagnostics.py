@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmart.functions.cleaning import city_label, grid_cell, station_label, trim_spaces
 from dockmart.functions.parsing import json_field_text
 from dockmart.operators.dashboard import OUTLIER_BIKES
-from dockmart.operators.mart import MAX_BROADCAST_NETWORKS, parse_stations
+from dockmart.operators.mart import parse_stations
 from dockmart.schemas import LOCATION_SCHEMA, NETWORK_COLUMNS, NETWORK_JSON_COLUMNS, STATION_COLUMNS
 
 
-def network_ids(networks: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """The set of network ids, broadcast when its row count is bounded."""
-    ids = networks.select(F.col("id").alias("_nid")).distinct()
-    if broadcast is None:
-        broadcast = networks.count() <= MAX_BROADCAST_NETWORKS
-    return F.broadcast(ids) if broadcast else ids
+def network_ids(networks: DataFrame) -> DataFrame:
+    """The set of network ids."""
+    return networks.select(F.col("id").alias("_nid")).distinct()
 
 
-def orphan_stations(networks: DataFrame, stations: DataFrame,
-                    broadcast: bool | None = None) -> DataFrame:
+def orphan_stations(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Stored stations whose network is not in the network table (exact ids)."""
-    ids = network_ids(networks, broadcast)
+    ids = network_ids(networks)
     return stations.join(ids, stations.network_id == ids._nid, "left_anti").select(*STATION_COLUMNS)
 
 
-def orphan_networks(networks: DataFrame, stations: DataFrame,
-                    broadcast: bool | None = None) -> DataFrame:
+def orphan_networks(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Per unknown network id: orphan stations, those reporting bikes, bike total."""
-    return orphan_stations(networks, stations, broadcast).groupBy("network_id").agg(
+    return orphan_stations(networks, stations).groupBy("network_id").agg(
         F.count(F.lit(1)).alias("stations"),
         F.count("bikes").alias("with_bikes"),
         F.sum("bikes").cast("bigint").alias("bikes"),
@@ -107,10 +102,9 @@ def unnest_companies(mart: DataFrame) -> DataFrame:
 PARSED_EXTRA_FIELDS = ["renting", "returning", "last_updated"]
 
 
-def parse_loss_rows(networks: DataFrame, stations: DataFrame,
-                    broadcast: bool | None = None) -> DataFrame:
+def parse_loss_rows(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Station fields that carry a raw value which the mart could not parse."""
-    ids = network_ids(networks, broadcast)
+    ids = network_ids(networks)
     known = stations.join(ids, stations.network_id == ids._nid, "left_semi")
     parsed = parse_stations(known)
     raw = known.select(
@@ -189,32 +183,28 @@ def vanished_stations(keyed: DataFrame, file_report: DataFrame) -> DataFrame:
             .select("network_id", "station_id", "last_seen_run"))
 
 
-# Runs per collector are a handful per day; this bounds the broadcast run list.
-MAX_RUNS_PER_COLLECTOR = 200_000
-
-
 def late_station_files(station_dumps: DataFrame, network_dumps: DataFrame) -> DataFrame:
     """Station files that landed after a later run of the same collector started.
 
-    The run list is one row per run, so each collector's runs are gathered
-    into one sorted array and broadcast; every file then finds the latest
-    overtaking run with array functions instead of joining to every run.
+    A file is overtaken by the latest run that had started before it landed.
+    Runs and files of a collector are ordered by time within each day, and a
+    day begins with the latest run of the days before, so the work is one
+    sort and no task needs more than a collector's day.
     """
-    runs = network_dumps.select(collector_of(F.col("run_id")).alias("collector"),
-                                "run_id", "fetched_at")
-    longest = runs.groupBy("collector").count().agg(F.max("count")).first()[0] or 0
-    if longest > MAX_RUNS_PER_COLLECTOR:
-        raise ValueError(f"{longest} runs for one collector exceed the broadcast bound")
-    per_collector = runs.groupBy("collector").agg(
-        F.collect_list(F.struct("run_id", "fetched_at")).alias("runs"))
-    files = station_dumps.select("run_id", "file_name", "landed_at",
-                                 collector_of(F.col("run_id")).alias("collector"))
-    joined = files.join(F.broadcast(per_collector), "collector", "left")
-    later = F.filter("runs", lambda r: (r["run_id"] > F.col("run_id"))
-                     & (r["fetched_at"] < F.col("landed_at")))
-    overtaken = F.array_max(F.transform(later, lambda r: r["run_id"]))
-    return (joined.select("run_id", "file_name", "landed_at", overtaken.alias("overtaken_by"))
-            .filter(F.col("overtaken_by").isNotNull()))
+    runs = network_dumps.select("run_id", F.col("fetched_at").alias("at"), F.col("run_id").alias("started"))
+    files = station_dumps.select("run_id", F.col("landed_at").alias("at"), "file_name")
+    events = runs.unionByName(files, allowMissingColumns=True).select(
+        "*", collector_of(F.col("run_id")).alias("collector"), F.to_date("at").alias("day"))
+    earlier_days = Window.partitionBy("collector").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy("collector", "day").agg(F.max("started").alias("latest"))
+            .select("collector", "day", F.max("latest").over(earlier_days).alias("before")))
+    same_day = (Window.partitionBy("collector", "day").orderBy(F.unix_micros("at"))
+                .rangeBetween(Window.unboundedPreceding, -1))
+    timed = events.withColumn("today", F.max("started").over(same_day)).where("file_name is not null")
+    return (timed.join(days, ["collector", "day"])
+            .select("run_id", "file_name", F.col("at").alias("landed_at"),
+                    F.greatest("today", "before").alias("overtaken_by"))
+            .where("overtaken_by > run_id"))
 
 
 def network_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ from dockmart.functions.parsing import parse_flag, parse_timestamp
 from dockmart.schemas import EXTRA_SCHEMA, LOCATION_SCHEMA, MART_COLUMNS
 from dockmart.session import spread
 
-# Network tables up to this many rows are broadcast to the station scan.
-MAX_BROADCAST_NETWORKS = 1_000_000
+# JSON text such as "NaN" is no number.
+NUMBERS_ONLY = {"allowNonNumericNumbers": "false"}
 
 
 def parse_networks(networks: DataFrame) -> DataFrame:
     """Typed, trimmed network fields from the stored JSON text."""
-    loc = F.from_json("location", LOCATION_SCHEMA)
+    loc = F.from_json("location", LOCATION_SCHEMA, NUMBERS_ONLY)
     company = clean_string_array(F.from_json("company", "array<string>"))
     return networks.select(
         "id",
@@ -50,7 +50,7 @@ def parse_networks(networks: DataFrame) -> DataFrame:
 
 def parse_extra(stations: DataFrame) -> DataFrame:
     """Typed fields of each station's ``extra`` JSON; a mistyped field is NULL alone."""
-    ex = F.from_json("extra", EXTRA_SCHEMA)
+    ex = F.from_json("extra", EXTRA_SCHEMA, NUMBERS_ONLY)
     return stations.select("network_id", "station_id", ex.alias("ex")).select(
         "network_id", "station_id",
         F.col("ex.slots").alias("slots"),
@@ -65,7 +65,7 @@ def parse_extra(stations: DataFrame) -> DataFrame:
 
 def parse_stations(stations: DataFrame) -> DataFrame:
     """Mart-ready station fields: parsed times and flags, trimmed text."""
-    ex = F.from_json("extra", EXTRA_SCHEMA)
+    ex = F.from_json("extra", EXTRA_SCHEMA, NUMBERS_ONLY)
     s = stations.select("*", ex.alias("ex"))
     return s.select(
         "network_id", "station_id",
@@ -88,22 +88,9 @@ def parse_stations(stations: DataFrame) -> DataFrame:
     )
 
 
-def network_side(networks: DataFrame, broadcast: bool | None) -> DataFrame:
-    """Parsed networks, broadcast when asked or when their row count is bounded.
-
-    ``None`` counts the rows (cheap on a stored table) and broadcasts up to
-    ``MAX_BROADCAST_NETWORKS``; ``False`` leaves the choice to Spark.
-    """
-    parsed = parse_networks(networks)
-    if broadcast is None:
-        broadcast = networks.count() <= MAX_BROADCAST_NETWORKS
-    return F.broadcast(parsed) if broadcast else parsed
-
-
-def build_mart(networks: DataFrame, stations: DataFrame,
-               broadcast_networks: bool | None = None) -> DataFrame:
+def build_mart(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Join stored networks and stations into the cleaned 27-column mart."""
-    n = network_side(networks, broadcast_networks).alias("n")
+    n = parse_networks(networks).alias("n")
     s = parse_stations(spread(stations, "network_id", "station_id")).alias("s")
     station_rows = s.join(n, F.col("s.network_id") == F.col("n.id"), "inner").select(
         F.col("n.id").alias("network_id"),
@@ -152,16 +139,12 @@ def build_mart(networks: DataFrame, stations: DataFrame,
     return station_rows.unionByName(marker_rows).select(*MART_COLUMNS)
 
 
-def join_with_markers(networks: DataFrame, stations: DataFrame,
-                      broadcast_networks: bool | None = None) -> DataFrame:
+def join_with_markers(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Every network with its stored stations; marker rows for networks without.
 
     Names are the stored, untrimmed ones. Same plan shape as the mart.
     """
-    if broadcast_networks is None:
-        broadcast_networks = networks.count() <= MAX_BROADCAST_NETWORKS
     n = networks.select("id", "name")
-    n = F.broadcast(n) if broadcast_networks else n
     s = stations.select("network_id", "station_id", F.col("name").alias("station_name"))
     pairs = s.join(n, s.network_id == n.id, "inner").select("id", "station_id", "name", "station_name")
     with_stations = stations.select(F.col("network_id").alias("_nid")).distinct()

@@ -40,6 +40,7 @@ from dockmart.sources.landed import (
     station_raw_records,
     station_records_with_status,
 )
+from dockmart.sources.versions import BucketedTable
 from dockmart.sources.stores import (
     KeyedTables,
     MartStore,
@@ -80,6 +81,11 @@ def run_ids(dumps: DataFrame) -> list[int]:
     return sorted(r[0] for r in dumps.select("run_id").distinct().collect())
 
 
+def landed_files(dumps: DataFrame) -> dict[int, int]:
+    """How many files of each run have landed (one small row per run)."""
+    return dict(dumps.groupBy("run_id").agg(F.count(F.lit(1))).orderBy("run_id").collect())
+
+
 @dataclass
 class LoadResult:
     network_runs: list[int]
@@ -91,24 +97,27 @@ class LoadResult:
 def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataFrame,
               runs: Sequence[int] | None = None, report: bool = True,
               tables: Sequence[str] = ("networks", "stations")) -> LoadResult:
-    """Merge landed runs not yet applied into the keyed tables.
+    """Merge landed runs with files not yet applied into the keyed tables.
 
     Each table's merge is committed atomically together with the runs it
-    applied, so a stopped load restarts exactly where it stopped: applied
-    runs are skipped, a run whose merge did not commit is applied in full.
-    Runs may come in any grouping or order; provenance decides precedence.
+    applied and their file counts, so a stopped load restarts exactly where
+    it stopped. A run counts as applied only with the files that were there:
+    when more of them land, the run is merged again, which changes nothing
+    for the files that had been. Runs may come in any grouping or order;
+    provenance decides precedence.
     """
-    todo_n: list[int] = []
-    todo_s: list[int] = []
-    if "networks" in tables:
-        wanted_n = set(run_ids(network_dumps)) if runs is None else set(runs)
-        todo_n = sorted(wanted_n - keyed.applied_runs(keyed.networks))
-    if "stations" in tables:
-        wanted_s = set(run_ids(station_dumps)) if runs is None else set(runs)
-        todo_s = sorted(wanted_s - keyed.applied_runs(keyed.stations))
+    def todo(name: str, table: BucketedTable, dumps: DataFrame) -> dict[int, int]:
+        if name not in tables:
+            return {}
+        applied = keyed.applied_runs(table)
+        return {run: files for run, files in landed_files(dumps).items()
+                if (runs is None or run in runs) and applied.get(run) != files}
+
+    todo_n = todo("networks", keyed.networks, network_dumps)
+    todo_s = todo("stations", keyed.stations, station_dumps)
     nv = sv = None
     if todo_n:
-        dumps = network_dumps.filter(F.col("run_id").isin(todo_n))
+        dumps = network_dumps.filter(F.col("run_id").isin(list(todo_n)))
         conformed = conformed_networks(dumps).persist(StorageLevel.MEMORY_AND_DISK)
         # Only the buckets holding incoming ids are read and rewritten.
         touched = keyed.touched_buckets(keyed.networks, conformed, "id")
@@ -122,7 +131,7 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
         nv = keyed.commit_merge(keyed.networks, merged, todo_n, ["id"], replaces=touched)
         conformed.unpersist()
     if todo_s:
-        dumps = station_dumps.filter(F.col("run_id").isin(todo_s))
+        dumps = station_dumps.filter(F.col("run_id").isin(list(todo_s)))
         # The bodies are parsed once; report, counts and merge reuse the rows.
         rows = with_station_keys(parse_station_records(
             station_records_with_status(dumps), strict_coordinates=True))
@@ -141,7 +150,7 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
         merged = merge_stations(before, records, keyed.stations.bucket_of(F.col("network_id")))
         sv = keyed.commit_merge(keyed.stations, merged, todo_s, STATION_KEY, replaces=touched)
         rows.unpersist()
-    return LoadResult(todo_n, todo_s, nv, sv)
+    return LoadResult(list(todo_n), list(todo_s), nv, sv)
 
 
 def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFrame,
@@ -162,7 +171,7 @@ def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFr
         live, rows = store.publish(version)
         log.info("published mart version %d with %d rows", live, rows)
     else:
-        log.error("mart version %d not published", version)
+        log.error("mart version %d not published: %s", version, ReconciliationError(checks))
         if raise_on_failure:
             raise ReconciliationError(checks)
     return checks_frame(spark, checks)

@@ -105,23 +105,17 @@ EXTRA_SCHEMA = T.StructType([
 ])
 
 # Envelopes: records stay JSON text so one bad record cannot spoil its file.
-STATION_ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("stations", T.ArrayType(T.StringType())),
-    T.StructField("_corrupt", T.StringType()),
-])
-NETWORK_ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("networks", T.ArrayType(T.StringType())),
-    T.StructField("_corrupt", T.StringType()),
-])
+STATION_ENVELOPE_SCHEMA = T.StructType([T.StructField("stations", T.ArrayType(T.StringType()))])
+NETWORK_ENVELOPE_SCHEMA = T.StructType([T.StructField("networks", T.ArrayType(T.StringType()))])
 
 # One landed station record. Text fields take any JSON scalar as its text;
-# counters stay variants, so a present value of the wrong type can be told
-# from an absent one; ``extra`` stays JSON text.
+# coordinates and counters stay variants, so a present value of the wrong type
+# can be told from an absent one; ``extra`` stays JSON text.
 STATION_RECORD_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
-    T.StructField("latitude", T.StringType()),
-    T.StructField("longitude", T.StringType()),
+    T.StructField("latitude", T.VariantType()),
+    T.StructField("longitude", T.VariantType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("bikes", T.VariantType()),
     T.StructField("free_bikes", T.VariantType()),

@@ -24,12 +24,15 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can
     reach; written tables and checkpoints go below it. A local session
-    without one (tests, a laptop) gets a fresh temporary folder.
+    without one (tests, a laptop) gets a fresh temporary folder; a cluster
+    without one is an error, because executors could not read each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         configured = current if current else None
+    if not configured and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="dockmart-")
         spark.sparkContext.setCheckpointDir(configured)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockmart.schemas import NETWORK_JSON_COLUMNS, STATION_COLUMNS
+
 MART_NETWORK_COLUMNS = ["id", "name", "location", "company", "system"]
 
 
@@ -21,7 +23,7 @@ class Dialect:
     """How a database spells a JSON-to-text cast and a key's hash bucket."""
 
     json_text: str = "{col}::text"
-    bucket: str = "mod(abs(hashtext({key})), {n})"
+    bucket: str = "mod(abs(hashtext({key})::bigint), {n})"
     concat: str = "{a} || '|' || {b}"
 
 
@@ -33,17 +35,19 @@ def _predicates(key_sql: str, n: int, dialect: Dialect) -> list[str]:
     return [f"{bucket} = {i}" for i in range(n)]
 
 
+def _projection(table: str, columns: list[str], json_columns: list[str], dialect: Dialect) -> str:
+    """A subquery for the columns of a table, with JSON columns as text."""
+    wanted = (f'{dialect.json_text.format(col=c)} AS "{c}"' if c in json_columns else f'"{c}"' for c in columns)
+    return f"(SELECT {', '.join(wanted)} FROM {table}) AS {table}_rows"
+
+
 def read_keyed_tables_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
                            networks_table: str = "networks", stations_table: str = "stations",
                            partitions: int = 8, dialect: Dialect = POSTGRES
                            ) -> tuple[DataFrame, DataFrame]:
     """The networks (five columns) and stations (nine columns) of a database."""
-    loc, comp = dialect.json_text.format(col="location"), dialect.json_text.format(col="company")
-    networks_sql = (f"(SELECT id, name, {loc} AS location, {comp} AS company, system "
-                    f"FROM {networks_table}) nets")
-    extra = dialect.json_text.format(col="extra")
-    stations_sql = (f"(SELECT network_id, station_id, name, latitude, longitude, \"timestamp\", "
-                    f"bikes, free, {extra} AS extra FROM {stations_table}) sts")
+    networks_sql = _projection(networks_table, MART_NETWORK_COLUMNS, NETWORK_JSON_COLUMNS, dialect)
+    stations_sql = _projection(stations_table, STATION_COLUMNS, ["extra"], dialect)
     networks = spark.read.jdbc(url, networks_sql,
                                predicates=_predicates("id", partitions, dialect),
                                properties=properties)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockmart.session import spread
 from dockmart.schemas import (
@@ -30,6 +31,20 @@ STATUS_EMPTY = "empty"
 STATUS_CORRUPT = "corrupt"
 
 
+def parse_document(body: Column, schema: T.StructType) -> Column:
+    """A whole JSON document, NULL unless the body is exactly one object of the schema.
+
+    Spark's parser stops at the end of the first document. Inside an outer
+    array any text after it breaks the syntax or adds an element.
+    """
+    outer = T.StructType([T.StructField("documents", T.ArrayType(schema)), T.StructField("end", T.BooleanType()),
+                          T.StructField("_corrupt", T.StringType())])
+    text = F.concat(F.lit('{"documents":['), body, F.lit('],"end":true}'))
+    parsed = F.from_json(text, outer, STRICT_JSON_OPTIONS)
+    single = parsed["_corrupt"].isNull() & parsed["end"] & (F.size(parsed["documents"]) == 1)
+    return F.when(single, F.get(parsed["documents"], F.lit(0)))
+
+
 def base_name(file_name: Column) -> Column:
     """The last path segment, so a file listed by path matches its bare name."""
     return F.regexp_extract(file_name, r"([^/]*)$", 1)
@@ -56,10 +71,9 @@ def scan_network_directory(network_dumps: DataFrame) -> DataFrame:
     job, naming its run: a broken directory must never look like a run that
     listed no networks.
     """
-    env = F.from_json("body", NETWORK_ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS)
+    env = parse_document(F.col("body"), NETWORK_ENVELOPE_SCHEMA)
     parsed = network_dumps.select("run_id", env.alias("env"))
-    bad = (F.col("env").isNull() | F.col("env._corrupt").isNotNull()
-           | F.col("env.networks").isNull())
+    bad = F.col("env").isNull() | F.col("env.networks").isNull()
     checked = parsed.select(
         "run_id",
         F.when(bad, F.raise_error(F.concat(
@@ -127,9 +141,9 @@ def null_id_counts(records: DataFrame, network_dumps: DataFrame) -> DataFrame:
 def _station_envelopes(station_dumps: DataFrame, *extra_cols: str) -> DataFrame:
     """Station files with their parse status and record array."""
     files = spread(station_dumps.filter(is_station_file(F.col("file_name"))), "run_id", "file_name")
-    env = F.from_json("body", STATION_ENVELOPE_SCHEMA, STRICT_JSON_OPTIONS)
+    env = parse_document(F.col("body"), STATION_ENVELOPE_SCHEMA)
     parsed = files.select("run_id", "file_name", *extra_cols, env.alias("env"))
-    corrupt = F.col("env").isNull() | F.col("env._corrupt").isNotNull()
+    corrupt = F.col("env").isNull()
     stations = F.col("env.stations")
     status = (F.when(corrupt, F.lit(STATUS_CORRUPT))
               .when(stations.isNull() | (F.size(stations) == 0), F.lit(STATUS_EMPTY))
@@ -189,6 +203,11 @@ def _json_int(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
 
 
+def _json_number(v: Column) -> Column:
+    """A JSON number as a double; NULL for any other value, text of digits included."""
+    return F.when(F.schema_of_variant(v).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(v, "$", "double"))
+
+
 def counter(first: Column, second: Column) -> Column:
     """The first name's value when reported (a 0 included), else the second's.
 
@@ -209,15 +228,15 @@ def parse_station_records(raw: DataFrame, strict_coordinates: bool = False) -> D
     """
     rec = F.from_json("record", STATION_RECORD_SCHEMA)
     r = raw.select("*", rec.alias("r"))
-    lat_text, lon_text = F.col("r.latitude"), F.col("r.longitude")
-    lat, lon = lat_text.try_cast("double"), lon_text.try_cast("double")
+    given_lat, given_lon = F.col("r.latitude"), F.col("r.longitude")
+    lat, lon = _json_number(given_lat), _json_number(given_lon)
     if strict_coordinates:
-        def checked(text: Column, value: Column, what: str) -> Column:
+        def checked(given: Column, value: Column, what: str) -> Column:
             msg = F.concat(F.lit(f"non-numeric {what} in "), F.col("file_name"),
                            F.lit(" of run "), F.col("run_id").cast("string"),
-                           F.lit(": "), text)
-            return F.when(text.isNotNull() & value.isNull(), F.raise_error(msg)).otherwise(value)
-        lat, lon = checked(lat_text, lat, "latitude"), checked(lon_text, lon, "longitude")
+                           F.lit(": "), F.to_json(given))
+            return F.when(_reported(given) & value.isNull(), F.raise_error(msg)).otherwise(value)
+        lat, lon = checked(given_lat, lat, "latitude"), checked(given_lon, lon, "longitude")
     keep = [c for c in raw.columns if c != "record"]
     return r.select(
         *keep,

@@ -12,7 +12,7 @@ and becomes live only when a pointer to it is published.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ class KeyedTables:
                                     ("stations", self.stations, STATIONS_STORED)):
             created = not table.exists()
             if created:
-                table.write(self.spark.createDataFrame([], schema), {"applied_runs": []})
+                table.write(self.spark.createDataFrame([], schema), {"applied_runs": {}})
             out.append((name, created, table.read().count()))
         return self.spark.createDataFrame(out, CREATE_RESULT_SCHEMA)
 
@@ -104,11 +104,11 @@ class KeyedTables:
         if networks is not None and not self.networks.exists():
             if self.sized_by_rows:
                 self.networks.request_buckets(buckets_for(networks.count()))
-            self.networks.write(with_network_provenance(networks), {"applied_runs": []})
+            self.networks.write(self.networks.grouped(with_network_provenance(networks)), {"applied_runs": {}})
         if stations is not None and not self.stations.exists():
             if self.sized_by_rows:
                 self.stations.request_buckets(buckets_for(stations.count()))
-            self.stations.write(with_station_provenance(stations), {"applied_runs": []})
+            self.stations.write(self.stations.grouped(with_station_provenance(stations), "station_id"), {"applied_runs": {}})
 
     def read_networks(self, version: int | None = None, provenance: bool = False,
                       buckets: Iterable[int] | None = None) -> DataFrame:
@@ -127,18 +127,19 @@ class KeyedTables:
         return sorted(r.b for r in rows)
 
     @staticmethod
-    def applied_runs(table: VersionedTable) -> set[int]:
-        return set(table.meta().get("applied_runs", []))
+    def applied_runs(table: VersionedTable) -> dict[int, int]:
+        """Each merged run with the number of its files that had landed then."""
+        return {int(run): files for run, files in dict(table.meta().get("applied_runs", {})).items()}
 
     @staticmethod
-    def commit_merge(table: BucketedTable, merged: DataFrame, runs: Sequence[int],
+    def commit_merge(table: BucketedTable, merged: DataFrame, runs: Mapping[int, int],
                      sort_within: Sequence[str], replaces: Iterable[int] | None = None) -> int:
-        """Write a merged table version recording ``runs`` as applied with it.
+        """Write a merged table version recording ``runs``, with their file counts, as applied.
 
         ``merged`` holds every row of the ``replaces`` buckets (all buckets
         when None); the other buckets carry over from the previous version.
         """
-        applied = sorted(KeyedTables.applied_runs(table) | set(runs))
+        applied = KeyedTables.applied_runs(table) | dict(runs)
         return table.write(merged, {"applied_runs": applied}, sort_within=sort_within,
                            replaces=replaces)
 

@@ -230,6 +230,10 @@ class BucketedTable(VersionedTable):
             return df
         return df.withColumn(BUCKET_COL, self.bucket_of(F.col(self.key)))
 
+    def grouped(self, df: DataFrame, *more_keys: str) -> DataFrame:
+        """Rows ranged by bucket and key, so that each task writes to few buckets."""
+        return self.with_bucket(df).repartitionByRange(BUCKET_COL, self.key, *more_keys)
+
     def bucket_map(self, version: int | None = None) -> dict[int, int]:
         return {int(b): int(v) for b, v in self.meta(version).get("buckets", {}).items()}
 

@@ -67,10 +67,13 @@ def json_int(v) -> int | None:
     return None
 
 
-def coordinate(v) -> float | None:
-    if v is None:
+def coordinate(value) -> float | None:
+    """JSON numbers only: text of digits must not pass as a coordinate."""
+    if value is None:
         return None
-    return float(v)
+    if isinstance(value, bool) or not isinstance(value, int | float):
+        raise ValueError(f"not a number: {value!r}")
+    return 1.0 * value
 
 
 def base(file_name: str) -> str:
@@ -116,11 +119,15 @@ def counter(rec: dict, first: str, second: str) -> int | None:
     return json_int(rec.get(second))
 
 
-def station_key(nid: str, rec: dict) -> str:
-    if rec.get("id") is not None:
-        return as_text(rec["id"])
-    raw = f"{nid}|{rec.get('name')}|{coordinate(rec.get('latitude'))}|{coordinate(rec.get('longitude'))}"
-    return hashlib.md5(raw.encode("utf-8")).hexdigest()
+def station_key(network: str, record: dict) -> str:
+    """The native id as text, else a digest of what tells stations of a network apart."""
+    native = record.get("id")
+    if native is not None:
+        return as_text(native)
+    place = [coordinate(record.get(axis)) for axis in ("latitude", "longitude")]
+    digest = hashlib.md5()
+    digest.update("|".join(map(str, [network, record.get("name"), *place])).encode())
+    return digest.hexdigest()
 
 
 def station_records(tables_dir: str) -> list[dict]:
