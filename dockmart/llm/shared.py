@@ -24,7 +24,7 @@ WORD_BYTES = bytes(
 )
 
 #: Rows that are handled together in Python; their texts are the larger part of a worker's memory.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -35,7 +35,7 @@ def words_of(text: str | None) -> list[bytes]:
 class WordCodes(dict):
     """A number for each word, worked out when a word is first met; forgets all when it grows large."""
 
-    def __init__(self, code: Callable[[bytes], int], remembered: int = 500_000) -> None:
+    def __init__(self, code: Callable[[bytes], int], remembered: int = 300_000) -> None:
         super().__init__()
         self._code, self._remembered = code, remembered
 

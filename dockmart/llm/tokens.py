@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: The id that ends every document.
 END_ID = 0
 #: Pieces a worker remembers, and the longest one it remembers (about 200 bytes each).
-REMEMBERED, PIECE_CHARS = 1_000_000, 48
+REMEMBERED, PIECE_CHARS = 400_000, 48
 #: A space before white space or the end: such a text is encoded in one go.
 OPEN_SPACE = r" ([\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 
@@ -36,7 +36,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text its token ids and END_ID; a null text counts as empty."""
@@ -53,7 +53,8 @@ class Encoder:
         codes[firsts] = len(later) + np.arange(len(firsts))
 
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(lengths.sum()))
+        lengths //= 4
+        flat = np.frombuffer(b"".join(ids), dtype="<u4")
         starts = np.cumsum(lengths) - lengths
         taken = lengths[codes]
         ends = np.cumsum(taken)
@@ -62,13 +63,14 @@ class Encoder:
         end = np.array([END_ID], dtype="<u4")
         return [np.concatenate([part, end]) for part in np.split(tokens, cuts)][: len(texts)]
 
-    def _pieces(self, pieces: list[str]) -> list[list[int]]:
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 32-bit numbers."""
         known = self._known
         if len(known) > REMEMBERED:
             known.clear()
         new = list({piece for piece in pieces if piece not in known})
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {piece: found.ids for piece, found in zip(new, encoded, strict=True)}
+        fresh = {piece: array("I", found.ids).tobytes() for piece, found in zip(new, encoded, strict=True)}
         ids = [known[piece] if piece in known else fresh[piece] for piece in pieces]
         known.update((piece, found) for piece, found in fresh.items() if len(piece) <= PIECE_CHARS)
         return ids
