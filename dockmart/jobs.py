@@ -483,7 +483,7 @@ def read_mart_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stage_sorted_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, version, _ = _staged(spark, tables_dir, "stage")
-    return store.read_version(version).orderBy("network_id")
+    return store.read_version(version).orderBy("network_id", "station_id")
 
 
 def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockmart.functions.cleaning import city_label, grid_cell, station_label, trim_spaces
-from dockmart.functions.parsing import json_field_text
+from dockmart.functions.parsing import json_field_text, parse_flag, parse_timestamp
 from dockmart.operators.dashboard import OUTLIER_BIKES
-from dockmart.operators.mart import parse_stations
-from dockmart.schemas import LOCATION_SCHEMA, NETWORK_COLUMNS, NETWORK_JSON_COLUMNS, STATION_COLUMNS
+from dockmart.operators.mart import NUMBERS_ONLY
+from dockmart.schemas import EXTRA_SCHEMA, LOCATION_SCHEMA, NETWORK_COLUMNS, NETWORK_JSON_COLUMNS, STATION_COLUMNS
 
 
 def network_ids(networks: DataFrame) -> DataFrame:
@@ -98,29 +98,20 @@ def unnest_companies(mart: DataFrame) -> DataFrame:
                        F.explode("company").alias("company"))
 
 
-# Raw extra keys and the mart columns parsed from them.
-PARSED_EXTRA_FIELDS = ["renting", "returning", "last_updated"]
-
-
 def parse_loss_rows(networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Station fields that carry a raw value which the mart could not parse."""
     ids = network_ids(networks)
     known = stations.join(ids, stations.network_id == ids._nid, "left_semi")
-    parsed = parse_stations(known)
-    raw = known.select(
-        "network_id", "station_id",
-        F.col("timestamp").alias("raw_timestamp"),
-        *[json_field_text(F.col("extra"), f).alias(f"raw_{f}") for f in PARSED_EXTRA_FIELDS],
-    )
-    both = raw.join(parsed.select("network_id", "station_id", "timestamp", *PARSED_EXTRA_FIELDS),
-                    ["network_id", "station_id"])
-    fields = ["renting", "returning", "timestamp", "last_updated"]
-    entries = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"raw_{f}").alias("raw"),
-                 F.col(f).isNull().alias("lost"))
-        for f in fields
-    ])
-    return (both.select("network_id", "station_id", F.explode(entries).alias("e"))
+    read = known.select("*", F.from_json("extra", EXTRA_SCHEMA, NUMBERS_ONLY).alias("ex"))
+
+    def entry(field: str, raw: Column, parsed: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), raw.alias("raw"), parsed.isNull().alias("lost"))
+
+    entries = F.array(
+        entry("timestamp", F.col("timestamp"), parse_timestamp(F.col("timestamp"))),
+        *[entry(field, json_field_text(F.col("extra"), field), parse(F.col("ex")[field]))
+          for field, parse in (("renting", parse_flag), ("returning", parse_flag), ("last_updated", parse_timestamp))])
+    return (read.select("network_id", "station_id", F.explode(entries).alias("e"))
             .filter(F.col("e.raw").isNotNull() & F.col("e.lost"))
             .select("network_id", "station_id", "e.field", "e.raw"))
 
