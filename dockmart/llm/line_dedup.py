@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.llm.shared import durable
+from dockmart.llm.shared import durable, free_shuffles
 
 #: Lines with fewer words always stay: greetings, brackets and headings repeat for good reason.
 MIN_WORDS = 5
@@ -103,6 +103,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
     lines = durable(words.select("place", F.xxhash64("words").alias("hash"), halves.alias("halves")))
 
     distinct = durable(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.min("halves").alias("halves")))
+    free_shuffles(docs)
     by_half = distinct.select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     hopeful = by_half.join(common, "half").select("hash", "first").distinct()
@@ -111,6 +112,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
              .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
     texts = durable(found.select("own.hash", "own.first", F.get("all", F.col("own.first.line")).alias("content"))
                     .select("hash", "first", _words(F.col("content")).alias("words")))
+    free_shuffles(docs)
 
     variants = texts.select("hash", "first", F.explode(_deletions(F.col("words"))).alias("variant"))
     earliest = variants.groupBy("variant").agg(
@@ -135,7 +137,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_wo
     they are equal to an earlier one, letter case and white space at the ends aside. Null texts stay null. Equal
     rows, doc_id included, are one document. No text reaches Python or Spark's driver.
     """
-    gone = repeated_lines(docs, min_words, min_near_words).groupBy("row_key").agg(F.collect_set("line").alias("gone"))
+    repeated = repeated_lines(docs, min_words, min_near_words)
+    gone = durable(repeated.groupBy("row_key").agg(F.collect_set("line").alias("gone")))
+    del repeated
+    free_shuffles(docs)
     rows = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row"))
     lines = F.split("row.text", "\n")
     left = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("gone", k)), "\n")

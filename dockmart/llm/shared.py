@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -66,6 +68,17 @@ def in_python(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def free_shuffles(df: DataFrame) -> None:
+    """Have Spark delete the shuffle files of steps that are finished and checkpointed.
+
+    It does so when its driver collects garbage, by itself only every half hour. Until then
+    executors would hold the shuffled data of all steps at once instead of one step's.
+    """
+    gc.collect()
+    time.sleep(1.5)  # PySpark tells the JVM once a second which objects it has dropped
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and cut its lineage by a checkpoint in the shared folder."""
     context = df.sparkSession.sparkContext
