@@ -9,6 +9,8 @@ session's shared checkpoint folder, in a new folder per call.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,12 +20,13 @@ from dockmart.operators import dashboard as cards
 from dockmart.operators import diagnostics as diag
 from dockmart.operators import keyed as keyops
 from dockmart.operators import quality
+from dockmart.operators import runs as run_reports
 from dockmart.operators.mart import build_mart as build_mart_frame
 from dockmart.operators.mart import join_with_markers as join_with_markers_frame
 from dockmart.operators.mart import parse_extra, parse_networks
 from dockmart.plans import refresh
 from dockmart.schemas import NETWORK_COLUMNS, STATION_COLUMNS
-from dockmart.session import ensure_utc, fresh_dir
+from dockmart.session import prepare_session, fresh_dir
 from dockmart.sources import landed
 from dockmart.sources import stores
 from dockmart.sources.stores import (
@@ -34,6 +37,8 @@ from dockmart.sources.stores import (
     write_mart_by_country,
 )
 
+# Countries that a card is limited to; all if None.
+Countries = Sequence[str] | None
 # Country list used to show the dashboard filter at work.
 EXAMPLE_COUNTRIES = ["FR"]
 
@@ -43,7 +48,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "networks"), read_table(spark, tables_dir, "stations")
 
 
@@ -52,70 +57,67 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart_frame(networks, stations)
 
 
-def _seeded(spark: SparkSession, tables_dir: str, purpose: str,
-            tables: tuple[str, ...] = ("networks", "stations")) -> tuple[str, KeyedTables]:
+def _seeded(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, KeyedTables]:
     """A new location whose keyed tables start as the stored ones."""
     location = fresh_dir(spark, purpose)
     keyed = KeyedTables(spark, f"{location}/keyed")
-    networks, stations = _stored(spark, tables_dir)
-    keyed.seed(networks if "networks" in tables else None,
-               stations if "stations" in tables else None)
+    keyed.seed(*_stored(spark, tables_dir))
     return location, keyed
 
 
 # ---------------------------------------------------------------- dashboard
 
 
-def total_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.total_networks(_mart(spark, tables_dir))
+def total_networks(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.total_networks(_mart(spark, tables_dir), countries)
 
 
-def total_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.total_stations(_mart(spark, tables_dir))
+def total_stations(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.total_stations(_mart(spark, tables_dir), countries)
 
 
-def pct_networks_without_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.pct_networks_without_stations(_mart(spark, tables_dir))
+def pct_networks_without_stations(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.pct_networks_without_stations(_mart(spark, tables_dir), countries)
 
 
-def pct_unnamed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.pct_unnamed_stations(_mart(spark, tables_dir))
+def pct_unnamed_stations(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.pct_unnamed_stations(_mart(spark, tables_dir), countries)
 
 
-def pct_missing_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.pct_missing_bikes(_mart(spark, tables_dir))
+def pct_missing_bikes(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.pct_missing_bikes(_mart(spark, tables_dir), countries)
 
 
-def free_bikes_and_docks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.free_bikes_and_docks(_mart(spark, tables_dir))
+def free_bikes_and_docks(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.free_bikes_and_docks(_mart(spark, tables_dir), countries)
 
 
-def ebikes_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.ebikes_by_country(_mart(spark, tables_dir))
+def ebikes_by_country(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.ebikes_by_country(_mart(spark, tables_dir), countries)
 
 
-def payment_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.payment_by_city(_mart(spark, tables_dir))
+def payment_by_city(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.payment_by_city(_mart(spark, tables_dir), countries)
 
 
-def top_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.top_networks(_mart(spark, tables_dir))
+def top_networks(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.top_networks(_mart(spark, tables_dir), countries)
 
 
-def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.top_countries(_mart(spark, tables_dir))
+def top_countries(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.top_countries(_mart(spark, tables_dir), countries)
 
 
-def depleted_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.depleted_stations(_mart(spark, tables_dir))
+def depleted_stations(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.depleted_stations(_mart(spark, tables_dir), countries)
 
 
-def international_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.international_operators(_mart(spark, tables_dir))
+def international_operators(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.international_operators(_mart(spark, tables_dir), countries)
 
 
-def station_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.station_grid(_mart(spark, tables_dir))
+def station_grid(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.station_grid(_mart(spark, tables_dir), countries)
 
 
 def top_networks_in_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,21 +128,21 @@ def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.country_coverage(_mart(spark, tables_dir))
 
 
-def capacity_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cards.capacity_by_city(_mart(spark, tables_dir))
+def capacity_by_city(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
+    return cards.capacity_by_city(_mart(spark, tables_dir), countries)
 
 
 def approx_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.approx_country_counts(_mart(spark, tables_dir))
 
 
-def dashboard_for_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_for_country(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
     """Publish the mart of the stored tables, then compute every card from the live version."""
     location = fresh_dir(spark, "dashboard")
     store = MartStore(spark, f"{location}/mart")
     version = store.stage(_mart(spark, tables_dir))
     store.publish(version)
-    return cards.dashboard(store.read_live(EXAMPLE_COUNTRIES))
+    return cards.dashboard(store.read_live(countries))
 
 
 # ---------------------------------------------------------------- mart and listings
@@ -243,7 +245,7 @@ def extra_field_text(spark: SparkSession, tables_dir: str, field: str = "renting
 
 
 def _dumps(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 
@@ -330,6 +332,19 @@ def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                              landed.station_file_report(station_dumps))
 
 
+def station_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stations = keyops.dedup_stations_first(_keyed_records(spark, tables_dir, False))
+    return run_reports.station_freshness(stations, _dumps(spark, tables_dir, "network_dumps"))
+
+
+def snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    network_dumps = _dumps(spark, tables_dir, "network_dumps")
+    return run_reports.snapshot_comparison(
+        network_dumps, landed.scan_network_directory(network_dumps),
+        landed.station_file_report(_dumps(spark, tables_dir, "station_dumps")),
+        keyops.dedup_stations_first(_keyed_records(spark, tables_dir, False)))
+
+
 def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     dumps = _dumps(spark, tables_dir, "station_dumps")
     keyed = refresh.keyed_station_records(dumps, strict_coordinates=False)
@@ -341,17 +356,17 @@ def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed directory into the stored networks; returns the new version."""
-    _, keyed = _seeded(spark, tables_dir, "ingest-networks", ("networks",))
-    refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"),
-                      _dumps(spark, tables_dir, "station_dumps"), tables=["networks"])
+    keyed = KeyedTables(spark, f"{fresh_dir(spark, 'ingest-networks')}/keyed")
+    refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"), _dumps(spark, tables_dir, "station_dumps"),
+                      tables=["networks"], first=_stored(spark, tables_dir))
     return keyed.read_networks()
 
 
 def ingest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every landed station file into the stored stations; returns the new version."""
-    _, keyed = _seeded(spark, tables_dir, "ingest-stations", ("stations",))
-    refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"),
-                      _dumps(spark, tables_dir, "station_dumps"), tables=["stations"])
+    keyed = KeyedTables(spark, f"{fresh_dir(spark, 'ingest-stations')}/keyed")
+    refresh.load_runs(keyed, _dumps(spark, tables_dir, "network_dumps"), _dumps(spark, tables_dir, "station_dumps"),
+                      tables=["stations"], first=_stored(spark, tables_dir))
     return keyed.read_stations()
 
 
@@ -392,10 +407,10 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows through the load, stage by stage, from the landed files to the mart."""
-    location, keyed = _seeded(spark, tables_dir, "accounting")
+    keyed = KeyedTables(spark, f"{fresh_dir(spark, 'accounting')}/keyed")
     network_dumps = _dumps(spark, tables_dir, "network_dumps")
     station_dumps = _dumps(spark, tables_dir, "station_dumps")
-    refresh.load_runs(keyed, network_dumps, station_dumps, report=False)
+    refresh.load_runs(keyed, network_dumps, station_dumps, report=False, first=_stored(spark, tables_dir))
     networks, stations = keyed.read_networks(), keyed.read_stations()
     records = refresh.keyed_station_records(station_dumps)
     read = landed.station_raw_records(station_dumps).count()
@@ -455,9 +470,9 @@ def audit_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily refresh over all landed runs, starting from the stored tables."""
-    location, _ = _seeded(spark, tables_dir, "refresh")
-    return refresh.full_refresh(spark, location, _dumps(spark, tables_dir, "network_dumps"),
-                                _dumps(spark, tables_dir, "station_dumps"), raise_on_failure=False)
+    return refresh.full_refresh(spark, fresh_dir(spark, "refresh"), _dumps(spark, tables_dir, "network_dumps"),
+                                _dumps(spark, tables_dir, "station_dumps"), raise_on_failure=False,
+                                first=_stored(spark, tables_dir))
 
 
 def refresh_each_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,10 +511,10 @@ def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(f"v{live:06d}", rows)], schema)
 
 
-def read_live_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_live_mart(spark: SparkSession, tables_dir: str, countries: Countries = None) -> DataFrame:
     store, version, _ = _staged(spark, tables_dir, "live")
     store.publish(version)
-    return store.read_live()
+    return store.read_live(countries)
 
 
 def mart_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

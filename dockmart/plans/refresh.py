@@ -8,7 +8,8 @@ and lineage is cut at each written table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -94,9 +95,20 @@ class LoadResult:
     station_version: int | None
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several steps read, and release them even if a step fails."""
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataFrame,
               runs: Sequence[int] | None = None, report: bool = True,
-              tables: Sequence[str] = ("networks", "stations")) -> LoadResult:
+              tables: Sequence[str] = ("networks", "stations"),
+              first: tuple[DataFrame, DataFrame] | None = None) -> LoadResult:
     """Merge landed runs with files not yet applied into the keyed tables.
 
     Each table's merge is committed atomically together with the runs it
@@ -104,7 +116,8 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
     it stopped. A run counts as applied only with the files that were there:
     when more of them land, the run is merged again, which changes nothing
     for the files that had been. Runs may come in any grouping or order;
-    provenance decides precedence.
+    provenance decides precedence. ``first`` holds the networks and stations
+    that tables without a version start from.
     """
     def todo(name: str, table: BucketedTable, dumps: DataFrame) -> dict[int, int]:
         if name not in tables:
@@ -115,42 +128,43 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
 
     todo_n = todo("networks", keyed.networks, network_dumps)
     todo_s = todo("stations", keyed.stations, station_dumps)
-    nv = sv = None
-    if todo_n:
-        dumps = network_dumps.filter(F.col("run_id").isin(list(todo_n)))
-        conformed = conformed_networks(dumps).persist(StorageLevel.MEMORY_AND_DISK)
-        # Only the buckets holding incoming ids are read and rewritten.
-        touched = keyed.touched_buckets(keyed.networks, conformed, "id")
-        before = keyed.read_networks(provenance=True, buckets=touched)
+    networks, stations = first or (None, None)
+    keyed.seed(None if todo_n or "networks" not in tables else networks,
+               None if todo_s or "stations" not in tables else stations)
+    nv = _load_networks(keyed, network_dumps, todo_n, networks, report) if todo_n else None
+    sv = _load_stations(keyed, station_dumps, todo_s, stations, report) if todo_s else None
+    return LoadResult(list(todo_n), list(todo_s), nv, sv)
+
+
+def _load_networks(keyed: KeyedTables, network_dumps: DataFrame, runs: dict[int, int],
+                   first: DataFrame | None, report: bool) -> int:
+    dumps = network_dumps.filter(F.col("run_id").isin(list(runs)))
+    with persisted(conformed_networks(dumps)) as conformed:
+        base = keyed.merge_base(keyed.networks, conformed, "id", first)
         if report:
             ids = null_id_counts(scan_network_directory(dumps), dumps)
-            total = keyed.read_networks().count()
-            for row in network_merge_counts(before, conformed, ids, total).orderBy("run_id").collect():
+            for row in network_merge_counts(base.before, conformed, ids, base.rows).orderBy("run_id").collect():
                 log.info("networks run %s: %s", row.run_id, row.asDict())
-        merged = merge_networks(before, conformed, keyed.networks.bucket_of(F.col("id")))
-        nv = keyed.commit_merge(keyed.networks, merged, todo_n, ["id"], replaces=touched)
-        conformed.unpersist()
-    if todo_s:
-        dumps = station_dumps.filter(F.col("run_id").isin(list(todo_s)))
-        # The bodies are parsed once; report, counts and merge reuse the rows.
-        rows = with_station_keys(parse_station_records(
-            station_records_with_status(dumps), strict_coordinates=True))
-        # Keep what the report, counts and merge need; the raw record text is not.
-        rows = rows.select(*LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = merge_networks(base.before, conformed, keyed.networks.bucket_of(F.col("id"), base.buckets))
+        return keyed.commit_merge(keyed.networks, merged, runs, ["id"], base)
+
+
+def _load_stations(keyed: KeyedTables, station_dumps: DataFrame, runs: dict[int, int],
+                   first: DataFrame | None, report: bool) -> int:
+    dumps = station_dumps.filter(F.col("run_id").isin(list(runs)))
+    # The bodies are parsed once; report, counts and merge reuse the rows without the raw record text.
+    parsed = with_station_keys(parse_station_records(station_records_with_status(dumps), strict_coordinates=True))
+    with persisted(parsed.select(*LOAD_COLUMNS)) as rows:
         records = rows.filter(F.col("status") == "ok")
-        touched = keyed.touched_buckets(keyed.stations, records, "network_id")
-        before = keyed.read_stations(provenance=True, buckets=touched)
+        base = keyed.merge_base(keyed.stations, records, "network_id", first)
         if report:
             for row in (report_from_records(rows).filter(F.col("status") != "ok")
                         .groupBy("run_id", "status").count().orderBy("run_id", "status").collect()):
                 log.warning("run %s: %d station files %s", row.run_id, row["count"], row.status)
-            total = keyed.read_stations().count()
-            for row in station_merge_counts(before, records, dumps, total).orderBy("run_id").collect():
+            for row in station_merge_counts(base.before, records, dumps, base.rows).orderBy("run_id").collect():
                 log.info("stations run %s: %s", row.run_id, row.asDict())
-        merged = merge_stations(before, records, keyed.stations.bucket_of(F.col("network_id")))
-        sv = keyed.commit_merge(keyed.stations, merged, todo_s, STATION_KEY, replaces=touched)
-        rows.unpersist()
-    return LoadResult(list(todo_n), list(todo_s), nv, sv)
+        merged = merge_stations(base.before, records, keyed.stations.bucket_of(F.col("network_id"), base.buckets))
+        return keyed.commit_merge(keyed.stations, merged, runs, STATION_KEY, base)
 
 
 def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFrame,
@@ -178,17 +192,20 @@ def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFr
 
 
 def full_refresh(spark: SparkSession, location: str, network_dumps: DataFrame,
-                 station_dumps: DataFrame, raise_on_failure: bool = True) -> DataFrame:
+                 station_dumps: DataFrame, raise_on_failure: bool = True,
+                 first: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The daily job: ensure tables, load all runs, build, stage, check, publish.
 
     ``location`` holds the keyed tables (``keyed/``), mart versions
     (``mart/``) and the plain Parquet mart output (``mart_output/``).
     Repeating it on the same input applies nothing new and returns the same
-    checks.
+    checks. Missing tables start empty, or from the networks and stations in
+    ``first``.
     """
     keyed = KeyedTables(spark, f"{location}/keyed")
-    keyed.create_if_absent()
-    load_runs(keyed, network_dumps, station_dumps)
+    if first is None:
+        keyed.create_if_absent()
+    load_runs(keyed, network_dumps, station_dumps, first=first)
     networks, stations = keyed.read_networks(), keyed.read_stations()
     mart = build_mart(networks, stations)
     store = MartStore(spark, f"{location}/mart")

@@ -1,8 +1,8 @@
 """Session settings and shared work folders.
 
 The caller owns the session. Jobs only pin the time zone to UTC, because
-all instants in the feeds and the mart are UTC, and find a shared folder
-for the tables they write.
+all instants in the feeds and the mart are UTC, accept JSON objects that
+repeat a key, and find a shared folder for the tables they write.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Show and parse timestamps in UTC, as the mart declares them."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def prepare_session(spark: SparkSession) -> None:
+    """Timestamps in UTC, as the mart declares them; of a repeated JSON key, the last value counts."""
+    for name, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,21 +43,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared root for one job's outputs."""
     return f"{shared_root(spark)}/dockmart/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core work when a scan yields fewer tasks than there are cores.
-
-    Tables that hold whole files per row (or few, large row groups) can
-    leave most cores idle while one parses everything. A hash repartition
-    on the given keys spreads the rows; being deterministic, a retried task
-    gets the same rows back. A scan that already has enough tasks, as on a
-    large cluster, is left alone and costs no shuffle, and so is a stream,
-    whose micro-batches are sized by the stream's own settings.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

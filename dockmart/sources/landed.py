@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockmart.session import spread
 from dockmart.schemas import (
     NETWORK_ENVELOPE_SCHEMA,
     NETWORK_RECORD_SCHEMA,
@@ -140,7 +139,7 @@ def null_id_counts(records: DataFrame, network_dumps: DataFrame) -> DataFrame:
 
 def _station_envelopes(station_dumps: DataFrame, *extra_cols: str) -> DataFrame:
     """Station files with their parse status and record array."""
-    files = spread(station_dumps.filter(is_station_file(F.col("file_name"))), "run_id", "file_name")
+    files = station_dumps.filter(is_station_file(F.col("file_name")))
     env = parse_document(F.col("body"), STATION_ENVELOPE_SCHEMA)
     parsed = files.select("run_id", "file_name", *extra_cols, env.alias("env"))
     corrupt = F.col("env").isNull()
@@ -166,13 +165,17 @@ def station_file_report(station_dumps: DataFrame) -> DataFrame:
     )
 
 
+def _spread_records(records: DataFrame) -> DataFrame:
+    """Deal the records of all files evenly, so that a very large file's are typed and keyed by many tasks."""
+    return (records.withColumn("position", F.col("position").cast("int"))
+            .repartition("run_id", "file_name", "position"))
+
+
 def station_raw_records(station_dumps: DataFrame) -> DataFrame:
     """One row per record of every readable station file, as raw JSON text."""
     env = _station_envelopes(station_dumps).filter(F.col("status") == STATUS_OK)
-    return env.select(
-        "run_id", "file_name", "network_id",
-        F.posexplode("stations").alias("position", "record"),
-    ).withColumn("position", F.col("position").cast("int"))
+    return _spread_records(env.select(
+        "run_id", "file_name", "network_id", F.posexplode("stations").alias("position", "record")))
 
 
 def station_records_with_status(station_dumps: DataFrame) -> DataFrame:
@@ -182,10 +185,8 @@ def station_records_with_status(station_dumps: DataFrame) -> DataFrame:
     report (``report_from_records``).
     """
     env = _station_envelopes(station_dumps)
-    return env.select(
-        "run_id", "file_name", "network_id", "status",
-        F.posexplode_outer("stations").alias("position", "record"),
-    ).withColumn("position", F.col("position").cast("int"))
+    return _spread_records(env.select(
+        "run_id", "file_name", "network_id", "status", F.posexplode_outer("stations").alias("position", "record")))
 
 
 def report_from_records(rows: DataFrame) -> DataFrame:

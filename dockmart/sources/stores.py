@@ -13,6 +13,7 @@ and becomes live only when a pointer to it is published.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,9 @@ CREATE_RESULT_SCHEMA = T.StructType([
 # the buckets its records touch; more buckets mean smaller rewrites for
 # small loads and more, smaller files. A table stored from existing rows
 # gets about ROWS_PER_BUCKET rows per bucket; an empty new table gets
-# DEFAULT_BUCKETS. The count is fixed for the table's lifetime.
+# DEFAULT_BUCKETS. A table that has outgrown its buckets twofold is rewritten
+# with more by its next load. MAX_BUCKETS bounds the folders of a version, not
+# its rows: a large bucket is written by several tasks.
 DEFAULT_BUCKETS = 64
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 1024
@@ -63,6 +66,18 @@ def buckets_for(rows: int) -> int:
     return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
+@dataclass
+class MergeBase:
+    """What a merge starts from."""
+
+    before: DataFrame
+    #: Buckets that ``before`` holds; None for the whole table.
+    touched: list[int] | None
+    #: Bucket count of the merged table, and rows in all of it before the merge.
+    buckets: int
+    rows: int
+
+
 class KeyedTables:
     """Versioned ``networks`` and ``stations`` tables under one location.
 
@@ -126,6 +141,20 @@ class KeyedTables:
         rows = incoming.select(table.bucket_of(F.col(key)).alias("b")).distinct().collect()
         return sorted(r.b for r in rows)
 
+    def merge_base(self, table: BucketedTable, incoming: DataFrame, key: str, first: DataFrame | None = None) -> MergeBase:
+        """The stored rows that incoming keys can touch, or all rows of a new or outgrown table.
+
+        A table without a version starts from ``first``, which is then merged and stored in one write.
+        """
+        if first is not None and not table.exists():
+            rows = first.count()
+            return MergeBase(first, None, buckets_for(rows) if self.sized_by_rows else table.buckets, rows)
+        rows = table.read().count()
+        if self.sized_by_rows and buckets_for(rows) > 2 * table.buckets:
+            return MergeBase(table.read(), None, buckets_for(rows), rows)
+        touched = self.touched_buckets(table, incoming, key)
+        return MergeBase(table.read(buckets=touched), touched, table.buckets, rows)
+
     @staticmethod
     def applied_runs(table: VersionedTable) -> dict[int, int]:
         """Each merged run with the number of its files that had landed then."""
@@ -133,15 +162,15 @@ class KeyedTables:
 
     @staticmethod
     def commit_merge(table: BucketedTable, merged: DataFrame, runs: Mapping[int, int],
-                     sort_within: Sequence[str], replaces: Iterable[int] | None = None) -> int:
+                     sort_within: Sequence[str], base: MergeBase) -> int:
         """Write a merged table version recording ``runs``, with their file counts, as applied.
 
-        ``merged`` holds every row of the ``replaces`` buckets (all buckets
-        when None); the other buckets carry over from the previous version.
+        ``merged`` holds every row of the buckets in ``base``; the others
+        carry over from the previous version.
         """
         applied = KeyedTables.applied_runs(table) | dict(runs)
         return table.write(merged, {"applied_runs": applied}, sort_within=sort_within,
-                           replaces=replaces)
+                           replaces=base.touched, buckets=base.buckets)
 
 
 class MartStore:
@@ -175,7 +204,12 @@ class MartStore:
         return self.pointer.current()
 
     def publish(self, version: int) -> tuple[int, int]:
-        """Make ``version`` live in one step; returns it and the live row count."""
+        """Make ``version`` live in one step; returns it and the live row count.
+
+        Only the newest candidate can be published: staging one replaces any before it.
+        """
+        if version not in (self.versions.latest(), self.live_version()):
+            raise ValueError(f"mart version {version} was replaced by a newer candidate")
         self.pointer.switch(version)
         return version, self.read_live().count()
 

@@ -212,7 +212,7 @@ class BucketedTable(VersionedTable):
 
     @property
     def buckets(self) -> int:
-        """The table's bucket count: fixed by its first version, else the requested one."""
+        """The bucket count of the latest version, else the requested one."""
         if self._fixed is None and self.exists():
             self._fixed = int(self.meta().get("bucket_count", self._requested))
         return self._fixed if self._fixed is not None else self._requested
@@ -222,8 +222,8 @@ class BucketedTable(VersionedTable):
         if not self.exists():
             self._requested = buckets
 
-    def bucket_of(self, key_col: Column) -> Column:
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+    def bucket_of(self, key_col: Column, buckets: int | None = None) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(buckets or self.buckets)).cast("int")
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         if BUCKET_COL in df.columns:
@@ -250,13 +250,17 @@ class BucketedTable(VersionedTable):
 
     def write(self, df: DataFrame, meta: dict | None = None,
               sort_within: Iterable[str] | None = None,
-              replaces: Iterable[int] | None = None) -> int:
+              replaces: Iterable[int] | None = None, buckets: int | None = None) -> int:
         """Write ``df`` by bucket as the next version.
 
         ``replaces`` names the buckets whose rows ``df`` holds in full
         (default: all); every other bucket is inherited from the latest
-        version. A replaced bucket that ends up empty is dropped.
+        version. A replaced bucket that ends up empty is dropped. ``buckets``
+        says how many buckets ``df``, already assigned to them, has from now
+        on; with another count than before it must hold the whole table.
         """
+        if replaces is not None and buckets not in (None, self.buckets):
+            raise ValueError("a new bucket count needs the rows of all buckets")
         latest = self.latest()
         version = 0 if latest is None else latest + 1
         data = self.with_bucket(df)
@@ -271,6 +275,7 @@ class BucketedTable(VersionedTable):
             gone = set(replaces)
             held = {b: v for b, v in self.bucket_map(latest).items() if b not in gone}
         held.update({b: version for b in written})
-        self.commit(version, {**(meta or {}), "bucket_count": self.buckets,
+        self.commit(version, {**(meta or {}), "bucket_count": buckets or self.buckets,
                               "buckets": {str(b): v for b, v in sorted(held.items())}})
+        self._fixed = None
         return version

@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 from dockmart.functions import parse_flag, parse_timestamp, shortest_float_text
 from dockmart.operators import dashboard as cards
 from dockmart.operators import keyed as keyops
+from dockmart.operators import runs
 from dockmart.operators.mart import build_mart
-from dockmart.operators.quality import ReconciliationError, mart_counts, reconcile, source_counts
+from dockmart.operators.quality import ReconciliationError, field_profile, mart_counts, reconcile, source_counts
 from dockmart.plans import refresh
 from dockmart.schemas import MART_SCHEMA, NETWORKS_SCHEMA, STATIONS_SCHEMA
+from dockmart.session import prepare_session
 from dockmart.sources import landed
 from dockmart.streaming.ingest import StationStreamLoader
 from dockmart.sources.stores import (
@@ -516,3 +518,57 @@ def test_a_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert after[touched[0]] == keyed.stations.latest()
     names = {r.network_id: r.name for r in keyed.read_stations().collect()}
     assert len(names) == 40 and names["net7"] == "B" and names["net3"] == "A"
+
+
+def test_a_repeated_json_key_keeps_its_last_value(spark):
+    prepare_session(spark)
+    body = '{"networks": [{"id": "n", "location": {"city": "A", "city": "B"}, "big": 12345678901234567890, "big": 12345678901234567891}]}'
+    dumps = spark.createDataFrame([(20261201000, T0, "networks.json", body)], NET_DUMPS)
+    assert json.loads(refresh.conformed_networks(dumps).first().location) == {"city": "B"}
+    profile = {r.field: (r.records, r.pct, r.types) for r in field_profile(landed.scan_network_directory(dumps)).collect()}
+    assert profile == {"id": (1, 100.0, ["str"]), "location": (1, 100.0, ["dict"]), "big": (1, 100.0, ["int"])}
+
+
+def test_a_replaced_candidate_cannot_be_published(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    mart = build_mart(*small_tables(spark))
+    old, new = store.stage(mart), store.stage(mart)
+    with pytest.raises(ValueError, match="newer candidate"):
+        store.publish(old)
+    assert store.publish(new)[0] == new
+
+
+def test_an_outgrown_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockmart.sources.stores.ROWS_PER_BUCKET", 5)
+    stored = sta(spark, [(f"net{i}", "s", "A", 1.0, 1.0, None, 1, 1, None) for i in range(40)])
+    keyed = KeyedTables(spark, str(tmp_path / "k"))
+    nets = spark.createDataFrame([], NET_DUMPS)
+    first = (spark.createDataFrame([], NETWORKS_SCHEMA), stored.limit(4))
+    dumps = station_dumps(spark, [(f"stations_net{i}.json", stations_body({"id": "s", "name": "B"})) for i in range(30)])
+    refresh.load_runs(keyed, nets, dumps, first=first)
+    assert keyed.stations.buckets == 1 and keyed.stations.latest() == 0
+    late = dumps.unionByName(station_dumps(spark, [("stations_late.json", stations_body({"id": "s", "name": "C"}))]))
+    refresh.load_runs(keyed, nets, late)
+    assert keyed.stations.buckets == 6
+    refresh.load_runs(keyed, nets, late.unionByName(station_dumps(spark, [("stations_net3.json", "{")], 20261202000)))
+    assert sorted(r.name for r in keyed.read_stations().collect()) == ["B"] * 30 + ["C"]
+
+
+def test_runs_compared_with_the_one_before(spark):
+    def directory(run, *ids):
+        return (run, T0, "networks.json", json.dumps({"networks": [{"id": i} for i in ids]}))
+
+    nets = spark.createDataFrame([directory(20261201000, "a", "b"), directory(20261202000, "a", "c")], NET_DUMPS)
+    dumps = station_dumps(spark, [
+        ("stations_a.json", stations_body({"id": "1", "bikes": 2}, {"id": "2", "bikes": 5000})),
+        ("stations_b.json", "{")], 20261201000).unionByName(station_dumps(spark, [
+            ("stations_a.json", stations_body({"id": "2", "bikes": 4, "extra": {"last_updated": T0.timestamp() // 1 - 60}}, {"id": "3"}, {"id": "4"})),
+            ("stations_c.json", '{"stations": []}')], 20261202000))
+    stations = keyops.dedup_stations_first(refresh.keyed_station_records(dumps))
+    got = runs.snapshot_comparison(nets, landed.scan_network_directory(nets), landed.station_file_report(dumps), stations)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        ("a", 20261201000, True, True, 2, 3, 2, 1, 2, 4),
+        ("b", 20261201000, True, False, None, None, None, None, None, None),
+        ("c", 20261201000, False, True, None, 0, None, None, None, None)]
+    fresh = {(r.run_id, r.network_id): tuple(r)[2:4] for r in runs.station_freshness(stations, nets).collect()}
+    assert fresh == {(20261201000, "a"): (2, 0), (20261202000, "a"): (3, 0)}
