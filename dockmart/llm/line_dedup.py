@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.llm.shared import durable, free_shuffles
+from dockmart.llm.shared import free_shuffles, stored
 
 #: Lines with fewer words always stay: greetings, brackets and headings repeat for good reason.
 MIN_WORDS = 5
@@ -17,9 +17,13 @@ MIN_NEAR_WORDS = 10
 RUN = 16
 
 
-def _words(line: Column) -> Column:
-    """What is compared: the lower-case text between single spaces, white space at the ends aside."""
-    return F.split(F.trim(F.lower(line), F.lit(" \t\r")), " ")
+def _plain(line: Column) -> Column:
+    """What is compared: the lower-case words between single spaces, white space at the ends aside."""
+    return F.trim(F.lower(line), F.lit(" \t\r"))
+
+
+def _count_words(plain: Column) -> Column:
+    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
 
 
 def _row_key() -> Column:
@@ -55,21 +59,21 @@ def _deletions(words: Column) -> Column:
         return F.concat(F.transform(F.sequence(F.lit(0), size), lambda n: key(n, size - n)),
                         F.transform(F.sequence(F.lit(1), size), lambda n: key(n - 1, size - n)))
 
-    return _once(F.struct(_starts(words).alias("starts"), _starts(F.reverse(words)).alias("ends")), keys)
+    return _once(F.struct(_starts(words).alias("starts"), _once(F.reverse(words), _starts).alias("ends")), keys)
 
 
-def _halves(words: Column) -> Column:
+def _halves(plain: Column, size: Column) -> Column:
     """Four keys of which lines that differ in one word share one: the half without the change.
 
     The halves are those of a line as long as this one and of one a word shorter, because a
     word may be missing on either side.
     """
-    size = F.size(words)
+    def words(count: Column) -> Column:
+        return F.call_function("substring_index", plain, F.lit(" "), count.cast("int"))
 
     def keys(length: Column) -> list[Column]:
-        half = F.floor(length / 2).cast("int")
-        return [F.xxhash64(F.lit("start"), length, F.slice(words, F.lit(1), half)),
-                F.xxhash64(F.lit("end"), length, F.slice(words, size - (length - half) + 1, length - half))]
+        half = F.floor(length / 2)
+        return [F.xxhash64(F.lit("start"), length, words(half)), F.xxhash64(F.lit("end"), length, words(half - length))]
 
     return F.array(*keys(size), *keys(size - 1))
 
@@ -98,30 +102,33 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
     place = F.struct("doc_id", "row_key", "line")
     texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
     split = texts.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = split.select(place.alias("place"), _words(F.col("content")).alias("words")).where(F.size("words") >= min_words)
-    halves = F.when(F.size("words") >= min_near_words, _halves(F.col("words")))
-    lines = durable(words.select("place", F.xxhash64("words").alias("hash"), halves.alias("halves")))
-
-    distinct = durable(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.min("halves").alias("halves")))
+    plain = split.select(place.alias("place"), _plain(F.col("content")).alias("plain"))
+    counted = plain.select("*", _count_words(F.col("plain")).alias("words")).where(F.col("words") >= min_words)
+    lines = stored(counted.select("place", F.xxhash64("plain").alias("hash"), (F.col("words") >= min_near_words).alias("long"),
+                                  _halves(F.col("plain"), F.col("words")).alias("halves")))
+
+    distinct = stored(lines.groupBy("hash").agg(
+        F.min("place").alias("first"), F.count("*").alias("times"), F.min("long").alias("long"),
+        F.min("halves").alias("halves")))
     free_shuffles(docs)
-    by_half = distinct.select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    by_half = distinct.where("long").select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     hopeful = by_half.join(common, "half").select("hash", "first").distinct()
     wanted = hopeful.groupBy("first.row_key").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
     found = (texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
              .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
-    texts = durable(found.select("own.hash", "own.first", F.get("all", F.col("own.first.line")).alias("content"))
-                    .select("hash", "first", _words(F.col("content")).alias("words")))
+    texts = stored(found.select("own.hash", "own.first", _plain(F.get("all", F.col("own.first.line"))).alias("plain")))
     free_shuffles(docs)
 
-    variants = texts.select("hash", "first", F.explode(_deletions(F.col("words"))).alias("variant"))
+    variants = texts.select("hash", "first", F.explode(_once(F.split("plain", " "), _deletions)).alias("variant"))
     earliest = variants.groupBy("variant").agg(
         F.min(F.struct("first", "hash")).alias("kept"), F.count("*").alias("lines")).where("lines > 1")
     found = (variants.join(earliest, "variant").where("kept.first < first")
              .groupBy("hash").agg(F.min("kept").alias("kept")).select("hash", F.col("kept.hash").alias("kept")))
-    kept = texts.select(F.col("hash").alias("kept"), F.col("words").alias("kept_words"))
-    near = (found.join(texts.select("hash", "words"), "hash").join(kept, "kept")
-            .where(_differ_by_one(F.col("words"), F.col("kept_words"))).select("hash", F.lit(True).alias("near")))
+    kept = texts.select(F.col("hash").alias("kept"), F.col("plain").alias("kept_plain"))
+    both = F.struct(F.split("plain", " ").alias("own"), F.split("kept_plain", " ").alias("kept"))
+    near = (found.join(texts.select("hash", "plain"), "hash").join(kept, "kept")
+            .where(_once(both, lambda words: _differ_by_one(words["own"], words["kept"]))).select("hash", F.lit(True).alias("near")))
 
     repeated = (distinct.join(near, "hash", "left").where("near or times > 1")
                 .select("hash", F.col("first").alias("kept"), F.coalesce("near", F.lit(False)).alias("near")))
@@ -138,7 +145,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_wo
     rows, doc_id included, are one document. No text reaches Python or Spark's driver.
     """
     repeated = repeated_lines(docs, min_words, min_near_words)
-    gone = durable(repeated.groupBy("row_key").agg(F.collect_set("line").alias("gone")))
+    gone = stored(repeated.groupBy("row_key").agg(F.collect_set("line").alias("gone")))
     del repeated
     free_shuffles(docs)
     rows = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
-from dockmart.session import shared_root
+from dockmart.session import fresh_dir, shared_root
 
 #: Byte map to words: A-Z become a-z, other ASCII except digits and a-z become spaces.
 #: Bytes of non-ASCII characters stay, so words keep their accents.
@@ -87,6 +87,16 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame now and cut its lineage by a Parquet table in the shared folder.
+
+    Smaller than a checkpoint where columns compress well or a later step reads only some of them.
+    """
+    folder = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that each holds about SLICE_BYTES of text, or a single longer row."""
     for batch in batches:
