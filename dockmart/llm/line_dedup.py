@@ -63,19 +63,17 @@ def _deletions(words: Column) -> Column:
 
 
 def _halves(plain: Column, size: Column) -> Column:
-    """Four keys of which lines that differ in one word share one: the half without the change.
+    """Keys of which lines that differ in one word share one: the half before or after the change.
 
-    The halves are those of a line as long as this one and of one a word shorter, because a
-    word may be missing on either side.
+    A line with an odd number of words has halves of two lengths, because it may be the longer or
+    the shorter one of two lines between which a word is missing.
     """
     def words(count: Column) -> Column:
         return F.call_function("substring_index", plain, F.lit(" "), count.cast("int"))
 
-    def keys(length: Column) -> list[Column]:
-        half = F.floor(length / 2)
-        return [F.xxhash64(F.lit("start"), length, words(half)), F.xxhash64(F.lit("end"), length, words(half - length))]
-
-    return F.array(*keys(size), *keys(size - 1))
+    lengths = F.floor(size / 2), F.ceil(size / 2)
+    return F.array_distinct(F.array(*(F.xxhash64(F.lit(end), words(length * side))
+                                      for length in lengths for end, side in (("start", 1), ("end", -1)))))
 
 
 def _differ_by_one(a: Column, b: Column) -> Column:
@@ -111,23 +109,23 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
         F.min("place").alias("first"), F.count("*").alias("times"), F.min("long").alias("long"),
         F.min("halves").alias("halves")))
     free_shuffles(docs)
-    by_half = distinct.where("long").select("hash", "first", F.explode(F.array_distinct("halves")).alias("half"))
+    by_half = distinct.where("long").select("hash", F.explode("halves").alias("half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    hopeful = by_half.join(common, "half").select("hash", "first").distinct()
-    wanted = hopeful.groupBy("first.row_key").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
+    hopeful = by_half.join(common, "half").select("hash").distinct()
+    wanted = distinct.join(hopeful, "hash").groupBy("first.row_key").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
     found = (texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
              .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
     texts = stored(found.select("own.hash", "own.first", _plain(F.get("all", F.col("own.first.line"))).alias("plain")))
     free_shuffles(docs)
 
-    variants = texts.select("hash", "first", F.explode(_once(F.split("plain", " "), _deletions)).alias("variant"))
+    variants = texts.select("first", F.explode(_once(F.split("plain", " "), _deletions)).alias("variant"))
     earliest = variants.groupBy("variant").agg(
-        F.min(F.struct("first", "hash")).alias("kept"), F.count("*").alias("lines")).where("lines > 1")
-    found = (variants.join(earliest, "variant").where("kept.first < first")
-             .groupBy("hash").agg(F.min("kept").alias("kept")).select("hash", F.col("kept.hash").alias("kept")))
-    kept = texts.select(F.col("hash").alias("kept"), F.col("plain").alias("kept_plain"))
+        F.min("first").alias("kept"), F.count("*").alias("lines")).where("lines > 1")
+    found = (variants.join(earliest, "variant").where("kept < first")
+             .groupBy("first").agg(F.min("kept").alias("kept")))
+    kept = texts.select(F.col("first").alias("kept"), F.col("plain").alias("kept_plain"))
     both = F.struct(F.split("plain", " ").alias("own"), F.split("kept_plain", " ").alias("kept"))
-    near = (found.join(texts.select("hash", "plain"), "hash").join(kept, "kept")
+    near = (found.join(texts, "first").join(kept, "kept")
             .where(_once(both, lambda words: _differ_by_one(words["own"], words["kept"]))).select("hash", F.lit(True).alias("near")))
 
     repeated = (distinct.join(near, "hash", "left").where("near or times > 1")
