@@ -36,6 +36,43 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return words[:max(len(words) - answer, SHINGLE)], words[-max(answer, SHINGLE):]
 
 
+def places_of(words: list[bytes]) -> dict[bytes, int]:
+    """For each word the places where it stands, as bits."""
+    places: dict[bytes, int] = defaultdict(int)
+    for k, word in enumerate(words):
+        places[word] |= 1 << k
+    return dict(places)
+
+
+def share_in_order(part: list[bytes], passage: list[bytes]) -> float:
+    """Share of the part's words that stand in the passage in the same order, whatever stands between them."""
+    places, everywhere = places_of(part), (1 << len(part)) - 1
+    missing = everywhere
+    for word in passage:
+        common = missing & places.get(word, 0)
+        missing = (missing + common | missing - common) & everywhere
+    return 1 - missing.bit_count() / len(part)
+
+
+def likeness(part: list[bytes], passage: list[bytes]) -> float:
+    """One less the edits for each word, replaced, inserted or deleted, that turn the part into some stretch of the passage.
+
+    Myers' bit vectors: ``up`` and ``down`` hold where the distance grows and falls along the part.
+    """
+    places, everywhere, last = places_of(part), (1 << len(part)) - 1, 1 << len(part) - 1
+    up, down, edits = everywhere, 0, len(part)
+    least = edits
+    for word in passage:
+        same = places.get(word, 0)
+        level = ((same & up) + up ^ up) | same | down
+        more, fewer = down | ~(level | up) & everywhere, up & level
+        edits += bool(more & last) - bool(fewer & last)
+        least = min(least, edits)
+        more, fewer = more << 1, fewer << 1
+        up, down = (fewer | ~(level | more)) & everywhere, more & level & everywhere
+    return 1 - least / len(part)
+
+
 def shingles(words: list[bytes], size: int = SHINGLE) -> set[bytes]:
     """All runs of ``size`` words; a shorter text is one run."""
     return {b" ".join(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
@@ -56,34 +93,51 @@ class Index:
             total = sum(weights.values())
             for term, weight in weights.items():
                 found[term].append((len(self.items), weight / total))
-            self.items.append((item_id, len(words), *map(shingles, question_and_answer(text))))
+            self.items.append((item_id, words, shingles(words), [(part, shingles(part)) for part in question_and_answer(text)]))
         self.terms = {term: k for k, term in enumerate(found, 1)}
         self.postings = [([], [], [])] + [
             ([item for item, _ in hits], [weight for _, weight in hits],
              [max(weight for _, weight in hits[k:k + BLOCK]) for k in range(0, len(hits), BLOCK)]) for hits in found.values()]
         self.most = np.array([max(maxima, default=0.0) for *_, maxima in self.postings])
         #: Words of the longest item.
-        self.span = max((length for _, length, *_ in self.items), default=1)
-        self._remember_phrases([words_of(text) for _, text in items])
+        self.span = max((len(words) for _, words, *_ in self.items), default=1)
+        self._remember_phrases()
 
-    def _remember_phrases(self, items: list[list[bytes]]) -> None:
-        """Mark which pairs of terms follow one another in an item, in a table by their hash."""
-        self.run = min([SHINGLE, *(len(words) for words in items if words)])
-        self.follows = np.zeros(1 << max(16, (16 * sum(map(len, items))).bit_length()), dtype=bool)
-        for words in items:
-            codes = np.array([self.terms[word] for word in words], dtype=np.int64)
-            self.follows[self._pairs(codes)] = True
+    def _remember_phrases(self) -> None:
+        """Keep the hashes of runs of words, by length, of which every passage that passes verification has one.
 
-    def _pairs(self, codes: np.ndarray) -> np.ndarray:
-        return (codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA6B) >> 7 & (len(self.follows) - 1)
+        Changes to a fifth of the words of question and answer leave a run of this length between them.
+        """
+        runs = defaultdict(list)
+        for _, words, _, parts in self.items:
+            changes = sum(len(part) // SHINGLE for part in {tuple(part) for part, _ in parts})
+            size = min(SHINGLE, math.ceil((len(words) - changes) / (changes + 1)))
+            runs[size].append(self._runs(np.array([self.terms[word] for word in words], dtype=np.int64), size))
+        self.runs = {}
+        for size, hashes in runs.items():
+            known = np.unique(np.concatenate(hashes))
+            likely = np.zeros(1 << max(16, (16 * len(known)).bit_length()), dtype=bool)
+            likely[known & len(likely) - 1] = True
+            self.runs[size] = known, likely
+
+    @staticmethod
+    def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+        count = max(0, len(codes) - size + 1)
+        hashes = np.zeros(count, dtype=np.int64)
+        for k in range(size):
+            hashes = (hashes + codes[k:k + count]) * 0x1E3779B97F4A7C15
+            hashes ^= hashes >> 32
+        return hashes
 
     def _phrases(self, codes: np.ndarray) -> np.ndarray:
-        """Places where a run of words may stand in an item; a passage without one cannot pass verification."""
-        begins = codes[: max(0, len(codes) - self.run + 1)] > 0
-        follows = self.follows[self._pairs(codes)] & (codes[:-1] > 0) & (codes[1:] > 0)
-        for k in range(self.run - 1):
-            begins &= follows[k:k + len(begins)]
-        return np.flatnonzero(begins)
+        """Places where a run of words stands in an item; a passage without one cannot pass verification."""
+        found = [np.zeros(0, dtype=np.int64)]
+        for size, (known, likely) in self.runs.items():
+            hashes = self._runs(codes, size)
+            places = np.flatnonzero(likely[hashes & len(likely) - 1])
+            nearest = np.minimum(np.searchsorted(known, hashes[places]), len(known) - 1)
+            found.append(places[known[nearest] == hashes[places]])
+        return np.concatenate(found)
 
     def search(self, terms: list[int], threshold: float = THRESHOLD) -> list[tuple[int, float]]:
         """All items whose score for these terms reaches the threshold, by block-max WAND."""
@@ -142,9 +196,10 @@ class Index:
             hits = self.search(terms[terms > 0].tolist())
             own = shingles(passage) if hits else set()
             for item, score in hits:
-                item_id, length, question, answer = self.items[item]
-                runs = own if length >= SHINGLE else shingles(passage, length)
-                asked, answered = len(question & runs) / len(question), len(answer & runs) / len(answer)
+                item_id, item_words, item_runs, parts = self.items[item]
+                runs = own if len(item_words) >= SHINGLE else shingles(passage, len(item_words))
+                alike = share_in_order if len(item_runs & runs) >= OVERLAP * len(item_runs) else likeness
+                asked, answered = (max(len(part_runs & runs) / len(part_runs), alike(part, passage)) for part, part_runs in parts)
                 if asked >= OVERLAP and answered >= OVERLAP and score > found.get(item_id, (0, 0.0))[1]:
                     found[item_id] = first, float(score), asked, answered
         return found
@@ -163,9 +218,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every pair of a document and a benchmark item that stands in it.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. An item is found if a passage reaches 0.6 of the item's own BM25 score and holds 0.8 of
-    the five-word runs of both its question and its answer. Returns the two ids, the passage's
-    ``first_word``, ``score`` and both overlaps. Term counts cover the whole benchmark; an index holds
+    ignored. An item is found if a passage reaches 0.6 of the item's own BM25 score and its question and
+    answer both overlap with the passage by 0.8. The overlap of a part is the share of its five-word runs
+    there or, if larger, one less the edits for each of its words; where the passage holds 0.8 of the whole
+    item's runs, the share of the part's words in order counts instead of the edits. So one changed word in
+    five is allowed. Returns the two ids, the passage's ``first_word``, ``score`` and both overlaps. Term counts cover the whole benchmark; an index holds
     about 8 MB of item texts, and a larger benchmark is searched in as many passes as it needs.
     Items and documents without words match nothing; repeated rows are each searched.
     """

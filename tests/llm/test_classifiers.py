@@ -104,6 +104,35 @@ def test_index_search_matches_scoring_all_items():
         assert {item for item, _ in index.search(terms, 0.5)} == want
 
 
+def test_items_are_found_with_any_one_word_changed():
+    source = random.Random(8)
+    items = [(n, " ".join(f"w{source.randrange(400)}" for _ in range(n))) for n in (12, 15, 22, 29, 40, 59)]
+    counts = dict.fromkeys((word for _, text in items for word in words_of(text)), 1)
+    index = decontaminate.Index(items, counts, len(items), 30.0)
+    around = " ".join(f"v{k}" for k in range(70))
+    for item_id, text in items:
+        words = text.split()
+        for k in range(len(words)):
+            assert item_id in index.matches(" ".join([around, *words[:k], "other", *words[k + 1:], around])), (item_id, k)
+        assert not index.matches(" ".join([around, *words[:len(words) // 2], around]))
+
+
+def test_overlap_measures_match_tables_of_distances():
+    source = random.Random(4)
+    for _ in range(300):
+        part, passage = (source.choices([b"a", b"b", b"c", b"d"], k=source.randint(1, most)) for most in (9, 25))
+        edits, common = list(range(len(part) + 1)), [0] * (len(part) + 1)
+        least = len(part)
+        for word in passage:
+            edits_before, common_before, edits, common = edits, common, [0], [0]
+            for k, own in enumerate(part):
+                edits.append(min(edits_before[k] + (own != word), edits_before[k + 1] + 1, edits[k] + 1))
+                common.append(max(common_before[k] + (own == word), common_before[k + 1], common[k]))
+            least = min(least, edits[-1])
+        assert decontaminate.likeness(part, passage) == 1 - least / len(part)
+        assert decontaminate.share_in_order(part, passage) == pytest.approx(common[-1] / len(part))
+
+
 @pytest.mark.parametrize("index_bytes", [500, 8_000_000])
 def test_benchmark_items_are_found_in_documents(spark, documents, odd_rows, monkeypatch, index_bytes):
     monkeypatch.setattr(decontaminate, "INDEX_BYTES", index_bytes)
