@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -25,13 +26,46 @@ BLOCK, INDEX_BYTES = 32, 8_000_000
 HITS = "doc_id long, item_id long, first_word long, score double, question_overlap double, answer_overlap double"
 
 
+#: Beginnings of the Unicode names of characters in scripts that put no spaces between words.
+UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA", "THAI ", "LAO ", "KHMER ", "MYANMAR ", "TIBETAN ")
+
+
+class _Plain(dict):
+    """What each character becomes, worked out when it is first met."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        kind = unicodedata.category(character)
+        if kind == "Cf" and character != "\u200b" or "\ufe00" <= character <= "\ufe0f":
+            plain = ""  # invisible, such as a soft hyphen; U+200B is a space without width
+        elif kind[0] not in "LMN":
+            plain = " "
+        else:
+            plain = f" {character} " if unicodedata.name(character, "").startswith(UNSPACED) else character
+        self[code] = plain
+        return plain
+
+
+_PLAIN = _Plain()
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text as UTF-8: runs of letters and digits in any script, whatever their case, width or punctuation.
+
+    In scripts without spaces between words every character is a word.
+    """
+    if text and not text.isascii():
+        text = unicodedata.normalize("NFKC", text).casefold().translate(_PLAIN)
+    return words_of(text)
+
+
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The words of an item's question and answer: its last sentence answers, or its last third if it has one sentence.
 
     A part shorter than SHINGLE words is extended into the other one, as far as the item goes.
     """
-    sentences = [found for found in map(words_of, re.split(r"(?<=[.?!])\s+", text)) if found]
-    words = words_of(text)
+    sentences = [found for found in map(plain_words, re.split(r"(?<=[.?!])\s+|(?<=[。？！｡])", text)) if found]
+    words = plain_words(text)
     answer = len(sentences[-1]) if len(sentences) > 1 else len(words) // 3
     return words[:max(len(words) - answer, SHINGLE)], words[-max(answer, SHINGLE):]
 
@@ -84,7 +118,7 @@ class Index:
     def __init__(self, items: list[tuple[int, str]], frequency: dict[bytes, int], count: int, mean_words: float) -> None:
         self.items, found = [], defaultdict(list)
         for item_id, text in sorted(items):
-            words = words_of(text)
+            words = plain_words(text)
             if not words:
                 continue
             size = K1 * (1 - B + B * len(words) / mean_words)
@@ -185,7 +219,7 @@ class Index:
         Passages are twice as long as the longest item and begin an item's length apart, so
         every item stands in one of them as a whole.
         """
-        words = words_of(text)
+        words = plain_words(text)
         codes = np.fromiter((self.terms.get(word, 0) for word in words), dtype=np.int64, count=len(words))
         number = np.unique(self._phrases(codes) // self.span)
         found: dict[int, tuple[int, float, float, float]] = {}
@@ -205,6 +239,12 @@ class Index:
         return found
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = pa.array([plain_words(text.as_py()) for text in batch.column("text")], pa.list_(pa.binary()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, words], ["item_id", "text", "words"])
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in HITS.split(", ")]
     for batch in slices(batches):
@@ -222,13 +262,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer both overlap with the passage by 0.8. The overlap of a part is the share of its five-word runs
     there or, if larger, one less the edits for each of its words; where the passage holds 0.8 of the whole
     item's runs, the share of the part's words in order counts instead of the edits. So one changed word in
-    five is allowed. Returns the two ids, the passage's ``first_word``, ``score`` and both overlaps. Term counts cover the whole benchmark; an index holds
-    about 8 MB of item texts, and a larger benchmark is searched in as many passes as it needs.
+    five is allowed. Letter case, punctuation and the width of characters do not count, in any script.
+    Returns the two ids, the passage's ``first_word``, ``score`` and both overlaps. Term counts cover
+    the whole benchmark; an index holds about 8 MB of item texts, and a larger benchmark is searched in as many passes as it needs.
     Items and documents without words match nothing; repeated rows are each searched.
     """
-    plain = F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                             r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    items = durable(benchmark.select("item_id", "text", F.split(F.trim(plain), " ").alias("words")).where("item_id is not null and text is not null"))
+    known = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
+    items = durable(in_python(known, _split, "item_id long, text string, words array<binary>"))
     count, mean_words, size = items.agg(F.count("*"), F.avg(F.size("words")), F.sum(F.octet_length("text"))).first()
     blocks = max(1, math.ceil((size or 0) / INDEX_BYTES))
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
@@ -238,7 +278,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         rows = items.where(F.col("block") == block).select("item_id", "text").collect()
         counts = terms.where(F.col("block") == block).select("term").distinct().join(frequency, "term").collect()
-        index = Index([tuple(row) for row in rows], {term.encode(): n for term, n in counts}, count, mean_words or 1.0)
+        index = Index([tuple(row) for row in rows], {bytes(term): n for term, n in counts}, count, mean_words or 1.0)
         found.append(in_python(docs.select("doc_id", "text"), partial(_search, index=index), HITS))
     return reduce(DataFrame.union, found)
 

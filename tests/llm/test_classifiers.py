@@ -117,6 +117,21 @@ def test_items_are_found_with_any_one_word_changed():
         assert not index.matches(" ".join([around, *words[:len(words) // 2], around]))
 
 
+def test_items_are_found_in_any_script_and_punctuation(spark, documents):
+    items = [
+        (1, "日本の首都はどこにありますか。答えは東京都の中心部です。"), (2, "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร"),
+        (3, "Which word doesn't fit - the \"first\" or the last one? It's the well-known last one."), (4, "ÉTÉ COMME HIVER, OÙ VA LE FLEUVE? Il va à la mer."),
+    ]
+    pairs = [
+        (1, "昨日、友人が聞きました：「日本の首都はどこにありますか？答えは東京都の中心部です」と。"), (2, "เขาบอกว่าเมืองหลวงของประเทศไทยคือกรุงเทพมหานครและใหญ่มาก"),
+        (3, "He asks:“Which word doesn’t fit—the “first” or the last one?”—“It’s the well\u00adknown… well‑known last one.”"),
+        (4, "On dit: été comme hiver, où va le fleuve ? Il va à la mer."), (5, "今日は天気がとても良いので、公園まで散歩に行きました。"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in decontaminate.contaminated(documents(pairs), benchmark).collect()}
+    assert found == {(k, k) for k in range(1, 5)}
+
+
 def test_overlap_measures_match_tables_of_distances():
     source = random.Random(4)
     for _ in range(300):
