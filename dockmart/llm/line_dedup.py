@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from dockmart.llm.shared import free_shuffles, stored
 
-#: Lines with fewer words always stay: greetings, brackets and headings repeat for good reason.
-MIN_WORDS = 5
 #: Lines with fewer words are only compared exactly: one word is too large a part of them.
 MIN_NEAR_WORDS = 10
 #: Words hashed together when the starts of a line are hashed one after another.
@@ -89,7 +87,7 @@ def _differ_by_one(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (after <= shorter) & (rest(a, after) == rest(b, after))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
     """The lines that have an earlier equal or nearly equal line: ``row_key``, ``line`` (from 0).
 
     Earlier means a smaller doc_id (null first), then a smaller line number. Lines are nearly equal
@@ -101,9 +99,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
     texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
     split = texts.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     plain = split.select(place.alias("place"), _plain(F.col("content")).alias("plain"))
-    counted = plain.select("*", _count_words(F.col("plain")).alias("words")).where(F.col("words") >= min_words)
-    lines = stored(counted.select("place", F.xxhash64("plain").alias("hash"), (F.col("words") >= min_near_words).alias("long"),
-                                  _halves(F.col("plain"), F.col("words")).alias("halves")))
+    counted = plain.where("plain <> ''").select("*", _count_words(F.col("plain")).alias("words"))
+    long = F.col("words") >= min_near_words
+    lines = stored(counted.select("place", F.xxhash64("plain").alias("hash"), long.alias("long"),
+                                  F.when(long, _halves(F.col("plain"), F.col("words"))).alias("halves")))
 
     distinct = stored(lines.groupBy("hash").agg(
         F.min("place").alias("first"), F.count("*").alias("times"), F.min("long").alias("long"),
@@ -134,15 +133,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words:
             .select("place.row_key", "place.line"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
     """All documents, with the lines removed that an earlier document or line already has.
 
-    All columns and rows are kept; a document whose every line is repeated has an empty text. Lines
-    of fewer than ``min_words`` words always stay, those of fewer than ``min_near_words`` go only if
-    they are equal to an earlier one, letter case and white space at the ends aside. Null texts stay null. Equal
-    rows, doc_id included, are one document. No text reaches Python or Spark's driver.
+    All columns and rows are kept; a document whose every line is repeated has an empty text. Lines of
+    any length go if they are equal to an earlier one, letter case and white space at the ends aside;
+    those of at least ``min_near_words`` words also go if they are nearly equal. Blank lines always stay.
+    Null texts stay null. Equal rows, doc_id included, are one document. No text reaches Python or
+    Spark's driver.
     """
-    repeated = repeated_lines(docs, min_words, min_near_words)
+    repeated = repeated_lines(docs, min_near_words)
     gone = stored(repeated.groupBy("row_key").agg(F.collect_set("line").alias("gone")))
     del repeated
     free_shuffles(docs)

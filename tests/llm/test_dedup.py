@@ -114,10 +114,9 @@ def test_repeated_lines_match_all_pairs(documents, odd_rows):
         for line in text.split("\n"):
             own = line.lower().split()
             near = any(own == old or len(own) >= 10 and len(old) >= 10 and one_edit(own, old) for old in earlier)
-            if len(own) < 5 or not near:
+            if not near:
                 left.append(line)
-            if len(own) >= 5:
-                earlier.append(own)
+            earlier.append(own)
         want[doc_id] = "\n".join(left)
     docs = documents(pairs)
     found = drop_repeated_lines(docs)
@@ -125,6 +124,13 @@ def test_repeated_lines_match_all_pairs(documents, odd_rows):
     assert {row.doc_id: row.text for row in found.collect()} == want
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(documents):
+    docs = documents([(1, "Read more\n\n本页内容由编辑整理，转载请注明出处。\nfirst"), (2, "read more \n\nsecond\n本页内容由编辑整理，转载请注明出处。"),
+                      (3, "third\nRead more\nthird")])
+    assert {row.doc_id: row.text for row in drop_repeated_lines(docs).collect()} == {
+        1: "Read more\n\n本页内容由编辑整理，转载请注明出处。\nfirst", 2: "\nsecond", 3: "third"}
+
+
 def test_repeated_lines_of_odd_rows(documents, odd_rows):
     docs = documents(odd_rows)
     found = sorted(((row.doc_id or 0, row.text) for row in drop_repeated_lines(docs).collect()), key=repr)
