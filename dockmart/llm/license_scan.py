@@ -15,6 +15,9 @@ from dockmart.llm.shared import in_python, slices, words_of
 #: Phrases that always count, wherever their words stand one after another.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+#: Version of a Creative Commons license and where it holds, such as "4.0 International" or "3.0 Germany".
+CC_VERSION = r"(?: \d \d(?: (?:international|unported|generic|igo)|(?: [^ ]+){1,2}(?= licen[cs]e))?)?"
+
 #: Label, keyword that a text must contain, and pattern of the license's name in lower-case words.
 NAMES = [
     ("agpl-3", b"affero", r"(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?"),
@@ -57,12 +60,12 @@ NAMES = [
     ("odbl-1", b"open database", r"open database license(?: (?:version |v )?1 0)?"),
     ("odc-by-1", b"attribution license", r"open data commons attribution license"),
     ("cc0-1", b"cc0", r"cc0(?: 1 0)?"),
-    ("cc-by-nc-nd", b"noderiv", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
-    ("cc-by-nc-sa", b"commercial share", r"creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc", b"creative commons", r"creative commons attribution non ?commercial"),
-    ("cc-by-nd", b"creative commons", r"creative commons attribution no ?deriv(?:ative)?s"),
-    ("cc-by-sa", b"creative commons", r"creative commons attribution share ?alike"),
-    ("cc-by", b"creative commons", r"creative commons attribution"),
+    ("cc-by-nc-nd", b"noderiv", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s" + CC_VERSION),
+    ("cc-by-nc-sa", b"commercial share", r"creative commons attribution non ?commercial share ?alike" + CC_VERSION),
+    ("cc-by-nc", b"creative commons", r"creative commons attribution non ?commercial" + CC_VERSION),
+    ("cc-by-nd", b"creative commons", r"creative commons attribution no ?deriv(?:ative)?s" + CC_VERSION),
+    ("cc-by-sa", b"creative commons", r"creative commons attribution share ?alike" + CC_VERSION),
+    ("cc-by", b"creative commons", r"creative commons attribution" + CC_VERSION),
     ("cc-by-nc-nd", b"cc by", r"cc by nc nd"),
     ("cc-by-nc-sa", b"cc by", r"cc by nc sa"),
     ("cc-by-nc", b"cc by", r"cc by nc"),
@@ -75,12 +78,34 @@ NAMES = [
 #: A bare name such as "isc" or "mit" is no sign by itself, so each form has words around it.
 FORMS = [
     (1.0, b"spdx", r"spdx license identifier {name}(?: only| or later)?"),
-    (0.95, b"under", r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
-    (0.9, b"subject to", r"subject to (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?"),
+    (0.95, b"under", r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?"),
+    (0.9, b"subject to", r"subject to (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?"),
     (0.8, b"licen", r"licen[cs]e (?:is )?(?:the )?{name}"),
     (0.7, b"licen", r"{name} licen[cs]e"),
 ]
 
+#: GNU licenses by the name in their notice: labels by version, and without one.
+GNU_NOTICES = [
+    ("general public license", {"2": "gpl-2", "3": "gpl-3"}, "gpl"),
+    ("(?:lesser|library) general public license", {"2": "lgpl-2", "2 1": "lgpl-2.1", "3": "lgpl-3"}, "lgpl"),
+    ("affero general public license", {"3": "agpl-3"}, "agpl-3"),
+]
+
+
+def _gnu_notices() -> list[tuple[str, float, bytes, str]]:
+    """Rules for "redistribute it and/or modify it under the terms of ...", with the version before or after the publisher."""
+    made = []
+    for name, versions, unversioned in GNU_NOTICES:
+        start = rf"modify (?:it|them) under the terms of the (?:gnu )?{name}"
+        publisher = r"as published by the free software foundation(?: inc)?"
+        made.append((unversioned, 1.0, b"general public", start))
+        for version, label in versions.items():
+            number = rf"(?:version |v ?)?{version}(?: 0)?"
+            made += [(label, 1.0, b"general public", rf"{start} {number}(?: {publisher})?"),
+                     (label, 1.0, b"general public", rf"{start} {publisher}(?: either)? {number}(?: of the license)?")]
+    return made
+
+
 #: Rules for texts and addresses of licenses that do not give their names.
 TEXTS = [
     ("mit", 1.0, b"permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -90,10 +115,10 @@ TEXTS = [
     ("apache-2", 0.9, b"apache license", r"apache license version 2(?: 0)?"),
     ("gpl", 0.9, b"gnu org", r"gnu org licenses gpl(?: \d 0)?"),
     ("cc-by-nc", 0.8, b"cc by nc", r"cc by nc(?: \d 0)?"),
-    ("cc-by-nc", 1.0, b"creativecommons", r"creativecommons org licenses by nc \d 0"),
-    ("cc-by-sa", 1.0, b"creativecommons", r"creativecommons org licenses by sa \d 0"),
-    ("cc-by", 1.0, b"creativecommons", r"creativecommons org licenses by \d 0"),
+    *((f"cc-{terms}", 1.0, b"creativecommons", rf"creativecommons org licenses {terms.replace('-', ' ')} \d \d")
+      for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
     ("cc0-1", 1.0, b"creativecommons", r"creativecommons org publicdomain zero 1 0"),
+    ("cc0-1", 1.0, b"has waived all", r"has waived all copyright and related or neighboring rights"),
     ("public-domain", 0.8, b"public domain", r"(?:dedicated to|placed in|released into) the public domain"),
     ("proprietary", 0.6, b"all rights reserved", r"all rights reserved"),
 ]
@@ -119,9 +144,9 @@ class Detection(NamedTuple):
 
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """All rules, those of higher weight first: each form with each name, and the license texts."""
+    """All rules, those of higher weight first: each form with each name, the GNU notices and the license texts."""
     made = [(label, weight, (keyword, word), form.format(name=name)) for weight, keyword, form in FORMS for label, word, name in NAMES]
-    made += [(label, weight, (keyword,), text) for label, weight, keyword, text in TEXTS]
+    made += [(label, weight, (keyword,), text) for label, weight, keyword, text in [*_gnu_notices(), *TEXTS]]
     made.sort(key=lambda rule: -rule[1])
     return [Rule(label, weight, keywords, re.compile(rb"(?<![^ ])(?:" + pattern.encode() + rb")(?![^ ])"))
             for label, weight, keywords, pattern in made]

@@ -85,6 +85,32 @@ def test_license_rules(documents, odd_rows):
     assert len(license_scan.rules()) > 200
 
 
+GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} of the License, or (at your option) any later version."
+CC = "This work is licensed under a Creative Commons {} License."
+
+
+@pytest.mark.parametrize(("notice", "label"), [
+    (GNU.format("General Public License", "; either version 2"), "gpl-2"),
+    (GNU.format("General Public License", ", either version 3"), "gpl-3"),
+    (GNU.format("Library General Public License", "; either version 2"), "lgpl-2"),
+    (GNU.format("Lesser General Public License", "; either version 2.1"), "lgpl-2.1"),
+    (GNU.format("Lesser General Public License", ", either version 3"), "lgpl-3"),
+    (GNU.format("Affero General Public License", ", either version 3"), "agpl-3"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", "gpl-2"),
+    (CC.format("Attribution 4.0 International"), "cc-by"),
+    ("Photos: Creative Commons Attribution 4.0 International License", "cc-by"),
+    (CC.format("Attribution-ShareAlike 4.0 International"), "cc-by-sa"),
+    (CC.format("Attribution-NoDerivatives 4.0 International"), "cc-by-nd"),
+    (CC.format("Attribution-NonCommercial 4.0 International"), "cc-by-nc"),
+    (CC.format("Attribution-NonCommercial-ShareAlike 3.0 Unported"), "cc-by-nc-sa"),
+    (CC.format("Attribution-NonCommercial-NoDerivs 3.0 Germany"), "cc-by-nc-nd"),
+    ("To view a copy of this license, visit http://creativecommons.org/licenses/by-nc-sa/2.5/.", "cc-by-nc-sa"),
+    ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "cc0-1"),
+])
+def test_standard_notices(notice, label):
+    assert {found.label for found in license_scan.detections(b" ".join(words_of(notice)))} == {label}
+
+
 def test_index_search_matches_scoring_all_items():
     source = random.Random(6)
     words = [f"t{k}" for k in range(60)]
