@@ -18,7 +18,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 #: Version of a Creative Commons license and where it holds, such as "4.0 International" or "3.0 Germany".
 CC_VERSION = r"(?: \d \d(?: (?:international|unported|generic|igo)|(?: [^ ]+){1,2}(?= licen[cs]e))?)?"
 
-#: Label, keyword that a text must contain, and pattern of the license's name in lower-case words.
+#: Label, keyword that every match of the pattern contains, and pattern of the license's name in lower-case words.
 NAMES = [
     ("agpl-3", b"affero", r"(?:gnu )?affero general public license(?: (?:version|v) ?3(?: 0)?)?"),
     ("agpl-3", b"agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
@@ -53,14 +53,15 @@ NAMES = [
     ("cddl-1", b"common development", r"common development and distribution license(?: (?:version )?1 0)?"),
     ("eupl-1.2", b"european union", r"european union public licen[cs]e(?: (?:version |v )?1 2)?"),
     ("artistic-2", b"artistic", r"artistic license(?: (?:version )?2(?: 0)?)?"),
-    ("python-2", b"python", r"(?:python software foundation|psf) license(?: (?:version )?2)?"),
+    ("python-2", b"python", r"python software foundation license(?: (?:version )?2)?"),
+    ("python-2", b"psf", r"psf license(?: (?:version )?2)?"),
     ("unlicense", b"unlicense", r"(?:the )?unlicense"),
     ("wtfpl", b"wtfpl", r"wtfpl"),
     ("ofl-1.1", b"open font", r"(?:sil )?open font license(?: (?:version )?1 1)?"),
     ("odbl-1", b"open database", r"open database license(?: (?:version |v )?1 0)?"),
     ("odc-by-1", b"attribution license", r"open data commons attribution license"),
     ("cc0-1", b"cc0", r"cc0(?: 1 0)?"),
-    ("cc-by-nc-nd", b"noderiv", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s" + CC_VERSION),
+    ("cc-by-nc-nd", b"creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s" + CC_VERSION),
     ("cc-by-nc-sa", b"commercial share", r"creative commons attribution non ?commercial share ?alike" + CC_VERSION),
     ("cc-by-nc", b"creative commons", r"creative commons attribution non ?commercial" + CC_VERSION),
     ("cc-by-nd", b"creative commons", r"creative commons attribution no ?deriv(?:ative)?s" + CC_VERSION),

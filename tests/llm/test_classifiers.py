@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -85,6 +86,43 @@ def test_license_rules(documents, odd_rows):
     assert len(license_scan.rules()) > 200
 
 
+def can_avoid(pattern, keyword):
+    """Whether some match of a license pattern lacks the keyword: follows every choice, keeping the last letters read."""
+    def after(parts, ends):
+        for kind, value in parts:
+            kind = str(kind)
+            if kind == "LITERAL":
+                ends = {(end + chr(value))[-len(keyword):] for end in ends}
+            elif kind in {"IN", "NOT_LITERAL"}:
+                letters = [chr(x) if str(sort) == "LITERAL" else "0" for sort, x in value] if kind == "IN" else ["~"]
+                ends = {(end + letter)[-len(keyword):] for end in ends for letter in letters}
+            elif kind == "BRANCH":
+                ends = set().union(*(after(branch, ends) for branch in value[1]))
+            elif kind == "SUBPATTERN":
+                ends = after(value[-1], ends)
+            elif kind == "MAX_REPEAT":
+                least, most, inner = value
+                reached = ends if least == 0 else set()
+                for times in range(1, min(most, least + 2) + 1):
+                    ends = after(inner, ends)
+                    reached = reached | ends if times >= least else reached
+                ends = reached
+            else:
+                assert kind in {"ASSERT", "ASSERT_NOT"}, kind
+            ends = {end for end in ends if end != keyword}
+        return ends
+    return bool(after(re._parser.parse(pattern), {""}))
+
+
+def test_every_match_of_a_license_rule_has_its_keywords():
+    assert can_avoid("a(?: b)?c", "b") and not can_avoid("(?:xab|ab+)c?", "ab")
+    assert [(rule.pattern.pattern, word) for rule in license_scan.rules() for word in rule.keywords
+            if can_avoid(rule.pattern.pattern.decode(), word.decode())] == []
+    for text, label in (("Released under the PSF License", "python-2"),
+                        ("licensed under the Creative Commons Attribution Non-Commercial No Derivatives license", "cc-by-nc-nd")):
+        assert [found.label for found in license_scan.detections(b" ".join(words_of(text)))] == [label]
+
+
 GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} of the License, or (at your option) any later version."
 CC = "This work is licensed under a Creative Commons {} License."
 
