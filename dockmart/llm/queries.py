@@ -12,6 +12,7 @@ from dockmart.llm import (
     line_dedup,
     packing,
     records,
+    repeated_passages,
     sharding,
     simhash,
     toxicity,
@@ -87,3 +88,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = _remainder(4) == 2
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document when runs of 35 words that occur more than once are removed."""
+    kept = repeated_passages.drop_repeated_passages(_table(spark, tables, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

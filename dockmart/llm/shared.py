@@ -54,8 +54,8 @@ class WordCodes(dict):
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def in_python(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """Map Arrow batches with a function of this package, which executors receive as a small archive."""
+def with_package(df: DataFrame) -> DataFrame:
+    """The same rows, once executors have this package, which they receive as a small archive."""
     context = df.sparkSession.sparkContext
     if context not in _shipped:
         package = Path(__file__).parents[1]
@@ -65,7 +65,12 @@ def in_python(df: DataFrame, function: Callable, schema: str) -> DataFrame:
                 out.write(module, module.relative_to(package.parent))
         context.addPyFile(str(archive))
         _shipped.add(context)
-    return df.mapInArrow(function, schema)
+    return df
+
+
+def in_python(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Map Arrow batches with a function of this package."""
+    return with_package(df).mapInArrow(function, schema)
 
 
 def free_shuffles(df: DataFrame) -> None:
