@@ -8,25 +8,57 @@ automaton of its shard and streams the shard's passages through it.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import partial
 from hashlib import md5
-from zlib import crc32
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.llm.shared import WordCodes, in_python, slices, stored, with_package
+from dockmart.llm.shared import in_python, slices, stored, with_package
 
 #: Words of an anchor.
 ANCHOR = 8
 #: Passages that share one automaton, and those around one anchor beyond which each window is compared by itself.
 SHARD_PASSAGES, MANY = 2_000, 4_000
+#: Odd numbers that mix codes.
+BASE = 0x2545F4914F6CDD1D
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-_codes = WordCodes(lambda word: crc32(word) >> 1)
+SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for every word of the texts, and the text it stands in.
+
+    The code is a sum over the word's bytes, each times a power of a base by its place. Running sums
+    over all texts give it for all words at once; dividing by the power at the word's start makes equal words equal.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[edges[0]:edges[-1]]
+    edges = edges - edges[0]
+    apart = np.zeros(len(data) + 1, dtype=bool)
+    apart[edges] = True
+    word = ~SPACES[data]
+    before, after = np.append(True, ~word[:-1])[:len(data)], np.append(~word[1:], True)[:len(data)]
+    start = np.flatnonzero(word & (before | apart[:-1]))
+    stop = np.flatnonzero(word & (after | apart[1:])) + 1
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
+    codes = (sums[stop] - sums[start]) * _powers(pow(BASE, -1, 1 << 64), len(data))[start]
+    return codes, np.searchsorted(edges, start, side="right") - 1
 
 
 def anchors(codes: np.ndarray, doc: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,7 +69,7 @@ def anchors(codes: np.ndarray, doc: np.ndarray, window: int) -> tuple[np.ndarray
         return (np.zeros(0, dtype=np.int64),) * 3
     value = np.zeros(grams, dtype=np.uint64)
     for k in range(size):
-        value = value * FACTOR + codes[k:k + grams].astype(np.uint64)
+        value = value * FACTOR + codes[k:k + grams]
     value = (value ^ value >> np.uint64(32)) * MIX
     value ^= value >> np.uint64(32)
     chosen = np.lib.stride_tricks.sliding_window_view(value, window - size + 1).argmin(axis=1)
@@ -49,12 +81,10 @@ def anchors(codes: np.ndarray, doc: np.ndarray, window: int) -> tuple[np.ndarray
 
 def _anchored(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        doc = np.repeat(np.arange(len(words)), counts)
-        start, windows, anchor = anchors(np.concatenate([_codes.of(x) for x in words]), doc, window)
+        codes, doc = word_codes(batch.column("text"))
+        start, windows, anchor = anchors(codes, doc, window)
         rows = batch.column("row").take(pa.array(doc[start]))
-        start -= (np.cumsum(counts) - counts)[doc[start]]
+        start -= np.searchsorted(doc, doc[start])
         yield pa.RecordBatch.from_arrays([rows, pa.array(anchor), pa.array(start), pa.array(windows)], ["row", "anchor", "start", "windows"])
 
 
@@ -134,12 +164,14 @@ class SuffixAutomaton:
 
 def _repeated(shard: pa.Table, window: int) -> pa.Table:
     """The first words of all repeated windows of each passage."""
+    gc.disable()  # an automaton is millions of small objects, none of them garbage
     automaton = SuffixAutomaton()
     passages = [passage.encode().split() for passage in shard["passage"].to_pylist()]
     for words, places in zip(passages, shard["places"].to_pylist(), strict=True):
         automaton.add(words, places)
     automaton.close()
     starts = [[k - window + 1 for k, length in enumerate(automaton.matches(words)) if length >= window] for words in passages]
+    gc.enable()
     return pa.table({"passage_id": shard["passage_id"], "starts": pa.array(starts, pa.list_(pa.int64()))})
 
 
@@ -155,15 +187,14 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         found = []
-        for text, passages in zip(batch.column("text").to_pylist(), batch.column("repeated").to_pylist(), strict=True):
+        repeated = batch.column("repeated")
+        for k, text in enumerate(batch.column("text").to_pylist()):
             words = (text or "").encode().split()
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-            for passage in passages or []:
-                starts = np.array(passage["starts"]) + passage["start"]
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            kept = [word for word, drop in zip(words, gone.tolist(), strict=True) if not drop] if passages else words
+            kept = words
+            if repeated[k].is_valid:
+                starts = repeated[k].values.to_numpy()
+                edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + window, minlength=len(words) + 1)
+                kept = list(compress(words, (np.cumsum(edges[:-1]) == 0).tolist()))
             found.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         text, n_words, n_removed = zip(*found, strict=True)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text, pa.string()), pa.array(n_words, pa.int64()),
@@ -203,7 +234,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, shard_passages: in
     by_window = windows.join(twice, "run").groupBy("passage_id").agg(F.collect_list("at").alias("starts"))
     repeated = by_automaton.where(F.size("starts") > 0).unionByName(by_window)
 
+    starts = F.transform("starts", lambda start: start + F.col("start"))
     gone = (passages.select("row", "start", "passage_id").join(repeated, "passage_id")
-            .groupBy("row").agg(F.collect_set(F.struct("start", "starts")).alias("repeated")))
+            .groupBy("row").agg(F.flatten(F.collect_set(starts)).alias("repeated")))
     return in_python(docs.join(gone, "row", "left").select("doc_id", "text", "repeated"), partial(_kept, window=window),
                      "doc_id long, text string, n_words long, n_removed long")
