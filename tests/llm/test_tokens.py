@@ -28,7 +28,12 @@ def plain():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-@settings(max_examples=150, deadline=None)
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(read_model(default_tokenizer()))
+
+
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from("ab'sé東 \n\t  \x1c.,12!"), max_size=25), min_size=1, max_size=6))
 def test_pieces_give_the_same_ids_as_whole_texts(texts):
     encoder = Encoder(read_model(default_tokenizer()))
