@@ -65,12 +65,20 @@ def parse_timestamp(value: Column) -> Column:
     return F.when(digits, from_epoch).otherwise(from_iso)
 
 
+#: What stands before the next number of a JSON text, whole strings included, and the number.
+_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
 def json_field_text(json_text: Column, key: str) -> Column:
     """One top-level key of a JSON object as text.
 
     Strings come unquoted and untrimmed, booleans as true/false, numbers as
-    digits, arrays and objects as JSON text. NULL for an absent key, a JSON
+    written, arrays and objects as JSON text. NULL for an absent key, a JSON
     null or a NULL document. Lookup is case-sensitive.
     """
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.get_json_object(json_text, f"$['{escaped}']")
+    path = f"$['{escaped}']"
+    value = F.get_json_object(json_text, path)
+    # Spark gives 1.10 as 1.1; with its numbers in quotes, the document gives them as they are.
+    quoted = F.get_json_object(F.regexp_replace(json_text, _NUMBER, '$1"$2"'), path)
+    return F.when(value.rlike(r"^-?\d+[.eE]"), quoted).otherwise(value)

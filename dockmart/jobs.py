@@ -18,15 +18,17 @@ from pyspark.sql import types as T
 from dockmart.functions.parsing import json_field_text, parse_flag, parse_timestamp
 from dockmart.operators import dashboard as cards
 from dockmart.operators import diagnostics as diag
+from dockmart.operators import history
 from dockmart.operators import keyed as keyops
+from dockmart.operators import nearby
 from dockmart.operators import quality
 from dockmart.operators import runs as run_reports
 from dockmart.operators.mart import build_mart as build_mart_frame
 from dockmart.operators.mart import join_with_markers as join_with_markers_frame
 from dockmart.operators.mart import parse_extra, parse_networks
 from dockmart.plans import refresh
-from dockmart.schemas import NETWORK_COLUMNS, STATION_COLUMNS
-from dockmart.session import prepare_session, fresh_dir
+from dockmart.schemas import NETWORK_COLUMNS, STATION_COLUMNS, STATION_KEY
+from dockmart.session import fresh_dir, prepare_session, written
 from dockmart.sources import landed
 from dockmart.sources import stores
 from dockmart.sources.stores import (
@@ -184,6 +186,14 @@ def unusable_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.unusable_coordinates(_mart(spark, tables_dir))
 
 
+def nearest_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearby.nearest_bikes(_mart(spark, tables_dir))
+
+
+def duplicate_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearby.duplicate_networks(ingest_networks(spark, tables_dir))
+
+
 def station_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.station_labels(_mart(spark, tables_dir))
 
@@ -345,6 +355,40 @@ def snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         keyops.dedup_stations_first(_keyed_records(spark, tables_dir, False)))
 
 
+def _reported_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each run and station key."""
+    return keyops.dedup_stations_first(_keyed_records(spark, tables_dir, False)).select("run_id", *STATION_COLUMNS)
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which stations kept their name, position and size, as a stored table."""
+    _, stations = _stored(spark, tables_dir)
+    return written(history.station_periods(stations, _reported_stations(spark, tables_dir)), "station-history")
+
+
+def silent_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    network_dumps = _dumps(spark, tables_dir, "network_dumps")
+    return history.silent_feeds(network_dumps, landed.scan_network_directory(network_dumps),
+                                landed.station_file_report(_dumps(spark, tables_dir, "station_dumps")))
+
+
+def rekeyed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changed = history.changed_keys(written(_reported_stations(spark, tables_dir).drop("extra", "timestamp"), "reported"))
+    return history.rekeyed_stations(written(changed, "changed-keys"))
+
+
+def unusual_bike_counts(spark: SparkSession, tables_dir: str, least: int = 3) -> DataFrame:
+    """Replay the runs in order; each is judged by the counts stored after the one before."""
+    _, stations = _stored(spark, tables_dir)
+    reported = written(_reported_stations(spark, tables_dir).select("run_id", *STATION_KEY, "bikes"), "reported")
+    counts = history.first_bike_counts(stations)
+    unusual = counts.where("run_id is not null")
+    for run in refresh.run_ids(reported):
+        counts = written(history.next_bike_counts(counts, reported.where(F.col("run_id") == run), least), "bike-counts")
+        unusual = unusual.unionByName(counts.where("run_id is not null"))
+    return unusual.select("run_id", *STATION_KEY, "bikes", "earlier", "usual_low", "usual_high")
+
+
 def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     dumps = _dumps(spark, tables_dir, "station_dumps")
     keyed = refresh.keyed_station_records(dumps, strict_coordinates=False)

@@ -106,6 +106,7 @@ EXTRA_SCHEMA = T.StructType([
 
 # Envelopes: records stay JSON text so one bad record cannot spoil its file.
 STATION_ENVELOPE_SCHEMA = T.StructType([T.StructField("stations", T.ArrayType(T.StringType()))])
+ANY_STATIONS_SCHEMA = T.StructType([T.StructField("stations", T.VariantType())])
 NETWORK_ENVELOPE_SCHEMA = T.StructType([T.StructField("networks", T.ArrayType(T.StringType()))])
 
 # One landed station record. Text fields take any JSON scalar as its text;

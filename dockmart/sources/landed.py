@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockmart.schemas import (
+    ANY_STATIONS_SCHEMA,
     NETWORK_ENVELOPE_SCHEMA,
     NETWORK_RECORD_SCHEMA,
     STATION_ENVELOPE_SCHEMA,
@@ -137,14 +138,21 @@ def null_id_counts(records: DataFrame, network_dumps: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stations
 
 
+def _holds_nothing(body: Column) -> Column:
+    """Whether ``stations`` is false, zero, or an empty string or object, as collectors write for no stations."""
+    value = parse_document(body, ANY_STATIONS_SCHEMA)["stations"]
+    return F.coalesce(F.to_json(value).isin("false", '""', "{}") | (_json_number(value) == 0), F.lit(False))
+
+
 def _station_envelopes(station_dumps: DataFrame, *extra_cols: str) -> DataFrame:
     """Station files with their parse status and record array."""
     files = station_dumps.filter(is_station_file(F.col("file_name")))
     env = parse_document(F.col("body"), STATION_ENVELOPE_SCHEMA)
-    parsed = files.select("run_id", "file_name", *extra_cols, env.alias("env"))
+    parsed = files.select("run_id", "file_name", *extra_cols, "body", env.alias("env"))
     corrupt = F.col("env").isNull()
     stations = F.col("env.stations")
-    status = (F.when(corrupt, F.lit(STATUS_CORRUPT))
+    # Only a body without a record array is parsed again, to tell "nothing there" from damage.
+    status = (F.when(corrupt, F.when(_holds_nothing(F.col("body")), F.lit(STATUS_EMPTY)).otherwise(F.lit(STATUS_CORRUPT)))
               .when(stations.isNull() | (F.size(stations) == 0), F.lit(STATUS_EMPTY))
               .otherwise(F.lit(STATUS_OK)))
     return parsed.select(

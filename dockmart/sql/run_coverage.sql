@@ -9,6 +9,7 @@ status AS (
   SELECT run_id, network_id,
     max(CASE WHEN NOT (coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT') THEN 1
              WHEN json_type(body, '$.stations') IS NULL OR json_type(body, '$.stations') = 'NULL' THEN 2
+             WHEN json_type(body, '$.stations') <> 'ARRAY' AND json_extract(body, '$.stations')::VARCHAR IN ('false', '0', '0.0', '""', '{}') THEN 2
              WHEN json_type(body, '$.stations') <> 'ARRAY' THEN 1
              WHEN json_array_length(body, '$.stations') = 0 THEN 2
              ELSE 3 END) AS rank

@@ -11,6 +11,7 @@ checked AS (
 SELECT run_id, file_name, network_id,
   CASE WHEN NOT readable THEN 'corrupt'
        WHEN json_type(body, '$.stations') IS NULL OR json_type(body, '$.stations') = 'NULL' THEN 'empty'
+       WHEN json_type(body, '$.stations') <> 'ARRAY' AND json_extract(body, '$.stations')::VARCHAR IN ('false', '0', '0.0', '""', '{}') THEN 'empty'
        WHEN json_type(body, '$.stations') <> 'ARRAY' THEN 'corrupt'
        WHEN json_array_length(body, '$.stations') = 0 THEN 'empty'
        ELSE 'ok' END AS status,

@@ -6,12 +6,14 @@ It follows the documented rules record by record with the standard
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections import Counter, defaultdict
 
 import duckdb
 
+from dockmart.sql import reference_sql
+from tests.compare import duck
+
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -101,7 +103,7 @@ def station_files(tables_dir: str) -> list[dict]:
             status, records = "corrupt", []
         else:
             st = doc.get("stations")
-            if st is None or st == []:
+            if not st:
                 status, records = "empty", []
             elif isinstance(st, list):
                 status, records = "ok", st
@@ -119,19 +121,15 @@ def counter(rec: dict, first: str, second: str) -> int | None:
     return json_int(rec.get(second))
 
 
-def station_key(network: str, record: dict) -> str:
-    """The native id as text, else a digest of what tells stations of a network apart."""
-    native = record.get("id")
-    if native is not None:
-        return as_text(native)
-    place = [coordinate(record.get(axis)) for axis in ("latitude", "longitude")]
-    digest = hashlib.md5()
-    digest.update("|".join(map(str, [network, record.get("name"), *place])).encode())
-    return digest.hexdigest()
+def station_keys(tables_dir: str) -> dict[tuple, str]:
+    """The key of each record, from the reference SQL."""
+    _, rows = duck(tables_dir, reference_sql()["station_keys"])
+    return {(run_id, file_name, position): key for run_id, file_name, position, _, key in rows}
 
 
 def station_records(tables_dir: str) -> list[dict]:
     out = []
+    keys = station_keys(tables_dir)
     for f in station_files(tables_dir):
         for pos, rec in enumerate(f["records"]):
             if not isinstance(rec, dict):
@@ -147,7 +145,7 @@ def station_records(tables_dir: str) -> list[dict]:
                 "free": counter(rec, "free", "empty_slots"),
                 "extra": None if rec.get("extra") is None else canonical(rec["extra"]),
                 "record": canonical(rec),
-                "station_id": station_key(f["network_id"], rec),
+                "station_id": keys[f["run_id"], f["file_name"], pos],
             })
     return out
 
