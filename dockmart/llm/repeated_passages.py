@@ -26,6 +26,10 @@ from dockmart.llm.shared import in_python, slices, stored, with_package
 ANCHOR = 8
 #: Passages that share one automaton, and those around one anchor beyond which each window is compared by itself.
 SHARD_PASSAGES, MANY = 2_000, 4_000
+#: Passages that a task remembers, of 100 bytes each.
+SEEN = 500_000
+#: A key is common if more than one row of so many has it, so there are fewer common keys than that.
+COMMON = 1_000
 #: Odd numbers that mix codes.
 BASE = 0x2545F4914F6CDD1D
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -89,15 +93,20 @@ def _anchored(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 
 def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words of the passages around a document's shared anchors."""
+    """The words of the passages around a document's shared anchors; those met lately are named without their words."""
+    seen: set[bytes] = set()
     for batch in slices(batches):
+        if len(seen) > SEEN:
+            seen.clear()
         found = []
         for row, text, places in zip(*(batch.column(x).to_pylist() for x in ("row", "text", "places")), strict=True):
             words = text.encode().split()
             for place in places:
                 start = place["start"]
                 passage = b" ".join(words[start:start + place["windows"] + window - 1])
-                found.append((row, start, place["anchor"], md5(passage).digest(), passage.decode()))
+                name = md5(passage).digest()
+                found.append((row, start, place["anchor"], name, None if name in seen else passage.decode()))
+                seen.add(name)
         columns = zip(*found, strict=True) if found else [[]] * 5
         types = (pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["row", "start", "anchor", "passage_id", "passage"])
@@ -201,6 +210,14 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
                                           pa.array(n_removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
+def _matched(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Join stored rows with a stored table of one row for each key, without gathering the rows of common keys."""
+    common = rows.groupBy(key).count().where(F.col("count") > rows.count() / COMMON).select(key)
+    common = F.broadcast(stored(common))
+    return (rows.join(F.broadcast(keyed.join(common, key, "left_semi")), key)
+            .unionByName(rows.join(common, key, "left_anti").join(keyed, key)))
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = 50, shard_passages: int = SHARD_PASSAGES, many: int = MANY) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts anywhere else.
 
@@ -216,12 +233,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, shard_passages: in
     row = F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit("")))))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row.alias("row"))
     found = stored(in_python(docs.select("row", "text"), partial(_anchored, window=window), "row binary, anchor long, start long, windows long"))
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = found.join(shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("places"))
+    shared = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"))
+    places = _matched(found, shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("places"))
     passages = stored(in_python(docs.select("row", "text").join(places, "row"), partial(_passages, window=window),
                                 "row binary, start long, anchor long, passage_id binary, passage string"))
 
-    distinct = stored(passages.groupBy("anchor", "passage_id").agg(F.first("passage").alias("passage"), F.count(F.lit(1)).alias("places")))
+    distinct = stored(passages.groupBy("anchor", "passage_id").agg(F.first("passage", ignorenulls=True).alias("passage"), F.count(F.lit(1)).alias("places")))
     around = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("around"), F.sum("places").alias("all")).where(F.col("all") > 1)
     reference = distinct.join(around.drop("all"), "anchor")
     shards = distinct.count() // shard_passages + 1
@@ -232,10 +249,10 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, shard_passages: in
                         "passage_id binary, at long, run binary, places long")
     twice = windows.groupBy("run").agg(F.sum("places").alias("all")).where(F.col("all") > 1).select("run")
     by_window = windows.join(twice, "run").groupBy("passage_id").agg(F.collect_list("at").alias("starts"))
-    repeated = by_automaton.where(F.size("starts") > 0).unionByName(by_window)
+    repeated = stored(by_automaton.where(F.size("starts") > 0).unionByName(by_window))
 
     starts = F.transform("starts", lambda start: start + F.col("start"))
-    gone = (passages.select("row", "start", "passage_id").join(repeated, "passage_id")
+    gone = (_matched(passages.select("row", "start", "passage_id"), repeated, "passage_id")
             .groupBy("row").agg(F.flatten(F.collect_set(starts)).alias("repeated")))
     return in_python(docs.join(gone, "row", "left").select("doc_id", "text", "repeated"), partial(_kept, window=window),
                      "doc_id long, text string, n_words long, n_removed long")
