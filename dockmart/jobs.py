@@ -489,14 +489,14 @@ def _staged(spark: SparkSession, tables_dir: str, purpose: str):
 
 def mart_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, version, written = _staged(spark, tables_dir, "mart-counts")
-    return quality.mart_counts(store.read_version(version), written)
+    return quality.mart_counts(store.read_candidate(), written)
 
 
 def reconcile_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     networks, stations = _stored(spark, tables_dir)
     store, version, written = _staged(spark, tables_dir, "reconcile")
     checks = quality.reconcile(quality.source_counts(networks, stations),
-                               quality.mart_counts(store.read_version(version), written))
+                               quality.mart_counts(store.read_candidate(), written))
     return quality.checks_frame(spark, checks)
 
 
@@ -542,7 +542,7 @@ def read_mart_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stage_sorted_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, version, _ = _staged(spark, tables_dir, "stage")
-    return store.read_version(version).orderBy("network_id", "station_id")
+    return store.read_candidate().orderBy("network_id", "station_id")
 
 
 def publish_version(spark: SparkSession, tables_dir: str) -> DataFrame:

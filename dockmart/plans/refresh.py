@@ -31,7 +31,7 @@ from dockmart.operators.quality import (
     reconcile,
     source_counts,
 )
-from dockmart.schemas import STATION_COLUMNS, STATION_KEY
+from dockmart.schemas import STATION_COLUMNS
 from dockmart.sources.landed import (
     conform_network_records,
     null_id_counts,
@@ -41,10 +41,10 @@ from dockmart.sources.landed import (
     station_raw_records,
     station_records_with_status,
 )
-from dockmart.sources.versions import BucketedTable
 from dockmart.sources.stores import (
     KeyedTables,
     MartStore,
+    StoredTable,
     read_mart_declared,
     write_mart_parquet,
 )
@@ -119,10 +119,10 @@ def load_runs(keyed: KeyedTables, network_dumps: DataFrame, station_dumps: DataF
     provenance decides precedence. ``first`` holds the networks and stations
     that tables without a version start from.
     """
-    def todo(name: str, table: BucketedTable, dumps: DataFrame) -> dict[int, int]:
+    def todo(name: str, table: StoredTable, dumps: DataFrame) -> dict[int, int]:
         if name not in tables:
             return {}
-        applied = keyed.applied_runs(table)
+        applied = table.runs()
         return {run: files for run, files in landed_files(dumps).items()
                 if (runs is None or run in runs) and applied.get(run) != files}
 
@@ -140,13 +140,12 @@ def _load_networks(keyed: KeyedTables, network_dumps: DataFrame, runs: dict[int,
                    first: DataFrame | None, report: bool) -> int:
     dumps = network_dumps.filter(F.col("run_id").isin(list(runs)))
     with persisted(conformed_networks(dumps)) as conformed:
-        base = keyed.merge_base(keyed.networks, conformed, "id", first)
+        before = keyed.read_networks(provenance=True) if keyed.networks.exists() else first
         if report:
             ids = null_id_counts(scan_network_directory(dumps), dumps)
-            for row in network_merge_counts(base.before, conformed, ids, base.rows).orderBy("run_id").collect():
+            for row in network_merge_counts(before, conformed, ids).orderBy("run_id").collect():
                 log.info("networks run %s: %s", row.run_id, row.asDict())
-        merged = merge_networks(base.before, conformed, keyed.networks.bucket_of(F.col("id"), base.buckets))
-        return keyed.commit_merge(keyed.networks, merged, runs, ["id"], base)
+        return keyed.networks.write(merge_networks(before, conformed), keyed.networks.runs() | runs)
 
 
 def _load_stations(keyed: KeyedTables, station_dumps: DataFrame, runs: dict[int, int],
@@ -156,15 +155,14 @@ def _load_stations(keyed: KeyedTables, station_dumps: DataFrame, runs: dict[int,
     parsed = with_station_keys(parse_station_records(station_records_with_status(dumps), strict_coordinates=True))
     with persisted(parsed.select(*LOAD_COLUMNS)) as rows:
         records = rows.filter(F.col("status") == "ok")
-        base = keyed.merge_base(keyed.stations, records, "network_id", first)
+        before = keyed.read_stations(provenance=True) if keyed.stations.exists() else first
         if report:
             for row in (report_from_records(rows).filter(F.col("status") != "ok")
                         .groupBy("run_id", "status").count().orderBy("run_id", "status").collect()):
                 log.warning("run %s: %d station files %s", row.run_id, row["count"], row.status)
-            for row in station_merge_counts(base.before, records, dumps, base.rows).orderBy("run_id").collect():
+            for row in station_merge_counts(before, records, dumps).orderBy("run_id").collect():
                 log.info("stations run %s: %s", row.run_id, row.asDict())
-        merged = merge_stations(base.before, records, keyed.stations.bucket_of(F.col("network_id"), base.buckets))
-        return keyed.commit_merge(keyed.stations, merged, runs, STATION_KEY, base)
+        return keyed.stations.write(merge_stations(before, records), keyed.stations.runs() | runs)
 
 
 def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFrame,
@@ -179,7 +177,7 @@ def audit_and_publish(spark: SparkSession, networks: DataFrame, stations: DataFr
     write_mart_parquet(mart, output_path)
     written = read_mart_declared(spark, output_path)
     version = store.stage(written)
-    candidate = store.read_version(version)
+    candidate = store.read_candidate()
     checks = reconcile(source_counts(networks, stations), mart_counts(candidate, written))
     if all(c.passed for c in checks):
         live, rows = store.publish(version)

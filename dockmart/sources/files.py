@@ -21,17 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockmart.sources.versions import HadoopFiles
-
 STATIONS_FOLDER = "stations_output"
 NETWORKS_FILE = "networks.json"
 
 
+def _listed(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]] | None:
+    """Path, name, length and time in ms of a file or of each file directly in a folder; None if there is no such path.
+
+    Spark's own readers leave out files without content, which here stand for networks without an answer.
+    """
+    context = spark.sparkContext
+    at = context._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(context._jsc.hadoopConfiguration())
+    if not system.exists(at):
+        return None
+    return [(f.getPath().toString(), f.getPath().getName(), int(f.getLen()), int(f.getModificationTime()))
+            for f in system.listStatus(at) if f.isFile()]
+
+
 def _json_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
-    files = HadoopFiles(spark, folder)
-    if not files.exists(folder):
+    files = _listed(spark, folder)
+    if files is None:
         raise FileNotFoundError(f"station folder not found: {folder}")
-    found = [f for f in files.list_files(folder)
+    found = [f for f in files
              if f[1].endswith(".json") and not f[1].startswith((".", "_"))]
     if not found:
         raise FileNotFoundError(f"no *.json file in {folder}")
@@ -68,7 +80,7 @@ def read_station_folder(spark: SparkSession, folder: str, run_id: int) -> DataFr
 def read_network_directory(spark: SparkSession, snapshot: str, run_id: int) -> DataFrame:
     """The snapshot's ``networks.json`` as a ``network_dumps`` row; missing is an error."""
     path = f"{snapshot.rstrip('/')}/{NETWORKS_FILE}"
-    if not HadoopFiles(spark, path).exists(path):
+    if _listed(spark, path) is None:
         raise FileNotFoundError(f"network directory not found: {path}")
     return _bodies(spark, [path]).select(
         F.lit(run_id).cast("bigint").alias("run_id"), F.col("modified").alias("fetched_at"),

@@ -1,19 +1,15 @@
-"""The keyed tables and the published mart, as versioned Parquet.
+"""The keyed tables and the published mart: Parquet folders that Spark writes, found through catalog views.
 
-``KeyedTables`` holds the network and station tables. Every merge writes a
-new version whose commit marker also records which runs it includes, so a
-restarted load knows exactly what was applied: the table and its applied
-runs change together, atomically.
-
-``MartStore`` holds mart versions. A candidate is written as a version of
-its own, sorted by ``network_id`` so readers can skip row groups by range,
-and becomes live only when a pointer to it is published.
+Every write goes to a new folder. A table is a view in the session's catalog over its current folder, so
+replacing the view is the one step that makes a write visible: readers see the old rows or the new
+ones, and a failed write is never seen. To outlive the application, views need a lasting catalog, such as a Hive metastore.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +30,6 @@ from dockmart.schemas import (
     STATION_COLUMNS,
     STATIONS_SCHEMA,
 )
-from dockmart.sources.versions import BucketedTable, LivePointer, VersionedTable
 
 # Stored tables carry the provenance of each row after their declared columns.
 NETWORKS_STORED = T.StructType(NETWORKS_SCHEMA.fields + [
@@ -48,54 +43,69 @@ CREATE_RESULT_SCHEMA = T.StructType([
     T.StructField("created", T.BooleanType(), False),
     T.StructField("rows", T.LongType(), False),
 ])
+RUNS = "run_id long, files long"
 
 
-# Hash buckets of the network id in the keyed tables. A merge rewrites only
-# the buckets its records touch; more buckets mean smaller rewrites for
-# small loads and more, smaller files. A table stored from existing rows
-# gets about ROWS_PER_BUCKET rows per bucket; an empty new table gets
-# DEFAULT_BUCKETS. A table that has outgrown its buckets twofold is rewritten
-# with more by its next load. MAX_BUCKETS bounds the folders of a version, not
-# its rows: a large bucket is written by several tasks.
-DEFAULT_BUCKETS = 64
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
-
-
-def buckets_for(rows: int) -> int:
-    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
-
-
-@dataclass
-class MergeBase:
-    """What a merge starts from."""
+class StoredTable:
+    """One table: a catalog view over the folder written last, with the runs that are merged in it."""
 
-    before: DataFrame
-    #: Buckets that ``before`` holds; None for the whole table.
-    touched: list[int] | None
-    #: Bucket count of the merged table, and rows in all of it before the merge.
-    buckets: int
-    rows: int
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType, name: str = "table"):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self.view = f"dockmart_{name}_{sha256(self.location.encode()).hexdigest()[:24]}"
+
+    def _named(self) -> dict[str, str]:
+        """What the view says about its folder; empty if there is no view."""
+        if not self.spark.catalog.tableExists(self.view):
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.view}").collect())
+
+    def exists(self) -> bool:
+        return bool(self._named())
+
+    def version(self) -> int | None:
+        """Number of the current version, counted from 0."""
+        named = self._named()
+        return int(named["version"]) if named else None
+
+    def folder(self) -> str:
+        named = self._named()
+        if not named:
+            raise FileNotFoundError(f"nothing has been published under {self.location}")
+        return named["folder"]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder()}/rows")
+
+    def runs(self) -> dict[int, int]:
+        """Each merged run with the number of its files that had landed then (one small row per run)."""
+        return dict(self.spark.read.schema(RUNS).parquet(f"{self.folder()}/runs").collect()) if self.exists() else {}
+
+    def write(self, rows: DataFrame, runs: Mapping[int, int] | None = None) -> int:
+        """Write all rows of the table to a new folder and make that the current one."""
+        folder = f"{self.location}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder}/rows")
+        self.spark.createDataFrame(list((runs or {}).items()), RUNS).coalesce(1).write.parquet(f"{folder}/runs")
+        latest = self.version()
+        version = 0 if latest is None else latest + 1
+        self.show(folder, version)
+        return version
+
+    def show(self, folder: str, version: int) -> None:
+        """Let the view show a folder, in one step."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} TBLPROPERTIES ('folder' = '{folder}', 'version' = '{version}') "
+                       f"AS SELECT * FROM parquet.`{folder}/rows`")
 
 
 class KeyedTables:
-    """Versioned ``networks`` and ``stations`` tables under one location.
+    """The ``networks`` and ``stations`` tables under one location."""
 
-    Both tables are stored in hash buckets of the network id, so a load or
-    a streaming micro-batch that touches a few networks rewrites only their
-    buckets; a daily run touching every network rewrites them all.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        # None: size new tables from the rows they are stored with.
-        self.sized_by_rows = buckets is None
-        count = DEFAULT_BUCKETS if buckets is None else buckets
-        self.networks = BucketedTable(spark, f"{self.location}/networks", NETWORKS_STORED,
-                                      "id", count)
-        self.stations = BucketedTable(spark, f"{self.location}/stations", STATIONS_STORED,
-                                      "network_id", count)
+        self.networks = StoredTable(spark, f"{self.location}/networks", NETWORKS_STORED)
+        self.stations = StoredTable(spark, f"{self.location}/stations", STATIONS_STORED)
 
     def create_if_absent(self) -> DataFrame:
         """Create missing tables empty with their declared columns; keep existing ones.
@@ -103,125 +113,69 @@ class KeyedTables:
         Returns one row per table: name, whether it was created now, rows after.
         """
         out = []
-        for name, table, schema in (("networks", self.networks, NETWORKS_STORED),
-                                    ("stations", self.stations, STATIONS_STORED)):
+        for name, table in (("networks", self.networks), ("stations", self.stations)):
             created = not table.exists()
             if created:
-                table.write(self.spark.createDataFrame([], schema), {"applied_runs": {}})
+                table.write(self.spark.createDataFrame([], table.schema))
             out.append((name, created, table.read().count()))
         return self.spark.createDataFrame(out, CREATE_RESULT_SCHEMA)
 
     def seed(self, networks: DataFrame | None, stations: DataFrame | None) -> None:
-        """Store existing tables as the first versions, when none exist yet.
-
-        Unless a bucket count was given, it follows the size of the stored rows.
-        """
+        """Store existing tables as the first versions, when none exist yet."""
         if networks is not None and not self.networks.exists():
-            if self.sized_by_rows:
-                self.networks.request_buckets(buckets_for(networks.count()))
-            self.networks.write(self.networks.grouped(with_network_provenance(networks)), {"applied_runs": {}})
+            self.networks.write(with_network_provenance(networks))
         if stations is not None and not self.stations.exists():
-            if self.sized_by_rows:
-                self.stations.request_buckets(buckets_for(stations.count()))
-            self.stations.write(self.stations.grouped(with_station_provenance(stations), "station_id"), {"applied_runs": {}})
+            self.stations.write(with_station_provenance(stations))
 
-    def read_networks(self, version: int | None = None, provenance: bool = False,
-                      buckets: Iterable[int] | None = None) -> DataFrame:
-        df = self.networks.read(version, buckets)
+    def read_networks(self, provenance: bool = False) -> DataFrame:
+        df = self.networks.read()
         return df if provenance else df.select(*NETWORK_COLUMNS)
 
-    def read_stations(self, version: int | None = None, provenance: bool = False,
-                      buckets: Iterable[int] | None = None) -> DataFrame:
-        df = self.stations.read(version, buckets)
+    def read_stations(self, provenance: bool = False) -> DataFrame:
+        df = self.stations.read()
         return df if provenance else df.select(*STATION_COLUMNS)
 
-    @staticmethod
-    def touched_buckets(table: BucketedTable, incoming: DataFrame, key: str) -> list[int]:
-        """Buckets holding the incoming keys (at most the bucket count of small ints)."""
-        rows = incoming.select(table.bucket_of(F.col(key)).alias("b")).distinct().collect()
-        return sorted(r.b for r in rows)
-
-    def merge_base(self, table: BucketedTable, incoming: DataFrame, key: str, first: DataFrame | None = None) -> MergeBase:
-        """The stored rows that incoming keys can touch, or all rows of a new or outgrown table.
-
-        A table without a version starts from ``first``, which is then merged and stored in one write.
-        """
-        if first is not None and not table.exists():
-            rows = first.count()
-            return MergeBase(first, None, buckets_for(rows) if self.sized_by_rows else table.buckets, rows)
-        rows = table.read().count()
-        if self.sized_by_rows and buckets_for(rows) > 2 * table.buckets:
-            return MergeBase(table.read(), None, buckets_for(rows), rows)
-        touched = self.touched_buckets(table, incoming, key)
-        return MergeBase(table.read(buckets=touched), touched, table.buckets, rows)
-
-    @staticmethod
-    def applied_runs(table: VersionedTable) -> dict[int, int]:
-        """Each merged run with the number of its files that had landed then."""
-        return {int(run): files for run, files in dict(table.meta().get("applied_runs", {})).items()}
-
-    @staticmethod
-    def commit_merge(table: BucketedTable, merged: DataFrame, runs: Mapping[int, int],
-                     sort_within: Sequence[str], base: MergeBase) -> int:
-        """Write a merged table version recording ``runs``, with their file counts, as applied.
-
-        ``merged`` holds every row of the buckets in ``base``; the others
-        carry over from the previous version.
-        """
-        applied = KeyedTables.applied_runs(table) | dict(runs)
-        return table.write(merged, {"applied_runs": applied}, sort_within=sort_within,
-                           replaces=base.touched, buckets=base.buckets)
-
 
 class MartStore:
-    """Mart versions with a live pointer (write, audit, then publish)."""
+    """The mart that readers see, and the candidate that may take its place (write, audit, then publish)."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.versions = VersionedTable(spark, f"{self.location}/versions", MART_SCHEMA)
-        self.pointer = LivePointer(self.versions)
+        self.candidate = StoredTable(spark, location, MART_SCHEMA, "candidate")
+        self.live = StoredTable(spark, location, MART_SCHEMA, "live")
 
     def stage(self, mart: DataFrame) -> int:
-        """Write all mart rows as a new candidate version, ordered by network_id.
+        """Write all mart rows as a new candidate, ordered by network_id; returns its version.
 
         Range partitioning plus a sort inside each partition gives files
         whose ``network_id`` ranges do not overlap, so a reader filtering on
         a network skips almost everything. The range key continues with
         ``station_id``, so a network holding a large share of the rows is
-        split over several tasks instead of one; the partition count is the
-        session's shuffle setting, which adaptive execution coalesces to
-        sensible file sizes. The live version is not touched.
+        split over several tasks instead of one. The live mart is not touched.
         """
-        ordered = mart.select(*MART_COLUMNS).repartitionByRange("network_id", "station_id")
-        return self.versions.write(ordered, {"kind": "candidate"},
-                                   sort_within=["network_id", "station_id"])
+        key = ["network_id", "station_id"]
+        return self.candidate.write(mart.select(*MART_COLUMNS).repartitionByRange(*key).sortWithinPartitions(*key))
 
-    def read_version(self, version: int) -> DataFrame:
-        return self.versions.read(version)
+    def read_candidate(self) -> DataFrame:
+        return self.candidate.read()
 
     def live_version(self) -> int | None:
-        return self.pointer.current()
+        return self.live.version()
 
     def publish(self, version: int) -> tuple[int, int]:
         """Make ``version`` live in one step; returns it and the live row count.
 
         Only the newest candidate can be published: staging one replaces any before it.
         """
-        if version not in (self.versions.latest(), self.live_version()):
+        if version == self.candidate.version():
+            self.live.show(self.candidate.folder(), version)
+        elif version != self.live_version():
             raise ValueError(f"mart version {version} was replaced by a newer candidate")
-        self.pointer.switch(version)
         return version, self.read_live().count()
 
     def read_live(self, countries: Sequence[str] | None = None) -> DataFrame:
         """The published mart, with the country filter pushed into the scan."""
-        live = self.pointer.current()
-        if live is None:
-            raise FileNotFoundError(f"no mart has been published under {self.location}")
-        df = self.versions.read(live)
-        if countries is not None:
-            df = df.filter(F.col("country").isin(list(countries)))
-        return df
+        df = self.live.read()
+        return df if countries is None else df.filter(F.col("country").isin(list(countries)))
 
 
 def write_mart_parquet(mart: DataFrame, path: str) -> None:

@@ -214,3 +214,14 @@ def expected_alerts(folder):
 def test_shortage_alerts(spark, request, tables):
     folder = request.getfixturevalue(tables)
     assert rows_of(history.shortage_alerts(jobs._reported_stations(spark, folder)).collect()) == rows_of(expected_alerts(folder))
+
+
+def test_refresh_checks_the_tables_that_a_plain_replay_gives(spark, sf001):
+    merged, _ = brute.ingest_stations(sf001)
+    known = {r.id for r in jobs.ingest_networks(spark, sf001).collect()}
+    stations = spark.createDataFrame([(*key, r["bikes"]) for key, r in merged.items()], "network_id string, station_id string, bikes int").collect()
+    checks = {r["check"]: r for r in jobs.full_refresh(spark, sf001).collect()}
+    here = [s for s in stations if s.network_id in known]
+    markers = len(known - {s.network_id for s in here})
+    values = {name: tuple(x for x in row if isinstance(x, int) and not isinstance(x, bool)) for name, row in checks.items()}
+    assert len(checks) == 6 and (len(here) + markers in sum(values.values(), ())) and (sum(s.bikes is not None for s in here) in sum(values.values(), ()))

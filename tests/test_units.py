@@ -252,9 +252,9 @@ def test_later_run_wins_whatever_the_order_applied(spark, tmp_path):
     refresh.load_runs(keyed, nets, both, runs=[20261202000], report=False)
     refresh.load_runs(keyed, nets, both, runs=[20261201000], report=False)
     assert [r.name for r in keyed.read_stations().collect()] == ["new"]
-    version = keyed.stations.latest()
+    version = keyed.stations.version()
     refresh.load_runs(keyed, nets, both, report=False)
-    assert keyed.stations.latest() == version
+    assert keyed.stations.version() == version
 
 
 def test_files_that_land_after_their_run_was_loaded(spark, tmp_path):
@@ -307,7 +307,7 @@ def test_restart_after_an_uncommitted_merge(spark, tmp_path):
     # A load stopped after writing its files but before committing them.
     half = keyops.merge_stations(keyed.read_stations(provenance=True), keyed_records(spark, [
         ("stations_n.json", stations_body({"id": "s1", "name": "partial"}))]))
-    keyed.stations.write_data(half, 1)
+    half.write.parquet(f"{keyed.stations.location}/stopped/rows")
     assert keyed.read_stations().count() == 0
     refresh.load_runs(keyed, nets, dumps, report=False)
     assert [r.name for r in keyed.read_stations().collect()] == ["A"]
@@ -398,7 +398,7 @@ def test_publish_same_version_twice(spark, tmp_path):
     v = store.stage(build_mart(networks, stations))
     assert store.publish(v) == (v, 4)
     assert store.publish(v) == (v, 4)
-    assert store.pointer.history() == [v]
+    assert store.live_version() == v
 
 
 def test_declared_schema_read_rejects_missing_column(spark, tmp_path):
@@ -502,24 +502,6 @@ def test_each_check_fails_alone_when_provoked(spark):
     assert all(c.passed for c in reconcile(source, mart_counts(mart, mart)))
 
 
-def test_a_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    stored = sta(spark, [(f"net{i}", "s", "A", 1.0, 1.0, None, 1, 1, None) for i in range(40)])
-    keyed = KeyedTables(spark, str(tmp_path / "k"), buckets=8)
-    keyed.seed(spark.createDataFrame([], NETWORKS_SCHEMA), stored)
-    before = keyed.stations.bucket_map()
-    dumps = station_dumps(spark, [("stations_net7.json", stations_body({"id": "s", "name": "B"}))])
-    refresh.load_runs(keyed, spark.createDataFrame([], NET_DUMPS), dumps, report=False)
-    after = keyed.stations.bucket_map()
-    touched = keyed.touched_buckets(keyed.stations, dumps.select(F.lit("net7").alias("network_id")),
-                                    "network_id")
-    assert len(touched) == 1 and len(before) > 1
-    assert {b: v for b, v in after.items() if b not in touched} == \
-        {b: v for b, v in before.items() if b not in touched}
-    assert after[touched[0]] == keyed.stations.latest()
-    names = {r.network_id: r.name for r in keyed.read_stations().collect()}
-    assert len(names) == 40 and names["net7"] == "B" and names["net3"] == "A"
-
-
 def test_a_repeated_json_key_keeps_its_last_value(spark):
     prepare_session(spark)
     body = '{"networks": [{"id": "n", "location": {"city": "A", "city": "B"}, "big": 12345678901234567890, "big": 12345678901234567891}]}'
@@ -538,22 +520,6 @@ def test_a_replaced_candidate_cannot_be_published(spark, tmp_path):
     assert store.publish(new)[0] == new
 
 
-def test_an_outgrown_table_gets_more_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("dockmart.sources.stores.ROWS_PER_BUCKET", 5)
-    stored = sta(spark, [(f"net{i}", "s", "A", 1.0, 1.0, None, 1, 1, None) for i in range(40)])
-    keyed = KeyedTables(spark, str(tmp_path / "k"))
-    nets = spark.createDataFrame([], NET_DUMPS)
-    first = (spark.createDataFrame([], NETWORKS_SCHEMA), stored.limit(4))
-    dumps = station_dumps(spark, [(f"stations_net{i}.json", stations_body({"id": "s", "name": "B"})) for i in range(30)])
-    refresh.load_runs(keyed, nets, dumps, first=first)
-    assert keyed.stations.buckets == 1 and keyed.stations.latest() == 0
-    late = dumps.unionByName(station_dumps(spark, [("stations_late.json", stations_body({"id": "s", "name": "C"}))]))
-    refresh.load_runs(keyed, nets, late)
-    assert keyed.stations.buckets == 6
-    refresh.load_runs(keyed, nets, late.unionByName(station_dumps(spark, [("stations_net3.json", "{")], 20261202000)))
-    assert sorted(r.name for r in keyed.read_stations().collect()) == ["B"] * 30 + ["C"]
-
-
 def test_runs_compared_with_the_one_before(spark):
     def directory(run, *ids):
         return (run, T0, "networks.json", json.dumps({"networks": [{"id": i} for i in ids]}))
