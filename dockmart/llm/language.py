@@ -167,19 +167,20 @@ def _predict(batches: Iterator[pa.RecordBatch], weights: Weights | None, languag
 def fit_languages(labelled: DataFrame) -> tuple[Weights | None, list[str]]:
     """Train on a bounded sample of ``text`` and ``lang``.
 
-    The sample has about TRAIN_DOCS documents of each language, chosen by a hash of their texts,
-    and of each at most TRAIN_CHARS characters from a hashed place. Languages with fewer documents
-    give all they have. Without any labelled text there is no network and no language.
+    The sample has about TRAIN_DOCS different texts of each language, chosen by a hash, and of each at
+    most TRAIN_CHARS characters from a hashed place. Copies of a text count once. Languages with fewer
+    texts give all they have. Without any labelled text there is no network and no language.
     """
-    texts = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
-    counts = {lang: n for lang, n in texts.groupBy("lang").count().collect()}
+    texts = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang", F.xxhash64("text").alias("code"))
+    counts = dict(texts.select("lang", "code").distinct().groupBy("lang").count().collect())
     if not counts:
         return None, []
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TRAIN_DOCS / n))))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod("code", F.lit(1 << 20)) / (1 << 20)
     place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - TRAIN_CHARS, F.lit(1))) + 1
     sample = texts.where(chance < share[F.col("lang")]).select(
-        F.substring(F.col("text"), place.cast("int"), F.lit(TRAIN_CHARS)).alias("text"), "lang").collect()
+        F.substring(F.col("text"), place.cast("int"), F.lit(TRAIN_CHARS)).alias("text"), "lang", "code").dropDuplicates(
+        ["lang", "code"]).select("text", "lang").collect()
     languages = sorted({lang for _, lang in sample})
     if not languages:
         return None, []

@@ -153,8 +153,16 @@ def rules() -> list[Rule]:
             for label, weight, keywords, pattern in made]
 
 
-def _last_word(line: bytes, start: int, end: int, first: int) -> int:
-    return first + line.count(b" ", start, end)
+class WordNumbers:
+    """Word numbers of ascending places in single-spaced words, each counted on from the one before."""
+
+    def __init__(self, line: bytes) -> None:
+        self._line, self._place, self._number = line, 0, 0
+
+    def at(self, place: int) -> int:
+        self._number += self._line.count(b" ", self._place, place)
+        self._place = place
+        return self._number
 
 
 def detections(line: bytes) -> list[Detection]:
@@ -172,10 +180,9 @@ def detections(line: bytes) -> list[Detection]:
             if not present[keyword]:
                 break
         else:
+            numbers = WordNumbers(line)
             for match in rule.pattern.finditer(line):
-                first = line.count(b" ", 0, match.start())
-                last = _last_word(line, match.start(), match.end(), first)
-                found.append((first, -last, order, rule))
+                found.append((numbers.at(match.start()), -numbers.at(match.end()), order, rule))
     kept, reach = [], -1
     for first, last, _, rule in sorted(found, key=lambda x: x[:3]):
         if -last > reach:
@@ -188,12 +195,12 @@ def phrase_places(line: bytes) -> list[tuple[int, str]]:
     """First word and label of every place where a phrase of PHRASES stands."""
     found = []
     for phrase, label in PHRASES.items():
-        words = phrase.encode()
+        words, numbers = phrase.encode(), WordNumbers(line)
         at = line.find(words)
         while at >= 0:
             end = at + len(words)
             if (at == 0 or line[at - 1] == 32) and (end == len(line) or line[end] == 32):
-                found.append((line.count(b" ", 0, at), label))
+                found.append((numbers.at(at), label))
             at = line.find(words, at + 1)
     return found
 

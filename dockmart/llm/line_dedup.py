@@ -11,8 +11,8 @@ from dockmart.llm.shared import free_shuffles, stored
 
 #: Lines with fewer words are only compared exactly: one word is too large a part of them.
 MIN_NEAR_WORDS = 10
-#: Words hashed together when the starts of a line are hashed one after another.
-RUN = 16
+#: Words in a run; the starts of a line are hashed from its whole runs and the words after them.
+RUN = 32
 
 
 def _plain(line: Column) -> Column:
@@ -34,10 +34,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _starts(words: Column) -> Column:
-    """Hashes of the first 0, 1, 2, ... words, built from those of whole runs."""
-    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / RUN).cast("int")),
-                       lambda k: F.xxhash64(F.slice(words, F.lit(1), k * RUN)))
-    return _once(runs, lambda known: F.transform(F.sequence(F.lit(0), F.size(words)), lambda n: F.xxhash64(
+    """Hashes of the first 0, 1, 2, ... words. Each word is read for its own run only, not for every later start."""
+    whole = F.sequence(F.lit(0), F.floor(F.size(words) / RUN).cast("int"))
+    runs = F.transform(whole, lambda k: F.xxhash64(F.slice(words, k * RUN + 1, F.lit(RUN))))
+    known = _once(runs, lambda own: F.transform(whole, lambda k: F.xxhash64(F.slice(own, F.lit(1), k))))
+    return _once(known, lambda known: F.transform(F.sequence(F.lit(0), F.size(words)), lambda n: F.xxhash64(
         F.get(known, F.floor(n / RUN).cast("int")),
         F.slice(words, F.floor(n / RUN).cast("int") * RUN + 1, F.pmod(n, F.lit(RUN))))))
 

@@ -76,6 +76,14 @@ def block_masks(max_bits: int, spare: int = 2) -> list[int]:
     return [sum(chosen) - (1 << 64 if sum(chosen) >> 63 else 0) for chosen in combinations(blocks, spare)]
 
 
+def spare_blocks(rows: int, max_bits: int, group_rows: int = 64) -> int:
+    """How many blocks a mask needs so that few of this many random fingerprints share its bits.
+
+    Longer masks need more copies of each fingerprint, but keep the compared groups small at any size.
+    """
+    return next((spare for spare in range(2, 6) if rows <= group_rows << 64 * spare // (max_bits + spare)), 6)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, block_rows: int = 1024) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in few bits.
 
@@ -87,7 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     get their row; a null doc_id never names a component unless all its documents have none.
     """
     prints = durable(in_python(docs.select("doc_id", "text"), partial(_fingerprints, shingle_words=shingle_words), "doc_id long, bits long"))
-    masks = F.explode(F.array(*(F.lit(m).cast("long") for m in block_masks(max_bits))))
+    spare = spare_blocks(prints.count(), max_bits)
+    masks = F.explode(F.array(*(F.lit(m).cast("long") for m in block_masks(max_bits, spare))))
     keyed = (prints.select("bits").distinct().withColumn("mask", masks)
              .withColumn("shared", F.col("bits").bitwiseAND(F.col("mask"))))
     links = in_python(blocked(keyed, ["mask", "shared"], "bits", block_rows),

@@ -40,7 +40,7 @@ FEATURES = ("hits", "distinct", "density", "passage", "near_you", "you", "capita
 def stems(word: bytes) -> list[bytes]:
     """The word itself, marked as whole, and its starts, cut at characters."""
     text = word.decode("utf-8", "replace")
-    return [text[:24].encode() + b"$", *(text[:size].encode() for size in STEMS if len(text) >= size)]
+    return [word + b"$", *(text[:size].encode() for size in STEMS if len(text) >= size)]
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from dockmart.llm.components import (
     blocked,
@@ -131,14 +132,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, block_rows:
     Null, empty and zero vectors and those with a null or non-finite component have no links.
     Vectors of different lengths are never compared. Repeated rows count as vectors of their own.
     """
-    value = F.col("embedding").cast("array<double>")
+    # Single precision stays as it is while vectors are shuffled; cosines are computed in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    value = F.col("embedding").cast(kind)
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", value.alias("embedding"), usable.alias("usable"))
     nodes = durable(rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
                     .withColumn("size", F.size("embedding")).withColumn("node", F.xxhash64("embedding")))
     plan = Plan(nodes.count(), cosine)
-    schema = "embedding array<double>, copies long, size int, node long, number int, cell long"
+    schema = f"embedding {kind}, copies long, size int, node long, number int, cell long"
     celled = in_python(nodes.select("embedding", "copies", "size", "node"), partial(_cells, plan=plan), schema)
     groups = blocked(celled, ["size", "number", "cell"], "node", block_rows)
     links = durable(in_python(groups, partial(_links, plan=plan), "a long, b long, links long"))

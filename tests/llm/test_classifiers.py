@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -229,3 +230,29 @@ def test_benchmark_items_are_found_in_documents(spark, documents, odd_rows, monk
     left = decontaminate.drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns and left.count() == 30 + len(odd_rows)
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == 60 + len(odd_rows)
+
+
+def test_phrases_are_counted_at_every_place():
+    source = random.Random(8)
+    phrases = {tuple(phrase.encode().split()): label for phrase, label in license_scan.PHRASES.items()}
+    vocabulary = sorted({word for phrase in phrases for word in phrase} | {b"underthe", b"x"})
+    for _ in range(300):
+        words = [word for _ in range(40) for word in (source.choice(list(phrases)) if source.random() < 0.3 else [source.choice(vocabulary)])]
+        want = sorted((k, label) for phrase, label in phrases.items() for k in range(len(words)) if tuple(words[k:k + len(phrase)]) == phrase)
+        assert sorted(license_scan.phrase_places(b" ".join(words))) == want
+
+
+def test_long_texts_of_license_phrases_take_time_in_proportion():
+    line = b" ".join([b"cc by nc"] * 200_000)
+    start = time.process_time()
+    assert license_scan.detections(line)[-1].last == 599_999
+    assert len(license_scan.phrase_places(line)) == 200_000
+    assert time.process_time() - start < 60
+
+
+def test_copies_of_a_text_are_sampled_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "train", lambda texts, labels, count: seen.extend(texts))
+    rows = [("one text that is copied", "en")] * 500 + [(f"text {word}", "en") for word in ("a", "b", "c")] + [("ein Text", "de")] * 3
+    language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(seen) == [b"ein Text", b"one text that is copied", b"text a", b"text b", b"text c"]

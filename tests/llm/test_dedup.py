@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from dockmart.llm.components import connected_components
 from dockmart.llm.line_dedup import drop_repeated_lines
-from dockmart.llm.simhash import block_masks, fingerprint, keep_one_of_each, near_duplicates
+from dockmart.llm.simhash import block_masks, fingerprint, keep_one_of_each, near_duplicates, spare_blocks
 from dockmart.llm.vectors import near_duplicate_vectors
 
 
@@ -42,14 +42,19 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def test_any_close_fingerprints_share_a_mask():
+@pytest.mark.parametrize("spare", [2, 3, 4])
+def test_any_close_fingerprints_share_a_mask(spare):
     source = random.Random(3)
     for _ in range(500):
         a = source.getrandbits(64)
         b = a
         for bit in source.sample(range(64), 4):
             b ^= 1 << bit
-        assert any(a & (mask % (1 << 64)) == b & (mask % (1 << 64)) for mask in block_masks(4))
+        assert any(a & (mask % (1 << 64)) == b & (mask % (1 << 64)) for mask in block_masks(4, spare))
+
+
+def test_masks_grow_with_the_number_of_fingerprints():
+    assert [spare_blocks(rows, 4) for rows in (0, 10**6, 10**9, 10**12)] == [2, 2, 3, 5]
 
 
 @pytest.mark.parametrize("block_rows", [2, 1024])
@@ -124,6 +129,12 @@ def test_repeated_lines_match_all_pairs(documents, odd_rows):
     assert {row.doc_id: row.text for row in found.collect()} == want
 
 
+def test_very_long_lines_with_one_changed_word(documents):
+    words = [f"w{k}" for k in range(100_000)]
+    docs = documents([(1, " ".join(words)), (2, " ".join([*words[:70_000], "changed", *words[70_001:]])), (3, " ".join(words[::-1]))])
+    assert {row.doc_id: len(row.text) > 0 for row in drop_repeated_lines(docs).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(documents):
     docs = documents([(1, "Read more\n\n本页内容由编辑整理，转载请注明出处。\nfirst"), (2, "read more \n\nsecond\n本页内容由编辑整理，转载请注明出处。"),
                       (3, "third\nRead more\nthird")])
