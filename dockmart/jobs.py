@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockmart.functions.parsing import json_field_text, parse_flag, parse_timestamp
+from dockmart.operators import areas
 from dockmart.operators import dashboard as cards
 from dockmart.operators import diagnostics as diag
 from dockmart.operators import history
@@ -190,6 +191,10 @@ def nearest_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby.nearest_bikes(_mart(spark, tables_dir))
 
 
+def service_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return areas.service_areas(_mart(spark, tables_dir))
+
+
 def duplicate_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby.duplicate_networks(ingest_networks(spark, tables_dir))
 
@@ -377,6 +382,19 @@ def rekeyed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.rekeyed_stations(written(changed, "changed-keys"))
 
 
+def current_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart of what still exists after all landed runs, written as Parquet and read back."""
+    location = fresh_dir(spark, "current-mart")
+    keyed = KeyedTables(spark, f"{location}/keyed")
+    network_dumps, station_dumps = (_dumps(spark, tables_dir, name) for name in ("network_dumps", "station_dumps"))
+    refresh.load_runs(keyed, network_dumps, station_dumps, report=False, first=_stored(spark, tables_dir))
+    reported = written(_keyed_records(spark, tables_dir, False).select("run_id", *STATION_KEY), "reported")
+    networks = history.existing_networks(keyed.read_networks(), network_dumps, landed.scan_network_directory(network_dumps))
+    stations = history.existing_stations(keyed.read_stations(), reported)
+    stores.write_mart_parquet(build_mart_frame(networks, stations), f"{location}/mart")
+    return read_mart_declared(spark, f"{location}/mart")
+
+
 def unusual_bike_counts(spark: SparkSession, tables_dir: str, least: int = 3) -> DataFrame:
     """Replay the runs in order; each is judged by the counts stored after the one before."""
     _, stations = _stored(spark, tables_dir)
@@ -456,9 +474,8 @@ def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     station_dumps = _dumps(spark, tables_dir, "station_dumps")
     refresh.load_runs(keyed, network_dumps, station_dumps, report=False, first=_stored(spark, tables_dir))
     networks, stations = keyed.read_networks(), keyed.read_stations()
-    records = refresh.keyed_station_records(station_dumps)
-    read = landed.station_raw_records(station_dumps).count()
-    kept = keyops.dedup_stations_first(records).count()
+    records = refresh.keyed_station_records(station_dumps).groupBy("run_id", *STATION_KEY).agg(F.count("*").alias("records"))
+    read, kept = records.agg(F.coalesce(F.sum("records"), F.lit(0)), F.count("*")).first()
     stored = stations.count()
     orphans = diag.orphan_stations(networks, stations).count()
     markers = diag.marker_networks(networks, stations).count()

@@ -53,6 +53,11 @@ def with_cubes_around(points: DataFrame, latitude: str, longitude: str, edge: fl
     return around.select(*points.columns, *((F.col(name) + F.col(f"step_{name}")).alias(name) for name in CUBE))
 
 
+def placed_stations(mart: DataFrame) -> DataFrame:
+    """The mart's stations whose position is known, without marker rows."""
+    return mart.where(F.col("station_id").isNotNull() & is_placed(F.col("station_latitude"), F.col("station_longitude")))
+
+
 def nearest_bikes(mart: DataFrame) -> DataFrame:
     """For every placed station without bikes, the nearest one of its network that has some to rent.
 
@@ -61,7 +66,7 @@ def nearest_bikes(mart: DataFrame) -> DataFrame:
     enough to rule out a closer one beyond. Stations at one point are one place on either side, so a
     crowded point costs no more than another. All three results are NULL if the network has no alternative.
     """
-    stations = mart.where(F.col("station_id").isNotNull() & is_placed(F.col("station_latitude"), F.col("station_longitude"))).select(
+    stations = placed_stations(mart).select(
         "network_id", "station_id", "free_bikes", "renting",
         (F.col("station_latitude") + 0.0).alias("lat"), (F.col("station_longitude") + 0.0).alias("lon"))
     empty = stations.where("free_bikes = 0")

@@ -7,12 +7,14 @@ whose records stay JSON text, so one mistyped record cannot spoil its
 file; the records are then parsed against the declared record schema.
 
 Work per task is bounded by the largest file: a JSON document cannot be
-split, but every step after the scan shuffles by record key, which spreads
-a very large network's records over all tasks.
+split, but the records of a very large one are dealt to many tasks right
+after it is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from dockmart.schemas import (
     STRICT_JSON_OPTIONS,
 )
 
+#: Bytes from which the records of one file are spread over many tasks.
+LARGE_FILE = 16_000_000
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_CORRUPT = "corrupt"
@@ -173,28 +177,37 @@ def station_file_report(station_dumps: DataFrame) -> DataFrame:
     )
 
 
-def _spread_records(records: DataFrame) -> DataFrame:
-    """Deal the records of all files evenly, so that a very large file's are typed and keyed by many tasks."""
-    return (records.withColumn("position", F.col("position").cast("int"))
-            .repartition("run_id", "file_name", "position"))
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """Deal files to all cores if their scan has fewer tasks, which only a small table has."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "run_id", "file_name")
+
+
+def _station_rows(station_dumps: DataFrame, records: Callable[[DataFrame], DataFrame], large_file: int) -> DataFrame:
+    """``records`` of all files' envelopes; those of large files are dealt to many tasks to be typed and keyed.
+
+    The records of other files stay in the task that read them, so most of the text is never shuffled.
+    """
+    large = F.coalesce(F.octet_length("body") >= large_file, F.lit(False))
+    small, spread = (records(_station_envelopes(files)).withColumn("position", F.col("position").cast("int"))
+                     for files in (_over_all_cores(station_dumps).where(~large), station_dumps.where(large)))
+    return small.unionByName(spread.repartition("run_id", "file_name", "position"))
 
 
-def station_raw_records(station_dumps: DataFrame) -> DataFrame:
+def station_raw_records(station_dumps: DataFrame, large_file: int = LARGE_FILE) -> DataFrame:
     """One row per record of every readable station file, as raw JSON text."""
-    env = _station_envelopes(station_dumps).filter(F.col("status") == STATUS_OK)
-    return _spread_records(env.select(
-        "run_id", "file_name", "network_id", F.posexplode("stations").alias("position", "record")))
+    return _station_rows(station_dumps, lambda env: env.filter(F.col("status") == STATUS_OK).select(
+        "run_id", "file_name", "network_id", F.posexplode("stations").alias("position", "record")), large_file)
 
 
-def station_records_with_status(station_dumps: DataFrame) -> DataFrame:
+def station_records_with_status(station_dumps: DataFrame, large_file: int = LARGE_FILE) -> DataFrame:
     """Every station file's records, plus one record-less row per empty or corrupt file.
 
     One parse of the bodies then serves both the records and the file
     report (``report_from_records``).
     """
-    env = _station_envelopes(station_dumps)
-    return _spread_records(env.select(
-        "run_id", "file_name", "network_id", "status", F.posexplode_outer("stations").alias("position", "record")))
+    return _station_rows(station_dumps, lambda env: env.select(
+        "run_id", "file_name", "network_id", "status", F.posexplode_outer("stations").alias("position", "record")), large_file)
 
 
 def report_from_records(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockmart import jobs
-from dockmart.operators import history, nearby
+from dockmart.operators import areas, history, nearby
+from dockmart.sources import landed
 from tests import brute
 from tests.compare import rows_of
 
@@ -225,3 +226,80 @@ def test_refresh_checks_the_tables_that_a_plain_replay_gives(spark, sf001):
     markers = len(known - {s.network_id for s in here})
     values = {name: tuple(x for x in row if isinstance(x, int) and not isinstance(x, bool)) for name, row in checks.items()}
     assert len(checks) == 6 and (len(here) + markers in sum(values.values(), ())) and (sum(s.bikes is not None for s in here) in sum(values.values(), ()))
+
+
+def areas_of_all_pairs(stations):
+    """Each station's area, core flag and the area's networks, comparing all stations with each other."""
+    here = {(s.network_id, s.station_id): (s.station_latitude, s.station_longitude) for s in stations
+            if s.station_id is not None and placed(s.station_latitude, s.station_longitude)}
+    near = {a: {b: round(metres(at, to)) for b, to in here.items() if abs(at[0] - to[0]) < 0.01 and a != b} for a, at in here.items()}
+    near = {a: {b: d for b, d in others.items() if d <= 500} for a, others in near.items()}
+
+    def order(key):
+        return tuple(x.encode() for x in key)
+
+    area = {}
+    for first in sorted((a for a in near if len(near[a]) >= 3), key=order):
+        waiting = [] if first in area else [first]
+        while waiting:
+            a = waiting.pop()
+            if a not in area:
+                area[a] = (first, True)
+                waiting += [b for b in near[a] if len(near[b]) >= 3]
+    for a in near:
+        cores = [(d, order(b), b) for b, d in near[a].items() if len(near[b]) >= 3]
+        if a not in area and cores:
+            area[a] = (area[min(cores)[2]][0], False)
+    networks = defaultdict(set)
+    for a, (first, _) in area.items():
+        networks[first].add(a[0])
+    return [(*a, *first, core, len(networks[first])) for a, (first, core) in area.items()]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_service_areas_of_stored_stations(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    mart = jobs.build_mart(spark, folder)
+    assert rows_of(jobs.service_areas(spark, folder).collect()) == rows_of(areas_of_all_pairs(mart.collect()))
+
+
+def test_service_areas_of_chains_crowds_and_edges(spark):
+    """A long street of stations, many at one point, two networks side by side and stations on their own; all invented."""
+    rows = [(f"n{k % 2}", f"street{k:03}", 40 + k * 0.002, 5.0) for k in range(150)]
+    rows += [("crowd", f"c{k}", 10.0, 10.0) for k in range(50)] + [("crowd", "edge", 10.0044, 10.0), ("crowd", "out", 10.0089, 10.0)]
+    rows += [("x", "alone", 1.0, 1.0), ("x", "pair1", 2.0, 2.0), ("x", "pair2", 2.0, 2.0), ("x", "lost", None, 1.0), ("x", "zero", 0.0, -0.0), ("x", None, None, None)]
+    mart = spark.createDataFrame(rows, "network_id string, station_id string, station_latitude double, station_longitude double")
+    want = areas_of_all_pairs(mart.collect())
+    assert {row[2:4] for row in want} == {("crowd", "c0"), ("n0", "street002")}
+    assert rows_of(areas.service_areas(mart).collect()) == rows_of(want)
+    assert areas.service_areas(mart.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_current_mart_leaves_out_what_is_gone(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    latest, listed = {}, directory(folder)
+    for run in listed:
+        latest[run % 1000] = max(run, latest.get(run % 1000, run))
+    networks = set().union(*(listed[run] for run in latest.values()))
+    files = defaultdict(lambda: defaultdict(set))
+    for run, stations in reports(folder).items():
+        for network, station in stations:
+            files[network, run % 1000][run].add(station)
+    there, known = set(), {network for network, _ in files}
+    for (network, _), runs in files.items():
+        there |= {(network, station) for station in runs[max(runs)]}
+    merged, _ = brute.ingest_stations(folder)
+    want = {key for key in merged if key[0] in networks and (key in there or key[0] not in known)}
+    rows = jobs.current_mart(spark, folder).collect()
+    stored = {r.id for r in jobs.ingest_networks(spark, folder).collect()}
+    assert {(r.network_id, r.station_id) for r in rows if r.station_id is not None} == {key for key in want if key[0] in stored}
+    assert {r.network_id for r in rows} == networks & stored
+    assert 0 < len(want) < len(merged)
+
+
+def test_records_of_large_files_are_the_same_when_spread(spark, sf001):
+    dumps = jobs.read_table(spark, sf001, "station_dumps")
+    for read in (landed.station_raw_records, landed.station_records_with_status):
+        rows, spread = read(dumps), read(dumps, large_file=20_000)
+        assert spread.exceptAll(rows).isEmpty() and rows.exceptAll(spread).isEmpty() and not rows.isEmpty()
