@@ -301,6 +301,14 @@ def _keyed_records(spark: SparkSession, tables_dir: str, strict: bool) -> DataFr
     return refresh.keyed_station_records(_dumps(spark, tables_dir, "station_dumps"), strict)
 
 
+def _records_and_report(spark: SparkSession, tables_dir: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Station records with keys and bike counts, and the report of their files, from one parse of the bodies."""
+    raw = landed.station_records_with_status(_dumps(spark, tables_dir, "station_dumps"))
+    rows = written(keyops.with_station_keys(landed.parse_station_records(raw, strict)).select(
+        "run_id", "file_name", "position", *STATION_KEY, "bikes", "status"), "reported")
+    return rows.where(F.col("status") == landed.STATUS_OK), landed.report_from_records(rows)
+
+
 def station_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keyed_records(spark, tables_dir, False).select(
         "run_id", "file_name", "position", "network_id", "station_id")
@@ -354,10 +362,9 @@ def station_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     network_dumps = _dumps(spark, tables_dir, "network_dumps")
-    return run_reports.snapshot_comparison(
-        network_dumps, landed.scan_network_directory(network_dumps),
-        landed.station_file_report(_dumps(spark, tables_dir, "station_dumps")),
-        keyops.dedup_stations_first(_keyed_records(spark, tables_dir, False)))
+    records, report = _records_and_report(spark, tables_dir)
+    return run_reports.snapshot_comparison(network_dumps, landed.scan_network_directory(network_dumps), report,
+                                           keyops.dedup_stations_first(records))
 
 
 def _reported_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,9 +415,7 @@ def unusual_bike_counts(spark: SparkSession, tables_dir: str, least: int = 3) ->
 
 
 def vanished_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dumps = _dumps(spark, tables_dir, "station_dumps")
-    keyed = refresh.keyed_station_records(dumps, strict_coordinates=False)
-    return diag.vanished_stations(keyed, landed.station_file_report(dumps))
+    return diag.vanished_stations(*_records_and_report(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- keyed loading
@@ -442,7 +447,7 @@ def network_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, stations = _stored(spark, tables_dir)
     dumps = _dumps(spark, tables_dir, "station_dumps")
-    return keyops.station_merge_counts(stations, refresh.keyed_station_records(dumps), dumps)
+    return keyops.station_merge_counts(stations, _records_and_report(spark, tables_dir, strict=True)[0], dumps)
 
 
 def network_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
