@@ -12,7 +12,7 @@ from dockmart.llm.shared import free_shuffles, stored
 #: Lines with fewer words are only compared exactly: one word is too large a part of them.
 MIN_NEAR_WORDS = 10
 #: Words in a run; the starts of a line are hashed from its whole runs and the words after them.
-RUN = 32
+RUN = 16
 
 
 def _plain(line: Column) -> Column:
