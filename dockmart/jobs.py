@@ -23,6 +23,7 @@ from dockmart.operators import history
 from dockmart.operators import keyed as keyops
 from dockmart.operators import nearby
 from dockmart.operators import quality
+from dockmart.operators import rebalancing
 from dockmart.operators import runs as run_reports
 from dockmart.operators.mart import build_mart as build_mart_frame
 from dockmart.operators.mart import join_with_markers as join_with_markers_frame
@@ -191,6 +192,10 @@ def nearest_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby.nearest_bikes(_mart(spark, tables_dir))
 
 
+def rebalancing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebalancing.rebalancing_plan(_mart(spark, tables_dir))
+
+
 def service_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.service_areas(_mart(spark, tables_dir))
 

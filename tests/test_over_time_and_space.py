@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockmart import jobs
-from dockmart.operators import areas, history, nearby
+from dockmart.operators import areas, history, nearby, rebalancing
 from dockmart.sources import landed
 from tests import brute
 from tests.compare import rows_of
@@ -68,6 +68,53 @@ def test_nearest_bikes_at_poles_date_line_and_far_away(spark):
     same_nearest(nearby.nearest_bikes(mart).collect(), mart.collect())
 
 
+def one_trip_at_a_time(stations):
+    """The shortest trip of all that are possible, again and again, from a list of all pairs."""
+    spare, need, at = {}, {}, {}
+    for s in stations:
+        if s.station_id is None or not placed(s.station_latitude, s.station_longitude) or s.free_bikes is None or s.empty_slots is None:
+            continue
+        if 0 <= s.free_bikes <= 999 and s.empty_slots >= 0:
+            key, places = (s.network_id, s.station_id), s.free_bikes + s.empty_slots
+            at[key] = (s.station_latitude, s.station_longitude)
+            spare[key], need[key] = s.free_bikes - math.ceil(places * 3 / 4), places // 4 - s.free_bikes
+    givers, takers = defaultdict(list), defaultdict(list)
+    for key in at:
+        if spare[key] > 0:
+            givers[key[0]].append(key)
+        if need[key] > 0:
+            takers[key[0]].append(key)
+    trips = sorted((round(metres(at[a], at[b])), a[1].encode(), b[1].encode(), a, b) for n in givers for a in givers[n] for b in takers[n])
+    plan = []
+    for length, _, _, a, b in trips:
+        bikes = min(spare[a], need[b])
+        if bikes > 0:
+            plan.append((a[0], a[1], b[1], length, bikes))
+            spare[a] -= bikes
+            need[b] -= bikes
+    return sorted(plan)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_rebalancing_plan_of_stored_stations(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    want = one_trip_at_a_time(jobs.build_mart(spark, folder).collect())
+    assert want
+    assert sorted(map(tuple, jobs.rebalancing_plan(spark, folder).collect())) == want
+
+
+def test_rebalancing_plan_with_equal_distances_and_far_stations(spark):
+    rows = [("n", f"s{k}", 10.0 + k % 3 / 1000, 20.0 + k // 3 / 1000, 12 * (k % 2), 12 - 12 * (k % 2)) for k in range(15)]
+    rows += [("n", "full", 10.0, 20.0, 200, 0), ("n", "far", -80.0, -160.0, 0, 400), ("alone", "x", 1.0, 1.0, 9, 0), ("n", "depot", 10.0, 20.0, 1000, 0),
+             ("n", "broken", 10.0, 20.0, 90, -1), ("n", "silent", 10.0, 20.0, None, 5), ("n", None, None, None, None, None)]
+    mart = spark.createDataFrame(rows, "network_id string, station_id string, station_latitude double, station_longitude double, free_bikes int, empty_slots int")
+    found = sorted(map(tuple, rebalancing.rebalancing_plan(mart).collect()))
+    assert found == one_trip_at_a_time(mart.collect())
+    assert "far" in {to_id for _, _, to_id, _, _ in found}
+    empty = rebalancing.rebalancing_plan(mart.limit(0))
+    assert empty.columns == ["network_id", "from_id", "to_id", "distance_m", "bikes"] and empty.count() == 0
+
+
 def changes(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
