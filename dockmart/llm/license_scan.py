@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dockmart.llm.license_texts import ADDRESSES, COPYLEFT, PERMISSIVE, RESTRICTED, SPDX, WORKS
 from dockmart.llm.shared import in_python, slices, words_of
 
 #: Phrases that always count, wherever their words stand one after another.
@@ -75,14 +76,12 @@ NAMES = [
     ("cc-by", b"cc by", r"cc by"),
 ]
 
-#: How a text refers to a license: weight, which also is the rule's priority, keyword, and pattern.
+#: How a text refers to a license by name: weight, which also is the rule's priority, keywords, and pattern.
 #: A bare name such as "isc" or "mit" is no sign by itself, so each form has words around it.
 FORMS = [
-    (1.0, b"spdx", r"spdx license identifier {name}(?: only| or later)?"),
-    (0.95, b"under", r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?"),
-    (0.9, b"subject to", r"subject to (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?"),
-    (0.8, b"licen", r"licen[cs]e (?:is )?(?:the )?{name}"),
-    (0.7, b"licen", r"{name} licen[cs]e"),
+    (0.95, (), r"(?:(?:licensed|released|distributed|available|published|provided|redistributed) under|subject to) "
+               r"(?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[cs]e)?"),
+    (0.8, (b"licen",), r"(?:licen[cs]e (?:is )?(?:the )?{name}|{name} licen[cs]e)"),
 ]
 
 #: GNU licenses by the name in their notice: labels by version, and without one.
@@ -107,23 +106,18 @@ def _gnu_notices() -> list[tuple[str, float, bytes, str]]:
     return made
 
 
-#: Rules for texts and addresses of licenses that do not give their names.
-TEXTS = [
-    ("mit", 1.0, b"permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", 1.0, b"permission to use", r"permission to use copy modify and or distribute this software for any purpose"),
-    ("bsd", 0.9, b"redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("apache-2", 1.0, b"apache org", r"apache org licenses license 2 0"),
-    ("apache-2", 0.9, b"apache license", r"apache license version 2(?: 0)?"),
-    ("gpl", 0.9, b"gnu org", r"gnu org licenses gpl(?: \d 0)?"),
-    ("cc-by-nc", 0.8, b"cc by nc", r"cc by nc(?: \d 0)?"),
-    *((f"cc-{terms}", 1.0, b"creativecommons", rf"creativecommons org licenses {terms.replace('-', ' ')} \d \d")
-      for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
-    ("cc0-1", 1.0, b"creativecommons", r"creativecommons org publicdomain zero 1 0"),
-    ("cc0-1", 1.0, b"has waived all", r"has waived all copyright and related or neighboring rights"),
-    ("public-domain", 0.8, b"public domain", r"(?:dedicated to|placed in|released into) the public domain"),
-    ("proprietary", 0.6, b"all rights reserved", r"all rights reserved"),
+#: Short signs, less sure than the wording of a license: weight, label and pattern.
+SHORT_SIGNS = [
+    (0.8, "cc-by-nc", r"cc by nc(?: \d 0)?"),
+    (0.8, "public-domain", r"dedicated to the public domain"),
+    (0.8, "public-domain", r"placed in the public domain"),
+    (0.8, "public-domain", r"released into the public domain"),
+    (0.6, "proprietary", r"all rights reserved"),
 ]
 
+#: Parts of words of which most license texts have some: tried first, so that other texts are soon done with.
+FREQUENT = (b"licen", b"software", b"copyright", b"permission", b"public domain")
+
 
 class Rule(NamedTuple):
     """A signature: it is tried only on texts with all of its keywords."""
@@ -143,11 +137,20 @@ class Detection(NamedTuple):
     weight: float
 
 
+def _keywords(pattern: str) -> tuple[bytes, ...]:
+    """The plain words that a pattern starts with, after a frequent part of them if there is one."""
+    start = re.match(r"[a-z0-9 ]+(?![?*{])", pattern)[0].encode()
+    return (*[part for part in FREQUENT if part in start][:1], start)
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """All rules, those of higher weight first: each form with each name, the GNU notices and the license texts."""
-    made = [(label, weight, (keyword, word), form.format(name=name)) for weight, keyword, form in FORMS for label, word, name in NAMES]
-    made += [(label, weight, (keyword,), text) for label, weight, keyword, text in [*_gnu_notices(), *TEXTS]]
+    """All rules, those of higher weight first: the wording of licenses, the GNU notices, and names in their usual forms."""
+    wording = [(1.0, label, text) for label, text in [*PERMISSIVE, *COPYLEFT, *WORKS, *RESTRICTED, *ADDRESSES]]
+    wording += [(1.0, label, f"spdx license identifier {name}(?: only| or later)?") for name, label in SPDX.items()]
+    made = [(label, weight, _keywords(text), text) for weight, label, text in [*wording, *SHORT_SIGNS]]
+    made += [(label, weight, (keyword,), text) for label, weight, keyword, text in _gnu_notices()]
+    made += [(label, weight, (*words, word), form.format(name=name)) for weight, words, form in FORMS for label, word, name in NAMES]
     made.sort(key=lambda rule: -rule[1])
     return [Rule(label, weight, keywords, re.compile(rb"(?<![^ ])(?:" + pattern.encode() + rb")(?![^ ])"))
             for label, weight, keywords, pattern in made]

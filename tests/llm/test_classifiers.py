@@ -150,6 +150,59 @@ def test_standard_notices(notice, label):
     assert {found.label for found in license_scan.detections(b" ".join(words_of(notice)))} == {label}
 
 
+@pytest.mark.parametrize(("notice", "label"), [
+    ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"", "0bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice", "isc"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software", "bsd-3"),
+    ("All advertising materials mentioning features or use of this software must display the following acknowledgement:", "bsd-4"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", "apache-2"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS,", "apache-2"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "boost-1"),
+    ("The origin of this software must not be misrepresented; you must not claim that you wrote the original software.", "zlib"),
+    ("This product includes software developed by the OpenSSL Project for use in the OpenSSL Toolkit.", "openssl"),
+    ("This source file is subject to version 3.01 of the PHP license,", "php-3"),
+    ("This library is free software; you can redistribute it and/or modify it under the same terms as Perl itself.", "perl"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("The Software shall be used for Good, not Evil.", "json"),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "gpl-3"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999", "lgpl-2.1"),
+    ("You should have received a copy of the GNU Affero General Public License along with this program.", "agpl-3"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\");", "mpl-1.1"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0", "epl-1"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "epl-2"),
+    ("This software is governed by the CeCILL-B license under French law", "cecill-b"),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1.", "ofl-1.1"),
+    ("Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3", "gfdl-1.3"),
+    ("the terms and conditions of this Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License", "cc-by-nc-sa"),
+    ("This eBook is for the use of anyone anywhere at no cost and with almost no restrictions whatsoever.", "gutenberg"),
+    ("Contains public sector information licensed under the Open Government Licence v3.0.", "ogl-uk-3"),
+    ("Llama 3.1 Community License Agreement", "llama-3"),
+    ("You may not provide the software to third parties as a hosted or managed service", "elastic-2"),
+    ("// SPDX-License-Identifier: CC-BY-NC-SA-4.0", "cc-by-nc-sa"),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
+    ("see https://www.gnu.org/licenses/old-licenses/gpl-2.0.html", "gpl-2"),
+    ("https://opensource.org/licenses/MIT", "mit"),
+    ("No part of this publication may be reproduced, stored in a retrieval system, or transmitted", "proprietary"),
+])
+def test_wording_of_licenses(notice, label):
+    assert {found.label for found in license_scan.detections(b" ".join(words_of(notice)))} == {label}
+
+
+def test_every_license_text_is_found_by_its_own_rule():
+    """Of patterns without choices, the pattern itself is the wording; its label may only give way to that of a longer rule."""
+    texts = license_scan
+    for label, text in [*texts.PERMISSIVE, *texts.COPYLEFT, *texts.WORKS, *texts.RESTRICTED, *texts.ADDRESSES]:
+        if re.fullmatch("[a-z0-9 ]+", text):
+            assert {found.label for found in license_scan.detections(text.encode())} == {label}, text
+
+
+def test_ordinary_uses_of_license_words_are_no_signs():
+    text = b"the software is free of charge and his driving license is under review with permission of the public school"
+    assert license_scan.detections(text) == []
+
+
 def test_index_search_matches_scoring_all_items():
     source = random.Random(6)
     words = [f"t{k}" for k in range(60)]
