@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockmart.llm.shared import free_shuffles, stored
+from dockmart.llm.shared import stored
 
 #: Lines with fewer words are only compared exactly: one word is too large a part of them.
 MIN_NEAR_WORDS = 10
@@ -108,7 +108,6 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     distinct = stored(lines.groupBy("hash").agg(
         F.min("place").alias("first"), F.count("*").alias("times"), F.min("long").alias("long"),
         F.min("halves").alias("halves")))
-    free_shuffles(docs)
     by_half = distinct.where("long").select("hash", F.explode("halves").alias("half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     hopeful = by_half.join(common, "half").select("hash").distinct()
@@ -116,7 +115,6 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     found = (texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
              .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
     texts = stored(found.select("own.hash", "own.first", _plain(F.get("all", F.col("own.first.line"))).alias("plain")))
-    free_shuffles(docs)
 
     variants = texts.select("first", F.explode(_once(F.split("plain", " "), _deletions)).alias("variant"))
     earliest = variants.groupBy("variant").agg(
@@ -143,10 +141,7 @@ def drop_repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -
     Null texts stay null. Equal rows, doc_id included, are one document. No text reaches Python or
     Spark's driver.
     """
-    repeated = repeated_lines(docs, min_near_words)
-    gone = stored(repeated.groupBy("row_key").agg(F.collect_set("line").alias("gone")))
-    del repeated
-    free_shuffles(docs)
+    gone = stored(repeated_lines(docs, min_near_words).groupBy("row_key").agg(F.collect_set("line").alias("gone")))
     rows = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row"))
     lines = F.split("row.text", "\n")
     left = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("gone", k)), "\n")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
-import time
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -28,6 +26,9 @@ WORD_BYTES = bytes(
 #: Rows that are handled together in Python; their texts are the larger part of a worker's memory.
 SLICE_BYTES = 4_000_000
 
+#: Spark's setting for deleting the shuffle files of a query when it ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8: runs of ASCII letters (lower-cased), digits and non-ASCII characters."""
@@ -73,17 +74,6 @@ def in_python(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return with_package(df).mapInArrow(function, schema)
 
 
-def free_shuffles(df: DataFrame) -> None:
-    """Have Spark delete the shuffle files of steps that are finished and checkpointed.
-
-    It does so when its driver collects garbage, by itself only every half hour. Until then
-    executors would hold the shuffled data of all steps at once instead of one step's.
-    """
-    gc.collect()
-    time.sleep(1.5)  # PySpark tells the JVM once a second which objects it has dropped
-    df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def durable(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and cut its lineage by a checkpoint in the shared folder."""
     context = df.sparkSession.sparkContext
@@ -96,9 +86,15 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and cut its lineage by a Parquet table in the shared folder.
 
     Smaller than a checkpoint where columns compress well or a later step reads only some of them.
+    Spark deletes the step's shuffle files as soon as the table is written, so executors hold those of one step only.
     """
-    folder = fresh_dir(df.sparkSession, "step")
-    df.write.parquet(folder)
+    conf, folder = df.sparkSession.conf, fresh_dir(df.sparkSession, "step")
+    before = conf.get(DELETE_SHUFFLES)
+    conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(DELETE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
