@@ -21,7 +21,7 @@ def _plain(line: Column) -> Column:
 
 
 def _count_words(plain: Column) -> Column:
-    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
 
 
 def _row_key() -> Column:
@@ -43,20 +43,26 @@ def _starts(words: Column) -> Column:
         F.slice(words, F.floor(n / RUN).cast("int") * RUN + 1, F.pmod(n, F.lit(RUN))))))
 
 
-def _deletions(words: Column) -> Column:
-    """Keys of all variants of a line with at most one word deleted, each with its place.
+def _deletions(words: Column, same_start: Column, same_end: Column) -> Column:
+    """Keys of the variants of a line with at most one word deleted, each with its place.
 
     A key joins the hash of what stands before the place with that of what follows it, with or
     without the word there. Two lines share a key exactly if they differ in one word, replaced,
-    inserted or deleted, at that place.
+    inserted or deleted, at that place. Lines that have the first half of their words in common can
+    only differ after it, and those with a common last half before that, so a line needs the
+    places on one side only, unless other lines share both of its halves.
     """
     def keys(hashes: Column) -> Column:
         def key(before: Column, after: Column) -> Column:
             return F.xxhash64(F.get(hashes["starts"], before), F.get(hashes["ends"], after))
 
         size = F.size(words)
-        return F.concat(F.transform(F.sequence(F.lit(0), size), lambda n: key(n, size - n)),
-                        F.transform(F.sequence(F.lit(1), size), lambda n: key(n - 1, size - n)))
+        half = F.floor(size / 2).cast("int")
+        # Words before the first and the last place where the line can differ from another one.
+        first, last = F.when(same_end, F.lit(0)).otherwise(half), F.when(same_start, size).otherwise(size - half)
+        most = F.least(last, size - 1)
+        return F.concat(F.transform(F.sequence(first, last), lambda n: key(n, size - n)),
+                        F.transform(F.sequence(first, most), lambda n: key(n, size - n - 1)))
 
     return _once(F.struct(_starts(words).alias("starts"), _once(F.reverse(words), _starts).alias("ends")), keys)
 
@@ -64,15 +70,19 @@ def _deletions(words: Column) -> Column:
 def _halves(plain: Column, size: Column) -> Column:
     """Keys of which lines that differ in one word share one: the half before or after the change.
 
+    Halves at the start and at the end of the line take turns.
+
     A line with an odd number of words has halves of two lengths, because it may be the longer or
     the shorter one of two lines between which a word is missing.
     """
     def words(count: Column) -> Column:
         return F.call_function("substring_index", plain, F.lit(" "), count.cast("int"))
 
-    lengths = F.floor(size / 2), F.ceil(size / 2)
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(end), words(length * side))
-                                      for length in lengths for end, side in (("start", 1), ("end", -1)))))
+    def both(length: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(end), words(length * side)) for end, side in (("start", 1), ("end", -1))]
+
+    shorter, longer = F.floor(size / 2), F.ceil(size / 2)
+    return F.when(shorter == longer, F.array(*both(shorter))).otherwise(F.array(*both(shorter), *both(longer)))
 
 
 def _differ_by_one(a: Column, b: Column) -> Column:
@@ -99,8 +109,9 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     place = F.struct("doc_id", "row_key", "line")
     texts = docs.select("doc_id", _row_key().alias("row_key"), "text")
     split = texts.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    plain = split.select(place.alias("place"), _plain(F.col("content")).alias("plain"))
-    counted = plain.where("plain <> ''").select("*", _count_words(F.col("plain")).alias("words"))
+    filled = split.where(F.trim("content", F.lit(" \t\r")) != "")
+    plain = filled.select(place.alias("place"), _plain(F.col("content")).alias("plain"))
+    counted = plain.select("*", _count_words(F.col("plain")).alias("words"))
     long = F.col("words") >= min_near_words
     lines = stored(counted.select("place", F.xxhash64("plain").alias("hash"), long.alias("long"),
                                   F.when(long, _halves(F.col("plain"), F.col("words"))).alias("halves")))
@@ -108,15 +119,18 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     distinct = stored(lines.groupBy("hash").agg(
         F.min("place").alias("first"), F.count("*").alias("times"), F.min("long").alias("long"),
         F.min("halves").alias("halves")))
-    by_half = distinct.where("long").select("hash", F.explode("halves").alias("half"))
+    by_half = distinct.where("long").select("hash", F.posexplode("halves").alias("side", "half"))
     common = by_half.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    hopeful = by_half.join(common, "half").select("hash").distinct()
-    wanted = distinct.join(hopeful, "hash").groupBy("first.row_key").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
+    hopeful = by_half.join(common, "half").groupBy("hash").agg(
+        F.bool_or(F.col("side") % 2 == 0).alias("same_start"), F.bool_or(F.col("side") % 2 == 1).alias("same_end"))
+    wanted = distinct.join(hopeful, "hash").groupBy("first.row_key").agg(
+        F.collect_list(F.struct("hash", "first", "same_start", "same_end")).alias("wanted"))
     found = (texts.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"])
              .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("own")))
-    texts = stored(found.select("own.hash", "own.first", _plain(F.get("all", F.col("own.first.line"))).alias("plain")))
+    texts = stored(found.select("own.*", _plain(F.get("all", F.col("own.first.line"))).alias("plain")))
 
-    variants = texts.select("first", F.explode(_once(F.split("plain", " "), _deletions)).alias("variant"))
+    variants = texts.select("first", F.explode(_once(
+        F.split("plain", " "), lambda words: _deletions(words, F.col("same_start"), F.col("same_end")))).alias("variant"))
     earliest = variants.groupBy("variant").agg(
         F.min("first").alias("kept"), F.count("*").alias("lines")).where("lines > 1")
     found = (variants.join(earliest, "variant").where("kept < first")

@@ -97,7 +97,7 @@ def one_edit(a, b):
 def test_repeated_lines_match_all_pairs(documents, odd_rows):
     source = random.Random(9)
     words = [f"Wort{k}" for k in range(40)]
-    lines = [source.choices(words, k=n) for n in (3, 6, 9, 10, 11, 33, 64, 65, 130)]
+    lines = [source.choices(words, k=n) for n in (3, 6, 9, 10, 11, 33, 64, 65, 130)] + [["Wort1"] * 13, ["Wort1", "Wort2"] * 8]
     pairs = []
     for doc_id in range(60):
         text = []
