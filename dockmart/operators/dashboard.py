@@ -252,25 +252,54 @@ CARDS = {
 }
 
 
+def _totals(mart: DataFrame) -> DataFrame:
+    """The rows of the six cards that are plain totals, from one scan, as ``card`` and ``row``.
+
+    The mart is first reduced to one row per network, so that networks are counted without a distinct count.
+    """
+    is_station, plausible = _is_station(), plausible_bikes()
+    per_network = mart.groupBy("network_id").agg(
+        F.max((~is_station).cast("int")).alias("marker"),
+        F.count("station_id").alias("stations"),
+        F.count_if(is_station & (F.col("station_name").isNull() | (F.col("station_name") == ""))).alias("unnamed"),
+        F.count_if(is_station & F.col("free_bikes").isNull()).alias("no_bikes"),
+        F.sum(F.when(plausible, F.col("free_bikes"))).alias("free_bikes"),
+        F.sum(F.when(plausible, F.col("empty_slots"))).alias("free_docks"),
+    )
+    summed = ["marker", "stations", "unnamed", "no_bikes", "free_bikes", "free_docks"]
+    totals = per_network.agg(F.count("network_id").alias("networks"), *(F.sum(name).alias(name) for name in summed))
+    networks, stations = F.col("networks"), F.coalesce("stations", F.lit(0))
+    rows = [
+        ("total_networks", networks.alias("networks")),
+        ("total_stations", stations.alias("stations")),
+        ("pct_networks_without_stations", percent(F.col("marker"), networks, 1).alias("pct")),
+        ("pct_unnamed_stations", percent(F.col("unnamed"), stations, 2).alias("pct")),
+        ("pct_missing_bikes", percent(F.col("no_bikes"), stations, 2).alias("pct")),
+        *(("free_bikes_and_docks", F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")))
+          for name in ("free_bikes", "free_docks")),
+    ]
+    as_json = [F.struct(F.lit(card).alias("card"), F.to_json(row if card == "free_bikes_and_docks" else F.struct(row)).alias("row"))
+               for card, row in rows]
+    return totals.select(F.inline(F.array(*as_json)))
+
+
+TOTALS = {"total_networks", "total_stations", "pct_networks_without_stations", "pct_unnamed_stations",
+          "pct_missing_bikes", "free_bikes_and_docks"}
+
+
 def dashboard(mart: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
     """All thirteen cards in one job, one row per card row as JSON.
 
-    The union of the thirteen aggregations runs as a single action. Each
-    card reads only its own few columns of the mart, with the country
-    filter pushed into the scan, so nothing as large as the mart is held
-    in memory.
+    One scan serves the cards that are plain totals. Each of the others reads only its own few
+    columns of the mart, with the country filter pushed into the scan, so nothing as large as the
+    mart is held in memory.
     """
     m = for_countries(mart, countries)
-    parts = []
+    out = _totals(m)
     for name, card in CARDS.items():
-        rows = card(m)
-        parts.append(rows.select(
-            F.lit(name).alias("card"),
-            F.to_json(F.struct(*rows.columns)).alias("row"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if name not in TOTALS:
+            rows = card(m)
+            out = out.unionByName(rows.select(F.lit(name).alias("card"), F.to_json(F.struct(*rows.columns)).alias("row")))
     return out
 
 
