@@ -19,6 +19,8 @@ from dockmart.llm.tokens import default_tokenizer, encoder, read_model
 
 TIERS = (256, 512, 1024)
 STEP_TOKENS = 16 * 1024
+#: Text that is encoded at once, and pieces of text that are remembered: encoding takes many times the memory of its text.
+ENCODED_BYTES, REMEMBERED = 500_000, 125_000
 COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "offset long, window long, step_id long")
 
@@ -67,6 +69,13 @@ def balanced_steps(sizes: list[int], step_tokens: int) -> list[int]:
     return dealt
 
 
+def _encoded(batch: pa.RecordBatch, model: bytes) -> Iterator[np.ndarray]:
+    """The ids of each text, encoded in small parts whose memory is given back before the next one."""
+    for part in slices(iter([batch]), most=ENCODED_BYTES):
+        yield from encoder(model, REMEMBERED).encode(part.column("text"))
+        pa.default_memory_pool().release_unused()
+
+
 def _pack(batches: Iterator[pa.RecordBatch], model: bytes, tiers: tuple[int, ...], step_tokens: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(column.split()[0], pa.int64()) for column in COLUMNS.split(", ")])
     first_id = TaskContext.get().partitionId() << 36
@@ -78,7 +87,7 @@ def _pack(batches: Iterator[pa.RecordBatch], model: bytes, tiers: tuple[int, ...
     batch = next(parts, None)
     while batch is not None:
         windows = []
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(model).encode(batch.column("text")), strict=True):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _encoded(batch, model), strict=True):
             docs[met] = doc_id, ids
             full = len(ids) // tiers[-1] * tiers[-1]
             windows += [(tiers[-1], [Piece(tiers[-1], met, at)]) for at in range(0, full, tiers[-1])]

@@ -36,7 +36,8 @@ class Encoder:
     pieces: each distinct one is encoded once and remembered, and ids are put together by array indexing.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, remembered: int = REMEMBERED) -> None:
+        self._remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.encode_special_tokens = True
@@ -77,7 +78,7 @@ class Encoder:
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         """The same for distinct pieces of text, of which those seen lately are remembered."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._known, self._before = {}, self._known
         known, before = self._known, self._before
         missing = [piece for piece in pieces if piece not in known]
@@ -98,9 +99,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(model: bytes) -> Encoder:
+def encoder(model: bytes, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of this worker, kept from task to task."""
-    return Encoder(model)
+    return Encoder(model, remembered)
 
 
 def read_model(path: str) -> bytes:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dockmart.llm import records
+from dockmart.llm import packing, records
 from dockmart.llm.packing import pack
 from dockmart.llm.sharding import assign_shards
 from dockmart.llm.tokens import Encoder, default_tokenizer, read_model
@@ -42,6 +42,23 @@ def test_pieces_give_the_same_ids_as_whole_texts(texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == want
 
 
+def test_packing_encodes_little_text_at_once(monkeypatch):
+    """A worker's memory follows the text that is encoded together; the tasks' context is a stand-in."""
+    encode, sizes = Encoder.encode, []
+
+    def measured(self, texts):
+        sizes.append(sum(map(len, texts.to_pylist())))
+        return encode(self, texts)
+
+    monkeypatch.setattr(Encoder, "encode", measured)
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Context", (), {"partitionId": lambda self: 0})())
+    texts = [f"made up text {k} " * 2000 for k in range(90)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(90)), "text": texts})
+    rows = pa.Table.from_batches(packing._pack(iter([batch]), read_model(default_tokenizer()), (1024,), 16384)).to_pylist()
+    assert {row["doc_id"] for row in rows} == set(range(90))
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) <= 1_000_000
+
+
 def test_packing_holds_every_id_once(documents, odd_rows, plain):
     pairs = [(10 + k, "some words " * (k * 7 % 400)) for k in range(80)] + odd_rows
     rows = pack(documents(pairs)).collect()
