@@ -50,7 +50,10 @@ def with_cubes_around(points: DataFrame, latitude: str, longitude: str, edge: fl
         step = F.explode(F.array(*map(F.lit, (-1, 0, 1))))
         around = around.withColumn(f"step_{name}", step)
     around = with_cube(around, latitude, longitude, edge)
-    return around.select(*points.columns, *((F.col(name) + F.col(f"step_{name}")).alias(name) for name in CUBE))
+    around = around.select(*points.columns, *((F.col(name) + F.col(f"step_{name}")).alias(name) for name in CUBE))
+    # A cube that the globe's surface crosses has its centre within half a diagonal of it; the others hold no points.
+    centre = F.sqrt(sum((F.col(name) + 0.5) * (F.col(name) + 0.5) for name in CUBE))
+    return around.where(F.abs(centre - EARTH_RADIUS / edge) < 0.87)
 
 
 def placed_stations(mart: DataFrame) -> DataFrame:

@@ -322,6 +322,26 @@ def test_service_areas_of_chains_crowds_and_edges(spark):
     assert areas.service_areas(mart.limit(0)).count() == 0
 
 
+def test_service_areas_of_dense_towns(spark, monkeypatch):
+    """Invented towns with hundreds of stations each; some metres more or less between them join or part the areas."""
+    rows = []
+    for town, (lat, gap) in enumerate([(10.0, 0.0044), (30.0, 0.0046), (50.0, 0.0060)]):
+        rows += [(f"n{town}", f"s{k:03}", lat + k // 16 * 0.0003, 5 + k % 16 * 0.0003) for k in range(256)]
+        rows += [(f"m{town}", f"s{k:03}", lat + 0.0045 + gap + k // 16 * 0.0003 + abs(k % 16 - 7) * 1e-5, 5 + k % 16 * 0.0003) for k in range(256)]
+    mart = spark.createDataFrame(rows, "network_id string, station_id string, station_latitude double, station_longitude double")
+    sizes, write = [], areas.written
+
+    def counted(df, purpose):
+        sizes.append((table := write(df, purpose)).count())
+        return table
+
+    monkeypatch.setattr(areas, "written", counted)
+    want = areas_of_all_pairs(mart.collect())
+    assert rows_of(areas.service_areas(mart).collect()) == rows_of(want)
+    assert len({row[2] for row in want}) == 5
+    assert max(sizes) <= 2 * len(rows)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_current_mart_leaves_out_what_is_gone(spark, request, tables):
     folder = request.getfixturevalue(tables)
