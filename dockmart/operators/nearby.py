@@ -36,7 +36,7 @@ def distance(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(F.lit(1.0), up * up + F.cos(a) * F.cos(b) * across * across)))
 
 
-def with_cube(points: DataFrame, latitude: str, longitude: str, edge: float) -> DataFrame:
+def with_cube(points: DataFrame, latitude: str, longitude: str, edge: float | Column) -> DataFrame:
     """Add the cube that holds each point, as three numbers."""
     lat, lon = F.radians(F.col(latitude)), F.radians(F.col(longitude))
     place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))

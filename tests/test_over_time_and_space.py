@@ -115,6 +115,22 @@ def test_rebalancing_plan_with_equal_distances_and_far_stations(spark):
     assert empty.columns == ["network_id", "from_id", "to_id", "distance_m", "bikes"] and empty.count() == 0
 
 
+def test_rebalancing_plan_of_a_dense_town(spark, monkeypatch):
+    """An invented town whose stations all lie within half a kilometre: trips are not listed all at once."""
+    rows = [("n", f"s{k}", 10 + k * 37 % 601 * 5e-6, 20 + k * 53 % 599 * 5e-6, 12 * (k % 2), 12 - 12 * (k % 2)) for k in range(600)]
+    mart = spark.createDataFrame(rows, "network_id string, station_id string, station_latitude double, station_longitude double, free_bikes int, empty_slots int")
+    sizes, write = [], rebalancing.written
+
+    def counted(df, purpose):
+        sizes.append((table := write(df, purpose)).count())
+        return table
+
+    monkeypatch.setattr(rebalancing, "written", counted)
+    monkeypatch.setattr(rebalancing, "TRIPS", 1000, raising=False)
+    assert sorted(map(tuple, rebalancing.rebalancing_plan(mart).collect())) == one_trip_at_a_time(mart.collect())
+    assert max(sizes) <= 20 * len(rows)
+
+
 def changes(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
